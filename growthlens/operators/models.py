@@ -9,6 +9,8 @@ pandas or numpy steps.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,6 +21,15 @@ from growthlens.plans.facts import orders_by_user_day
 from growthlens.plans.tables import ShopTables
 from growthlens.session import checkpoint_dir
 
+try:
+    from pyspark import cloudpickle
+
+    # Ship the small pandas steps to Python workers by value, so executors
+    # need no installed copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 # -- retention decay ---------------------------------------------------------
 
 FIT_SCHEMA = "a double, b double, rmse double, r_90 double"
