@@ -2,7 +2,7 @@
 query returns, used to test the Spark jobs.
 
 Each query's statement lives in ``<name>.sql`` beside the code that computes
-it (``sources/sql``, ``plans/sql`` or ``operators/sql``) and reads the clean
+it (``sources/sql``, ``plans/sql``, ``operators/sql`` or ``streaming/sql``) and reads the clean
 and fact tables by name. :func:`reference_query` prefixes it with the shared
 clean-table and fact definitions, so the result runs over the raw tables
 registered as views under their own names.
@@ -16,7 +16,8 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
-_FOLDERS = (_ROOT / "sources" / "sql", _ROOT / "plans" / "sql", _ROOT / "operators" / "sql")
+_FOLDERS = (_ROOT / "sources" / "sql", _ROOT / "plans" / "sql", _ROOT / "operators" / "sql",
+            _ROOT / "streaming" / "sql")
 _SHARED = (_ROOT / "sources" / "sql" / "clean_tables.sql", _ROOT / "plans" / "sql" / "facts.sql")
 
 
