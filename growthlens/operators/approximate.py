@@ -1,8 +1,12 @@
 """Approximate metrics for quick dashboards over very large inputs.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-are merged map-side, ignore repeated events and need no deduplication
-shuffle of the raw events. Quantiles use Spark's Greenwald-Khanna
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``, from
+Apache DataSketches). A sketch ignores repeated events, so the raw events
+need no deduplication shuffle; sketches are built map-side and merged, and
+monthly counts union the daily sketches instead of rescanning events. Small
+sets are kept as lists of hash coupons, so days with few users are counted
+essentially exactly; at 2^14 buckets the relative standard error of large
+counts is about 0.8%. Quantiles use Spark's Greenwald-Khanna
 ``percentile_approx``, whose result is always an input value with a rank
 error of at most 1 / accuracy.
 """
@@ -16,9 +20,9 @@ from growthlens.functions.columns import label_or, month_start, ratio
 from growthlens.plans.facts import MONEY, UNKNOWN
 from growthlens.plans.tables import ShopTables
 
-# Relative standard deviation of the distinct-count sketches; the reported
-# bounds (5% per row) are five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the number of sketch buckets: about 0.8% relative standard error,
+# so a 5% bound per row is six standard errors away.
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
@@ -28,40 +32,49 @@ def _known_events(t: ShopTables) -> DataFrame:
         "user_id", F.to_date("event_ts").alias("activity_date"))
 
 
-def _calendar(events: DataFrame) -> DataFrame:
-    bounds = events.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("activity_date"))
+def daily_user_sketches(t: ShopTables, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One distinct-user sketch per active day."""
+    return _known_events(t).groupBy("activity_date").agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
 
 
-def approx_dau(t: ShopTables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct active users per day of the observed range."""
-    events = _known_events(t)
-    daily = events.groupBy("activity_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    return _calendar(events).join(daily, "activity_date", "left").select(
-        "activity_date", F.coalesce("estimate", F.lit(0)).cast("double").alias("dau_estimate"))
+def _calendar(daily: DataFrame) -> DataFrame:
+    bounds = daily.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
+    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("activity_date"))
 
 
-def approx_mau(t: ShopTables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_dau(t: ShopTables, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct active users per day of the observed range."""
+    daily = daily_user_sketches(t, lg_k)
+    return _calendar(daily).join(daily, "activity_date", "left").select(
+        "activity_date",
+        F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("dau_estimate"))
+
+
+def _monthly_estimates(daily: DataFrame) -> DataFrame:
+    """Observed days, summed daily estimates and the estimated MAU per month,
+    the MAU from the union of the month's daily sketches."""
+    days = _calendar(daily).groupBy(month_start("activity_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"))
+    sketches = daily.groupBy(month_start("activity_date").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("mau_estimate"),
+        F.sum(F.hll_sketch_estimate("sketch")).alias("user_days"))
+    return days.join(sketches, "month", "left").select(
+        "month", F.col("days").cast("bigint"),
+        F.coalesce("user_days", F.lit(0)).cast("double").alias("user_days"),
+        F.coalesce("mau_estimate", F.lit(0)).cast("double").alias("mau_estimate"))
+
+
+def approx_mau(t: ShopTables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct active users per month of the observed range."""
-    events = _known_events(t)
-    monthly = events.groupBy(month_start("activity_date").alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    months = _calendar(events).select(month_start("activity_date").alias("month")).distinct()
-    return months.join(monthly, "month", "left").select(
-        "month", F.coalesce("estimate", F.lit(0)).cast("double").alias("mau_estimate"))
+    return _monthly_estimates(daily_user_sketches(t, lg_k)).select("month", "mau_estimate")
 
 
-def approx_stickiness(t: ShopTables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_stickiness(t: ShopTables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated stickiness: mean estimated DAU of the month / estimated MAU."""
-    daily = approx_dau(t, rsd).groupBy(month_start("activity_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("days"), F.sum("dau_estimate").alias("user_days"))
-    return (
-        daily.join(approx_mau(t, rsd), "month")
-        .select("month", F.col("days").cast("bigint"),
-                ratio("user_days", F.col("days") * F.col("mau_estimate"))
-                .alias("stickiness_estimate"))
-    )
+    return _monthly_estimates(daily_user_sketches(t, lg_k)).select(
+        "month", "days",
+        ratio("user_days", F.col("days") * F.col("mau_estimate")).alias("stickiness_estimate"))
 
 
 def approx_order_value_quantiles(t: ShopTables,
@@ -93,7 +106,7 @@ def approx_top_products(t: ShopTables, top: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct_buyers_by_category(t: ShopTables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_buyers_by_category(t: ShopTables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct buyers per product category of paid orders."""
     paid = t.orders.where("is_paid").select("order_id", "user_id")
     categories = t.products.select("product_id", "category")
@@ -101,5 +114,6 @@ def approx_distinct_buyers_by_category(t: ShopTables, rsd: float = DISTINCT_RSD)
         t.lines.select("order_id", "product_id").join(paid, "order_id")
         .join(categories, "product_id", "left")
         .groupBy(label_or("category", UNKNOWN).alias("category"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double")
+             .alias("buyers_estimate"))
     )

@@ -1,13 +1,14 @@
 """Streaming upserts of the ad report stream and the order change log.
 
-Both streams deliver restatements of a key (a campaign-day, an order) in
-time order. Each micro-batch reduces its rows to one partial per key: the
-latest row of the batch and the number of new distinct rows. The current
-table is the merge of all partials: the latest row by report or update time
-and the summed version count. Because the merge takes the latest row by
-time, applying the partials in any batches and any order gives the same
-table. Identical repeated rows are removed with deduplication state that
-lives only for the watermark delay.
+Both streams deliver restatements of a key (a campaign-day, an order).
+Each micro-batch reduces its rows to one partial per key: the latest row of
+the batch and the distinct report (or update) times it saw. The current
+table merges all partials: the latest row by time, and the number of
+distinct times over all batches as the version count. A key has only a
+handful of restatements, so the time sets stay small. The merge is
+order-insensitive and ignores repeats, so rows arriving in any batches, in
+any order, or delivered twice give the same table, and the stream keeps no
+deduplication state at all.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     LongType,
@@ -33,7 +35,6 @@ from pyspark.sql.types import (
 from growthlens.sources.clean import AD_STATS_COLUMNS, ORDER_COLUMNS, ANY_SPACE
 from growthlens.functions.columns import clean_label
 from growthlens.streaming.common import (
-    instant,
     read_change_log,
     read_stream,
     start_change_log,
@@ -47,7 +48,11 @@ try:
 except (ImportError, AttributeError):
     pass
 
-REDELIVERY_DELAY = "1 hour"
+
+
+def _distinct_times() -> F.Column:
+    """Number of distinct times over all partials of a key."""
+    return F.size(F.array_distinct(F.flatten(F.collect_list("times")))).cast("bigint")
 
 # -- ad reports ----------------------------------------------------------------
 
@@ -62,24 +67,14 @@ AD_PARTIALS = StructType([
     StructField("campaign_id", LongType()),
     StructField("stat_date", DateType()),
     StructField("latest", AD_REPORT),
-    StructField("new_versions", LongType()),
+    StructField("times", ArrayType(TimestampNTZType())),
 ])
 
 
-def ad_report_rows(reports: DataFrame) -> DataFrame:
-    """Distinct report rows of the stream."""
-    return (
-        reports.withColumn("arrival", instant("reported_at"))
-        .withWatermark("arrival", REDELIVERY_DELAY)
-        .dropDuplicatesWithinWatermark(["campaign_id", "stat_date", "reported_at"])
-        .drop("arrival")
-    )
-
-
 def _ad_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy("campaign_id", "stat_date").agg(
         F.max_by(F.struct(*AD_REPORT.names), "reported_at").alias("latest"),
-        F.count(F.lit(1)).alias("new_versions"),
+        F.collect_set("reported_at").alias("times"),
     )
 
 
@@ -88,7 +83,7 @@ def start_ad_stats_upsert(spark: SparkSession, landing_dir: str, target: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert arriving ad reports by campaign and day."""
     reports = read_stream(spark, landing_dir, "ad_stats", max_files_per_trigger)
-    return start_change_log(ad_report_rows(reports), _ad_partials, target, checkpoint,
+    return start_change_log(reports, _ad_partials, target, checkpoint,
                             "ad_stats_upsert", available_now)
 
 
@@ -97,7 +92,7 @@ def _merged_ad_reports(spark: SparkSession, target: str) -> DataFrame:
         read_change_log(spark, target, AD_PARTIALS)
         .groupBy("campaign_id", "stat_date")
         .agg(F.max_by("latest", "latest.reported_at").alias("r"),
-             F.sum("new_versions").cast("bigint").alias("versions"))
+             _distinct_times().alias("versions"))
         .select("campaign_id", "stat_date", "r.*", "versions")
     )
     m = [F.col("impressions"), F.col("clicks"), F.col("spend")]
@@ -132,24 +127,14 @@ ORDER_CHANGE = StructType([
 ORDER_PARTIALS = StructType([
     StructField("order_id", LongType()),
     StructField("latest", ORDER_CHANGE),
-    StructField("new_changes", LongType()),
+    StructField("times", ArrayType(TimestampNTZType())),
 ])
 
 
-def order_change_rows(changes: DataFrame) -> DataFrame:
-    """Distinct order changes of the stream."""
-    return (
-        changes.withColumn("arrival", instant("updated_at"))
-        .withWatermark("arrival", REDELIVERY_DELAY)
-        .dropDuplicatesWithinWatermark(["order_id", "updated_at"])
-        .drop("arrival")
-    )
-
-
 def _order_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy("order_id").agg(
         F.max_by(F.struct(*ORDER_CHANGE.names), "updated_at").alias("latest"),
-        F.count(F.lit(1)).alias("new_changes"),
+        F.collect_set("updated_at").alias("times"),
     )
 
 
@@ -158,7 +143,7 @@ def start_order_state(spark: SparkSession, landing_dir: str, target: str, checkp
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert arriving order changes by order id."""
     changes = read_stream(spark, landing_dir, "purchases", max_files_per_trigger)
-    return start_change_log(order_change_rows(changes), _order_partials, target, checkpoint,
+    return start_change_log(changes, _order_partials, target, checkpoint,
                             "order_state", available_now)
 
 
@@ -168,7 +153,7 @@ def order_state_table(spark: SparkSession, target: str) -> DataFrame:
         read_change_log(spark, target, ORDER_PARTIALS)
         .groupBy("order_id")
         .agg(F.max_by("latest", "latest.updated_at").alias("r"),
-             F.sum("new_changes").cast("bigint").alias("changes"))
+             _distinct_times().alias("changes"))
         .select(
             "order_id", "r.user_id", "r.ordered_at", "r.status", "r.updated_at",
             F.upper(clean_label("r.coupon_code", ANY_SPACE)).alias("coupon_code"),
