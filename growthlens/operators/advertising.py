@@ -6,6 +6,8 @@ does not depend on how its rows are split by day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,19 @@ from growthlens.plans.facts import MONEY, UNKNOWN
 from growthlens.plans.tables import ShopTables
 
 
-def campaign_delivery(t: ShopTables) -> DataFrame:
+CAMPAIGN_KEYS = ("campaign_id", "stat_date")
+
+
+def campaign_delivery(t: ShopTables, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """Spend, impressions and clicks per campaign present in the ad reports,
-    with the campaign's channel ('unknown' for a missing campaign or label)."""
-    totals = t.ad_stats.groupBy("campaign_id").agg(
+    with the campaign's channel ('unknown' for a missing campaign or label).
+
+    ``by`` may add ``stat_date`` to the campaign id for daily figures.
+    """
+    by = list(by)
+    if "campaign_id" not in by or not set(by) <= set(CAMPAIGN_KEYS):
+        raise ValueError(f"by must be campaign_id, optionally with stat_date: {by}")
+    totals = t.ad_stats.groupBy(*by).agg(
         F.sum("spend").cast(MONEY).alias("spend"),
         F.sum("impressions").cast("bigint").alias("impressions"),
         F.sum("clicks").cast("bigint").alias("clicks"),
@@ -27,23 +38,23 @@ def campaign_delivery(t: ShopTables) -> DataFrame:
         "channel", label_or("channel", UNKNOWN))
 
 
-def cpm(t: ShopTables) -> DataFrame:
+def cpm(t: ShopTables, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """Cost per thousand impressions per campaign: spend * 1000 / impressions."""
-    return campaign_delivery(t).select(
-        "campaign_id", "channel", "spend", "impressions",
+    return campaign_delivery(t, by).select(
+        *by, "channel", "spend", "impressions",
         ratio(F.col("spend") * 1000, "impressions").alias("cpm"))
 
 
-def cpc(t: ShopTables) -> DataFrame:
+def cpc(t: ShopTables, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """Cost per click per campaign: spend / clicks."""
-    return campaign_delivery(t).select(
-        "campaign_id", "channel", "spend", "clicks", ratio("spend", "clicks").alias("cpc"))
+    return campaign_delivery(t, by).select(
+        *by, "channel", "spend", "clicks", ratio("spend", "clicks").alias("cpc"))
 
 
-def ctr(t: ShopTables) -> DataFrame:
+def ctr(t: ShopTables, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """Click-through rate per campaign as a fraction: clicks / impressions."""
-    return campaign_delivery(t).select(
-        "campaign_id", "channel", "clicks", "impressions",
+    return campaign_delivery(t, by).select(
+        *by, "channel", "clicks", "impressions",
         ratio("clicks", "impressions").alias("ctr"))
 
 

@@ -115,19 +115,25 @@ def _day_offsets(t: ShopTables) -> DataFrame:
     )
 
 
-def _retention(t: ShopTables, days: Sequence[int], by: Sequence[str]) -> DataFrame:
+def _retention(t: ShopTables, days: Sequence[int], by: Sequence[str],
+               as_of=None) -> DataFrame:
     """Users active exactly ``day_n`` calendar days after registration, over
-    all users of each group (users too recent to reach the day included)."""
+    all users of each group.
+
+    By default users too recent to reach the day stay in the base, as the
+    definition says. With ``as_of`` (a date), users whose day N falls after
+    it leave both numerator and denominator of that day.
+    """
     days = [int(d) for d in days]
-    retained = (
-        _day_offsets(t).where(F.col("day_n").isin(days))
-        .groupBy(*by, "day_n").agg(F.count(F.lit(1)).alias("retained"))
-    )
-    population = (
-        t.user_profile.groupBy(*by).agg(F.count(F.lit(1)).alias("new_users"))
-        .select(*by, "new_users",
-                F.explode(F.array(*[F.lit(d) for d in days])).alias("day_n"))
-    )
+    offsets = F.explode(F.array(*[F.lit(d) for d in days])).alias("day_n")
+    users = t.user_profile.select(*by, "registration_date", offsets)
+    if as_of is not None:
+        users = users.where(F.date_add("registration_date", F.col("day_n")) <= F.lit(as_of))
+    population = users.groupBy(*by, "day_n").agg(F.count(F.lit(1)).alias("new_users"))
+    reached = _day_offsets(t).where(F.col("day_n").isin(days))
+    if as_of is not None:
+        reached = reached.where(F.col("activity_date") <= F.lit(as_of))
+    retained = reached.groupBy(*by, "day_n").agg(F.count(F.lit(1)).alias("retained"))
     return (
         population.join(retained, [*by, "day_n"], "left")
         .select(*by, F.col("day_n").cast("int"),
@@ -137,19 +143,23 @@ def _retention(t: ShopTables, days: Sequence[int], by: Sequence[str]) -> DataFra
     )
 
 
-def retention(t: ShopTables, days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
-    """Day-N retention over all users (registration day is day 0)."""
-    return _retention(t, days, [])
+def retention(t: ShopTables, days: Sequence[int] = RETENTION_DAYS, by: Sequence[str] = (),
+              as_of=None) -> DataFrame:
+    """Day-N retention (registration day is day 0), overall or per ``by``
+    columns of the user profile (channel, cohort_month, device, ...)."""
+    return _retention(t, days, list(by), as_of)
 
 
-def retention_by_channel(t: ShopTables, days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
+def retention_by_channel(t: ShopTables, days: Sequence[int] = RETENTION_DAYS,
+                         as_of=None) -> DataFrame:
     """Day-N retention per acquisition channel."""
-    return _retention(t, days, ["channel"])
+    return _retention(t, days, ["channel"], as_of)
 
 
-def retention_by_cohort(t: ShopTables, days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
+def retention_by_cohort(t: ShopTables, days: Sequence[int] = RETENTION_DAYS,
+                        as_of=None) -> DataFrame:
     """Day-N retention per registration-month cohort."""
-    return _retention(t, days, ["cohort_month"])
+    return _retention(t, days, ["cohort_month"], as_of)
 
 
 def retention_curve(t: ShopTables, max_day: int = 30) -> DataFrame:

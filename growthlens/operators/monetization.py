@@ -54,11 +54,32 @@ def payer_share(t: ShopTables) -> DataFrame:
     )
 
 
-def ltv(t: ShopTables) -> DataFrame:
-    """30-day LTV per registration-month cohort: revenue on days 0-29 / users."""
+def ltv(t: ShopTables, horizon_days: int = 30, by: Sequence[str] = ("cohort_month",),
+        as_of=None) -> DataFrame:
+    """LTV per group: revenue of orders on days 0 to ``horizon_days - 1``
+    after registration / users of the group (payers or not).
+
+    With ``as_of`` (a date), users whose window ends after it are left out of
+    both sums, so recent cohorts are not understated.
+    """
+    by = list(by)
+    if horizon_days == 30 and as_of is None:
+        facts = t.user_facts.select(*by, "user_id", F.col("revenue_30d").alias("value"))
+    else:
+        offset = F.datediff("order_date", "registration_date")
+        value = (
+            _orders_with_registration(t)
+            .where((offset >= 0) & (offset < horizon_days))
+            .groupBy("user_id").agg(F.sum("revenue").alias("value"))
+        )
+        facts = t.user_facts.select(*by, "user_id", "registration_date").join(
+            value, "user_id", "left")
+        if as_of is not None:
+            facts = facts.where(
+                F.date_add("registration_date", horizon_days - 1) <= F.lit(as_of))
     return (
-        t.user_facts.groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("users"), _money_sum("revenue_30d", "revenue"))
+        facts.groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("users"), _money_sum("value", "revenue"))
         .withColumn("ltv", ratio("revenue", "users"))
     )
 
@@ -102,27 +123,29 @@ def paid_lines(t: ShopTables) -> DataFrame:
     )
 
 
-def category_popularity(t: ShopTables) -> DataFrame:
-    """Categories ranked by units sold in paid orders."""
-    return (
+def _top(df: DataFrame, top: int | None) -> DataFrame:
+    return df if top is None else df.where(F.col("rank") <= top)
+
+
+def category_popularity(t: ShopTables, top: int | None = None) -> DataFrame:
+    """Categories ranked by units sold in paid orders (ranks up to ``top``)."""
+    return _top(
         paid_lines(t).groupBy("category")
         .agg(F.sum("quantity").cast("bigint").alias("units"),
              F.count_distinct("order_id").alias("orders"))
-        .withColumn("rank", dense_rank_desc("units"))
-    )
+        .withColumn("rank", dense_rank_desc("units")), top)
 
 
-def category_profitability(t: ShopTables) -> DataFrame:
+def category_profitability(t: ShopTables, top: int | None = None) -> DataFrame:
     """Categories ranked by gross profit; margin = profit / revenue."""
     cost = F.col("quantity") * F.coalesce(F.col("unit_cost"), F.lit(0))
-    return (
+    return _top(
         paid_lines(t).groupBy("category")
         .agg(_money_sum("revenue"), F.sum(cost).alias("cogs"))
         .select("category", "revenue",
                 (F.col("revenue") - F.col("cogs")).cast(MONEY).alias("gross_profit"))
         .withColumn("margin", ratio("gross_profit", "revenue"))
-        .withColumn("rank", dense_rank_desc("gross_profit"))
-    )
+        .withColumn("rank", dense_rank_desc("gross_profit")), top)
 
 
 def top_products_by_revenue(t: ShopTables, top: int = 20) -> DataFrame:
@@ -157,9 +180,12 @@ def basket_size_distribution(t: ShopTables) -> DataFrame:
     )
 
 
-def repeat_purchase_rate(t: ShopTables, within_days: int = 30) -> DataFrame:
+def repeat_purchase_rate(t: ShopTables, within_days: int = 30, as_of=None) -> DataFrame:
     """Share of buyers whose second paid order falls 0 to ``within_days - 1``
-    days after their first (two orders on one day count)."""
+    days after their first (two orders on one day count).
+
+    With ``as_of`` (a date), buyers whose window ends after it are left out.
+    """
     by_day = orders_by_user_day(t.order_facts)
     w = Window.partitionBy("user_id").orderBy("order_date")
     first_days = (
@@ -170,6 +196,9 @@ def repeat_purchase_rate(t: ShopTables, within_days: int = 30) -> DataFrame:
         )
         .where(F.col("nth_day") == 1)
     )
+    if as_of is not None:
+        first_days = first_days.where(
+            F.date_add("order_date", within_days - 1) <= F.lit(as_of))
     repeats = (F.col("orders") >= 2) | (
         F.datediff("next_date", "order_date") < within_days)
     return (
@@ -226,9 +255,14 @@ def new_vs_returning_revenue(t: ShopTables) -> DataFrame:
     )
 
 
-def monetization_trend(t: ShopTables) -> DataFrame:
-    """Monthly ARPU, ARPPU and payer share; the user base is everyone
-    registered by the end of the month."""
+def monetization_trend(t: ShopTables, denominator: str = "registered") -> DataFrame:
+    """Monthly ARPU, ARPPU and payer share.
+
+    The user base is everyone registered by the end of the month, or with
+    ``denominator='active'`` the month's active users (MAU).
+    """
+    if denominator not in ("registered", "active"):
+        raise ValueError("denominator must be 'registered' or 'active'")
     known_orders = (
         orders_by_user_day(t.order_facts)
         .join(t.users.select("user_id"), "user_id")
@@ -244,13 +278,19 @@ def monetization_trend(t: ShopTables) -> DataFrame:
         F.explode(F.sequence("lo", F.greatest("hi", F.coalesce(last_order, "hi")),
                              F.expr("interval 1 month"))).alias("month"))
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    base = months.join(signups, "month", "left").join(monthly_orders, "month", "left")
+    if denominator == "active":
+        active = t.user_days.groupBy(month_start("activity_date").alias("month")).agg(
+            F.count_distinct("user_id").alias("active"))
+        users = F.coalesce(F.col("active"), F.lit(0))
+        base = base.join(active, "month", "left")
+    else:
+        users = F.sum(F.coalesce("signups", F.lit(0))).over(running)
     return (
-        months.join(signups, "month", "left")
-        .join(monthly_orders, "month", "left")
-        .select(
+        base.select(
             "month",
             F.coalesce(F.col("revenue").cast(MONEY), F.lit(0).cast(MONEY)).alias("revenue"),
-            F.sum(F.coalesce("signups", F.lit(0))).over(running).cast("bigint").alias("users"),
+            users.cast("bigint").alias("users"),
             F.coalesce("payers", F.lit(0)).cast("bigint").alias("payers"),
         )
         .withColumn("arpu", ratio("revenue", "users"))

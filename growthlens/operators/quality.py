@@ -36,6 +36,18 @@ def _repeats(t: ShopTables, table: str) -> DataFrame:
     return raw.agg((F.count(F.lit(1)) - F.count_distinct(*keys)).alias("rows"))
 
 
+def _event_copies(t: ShopTables) -> DataFrame:
+    """Repeated and anonymous events from one grouping of the raw events by
+    event id (copies of an event are identical), so the largest raw table is
+    scanned and shuffled once for both counts."""
+    per_event = t.raw("activity").groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("user_id").alias("user_id"))
+    return per_event.agg(
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated"),
+        F.count_if(F.col("user_id").isNull()).alias("anonymous"),
+    )
+
+
 def data_quality_report(t: ShopTables) -> DataFrame:
     """One row per (table, issue) with the number of affected rows."""
     campaign_ids = t.raw("campaigns").select("campaign_id")
@@ -65,8 +77,11 @@ def data_quality_report(t: ShopTables) -> DataFrame:
     order_ids = t.raw("purchases").select("order_id")
     product_ids = t.raw("products").select("product_id")
 
+    events = _event_copies(t)
     parts = [
-        *[_issue(name, "repeated_row", _repeats(t, name)) for name in ROW_IDENTITY],
+        *[_issue(name, "repeated_row", _repeats(t, name))
+          for name in ROW_IDENTITY if name != "activity"],
+        _issue("activity", "repeated_row", events.select(F.col("repeated").alias("rows"))),
         _issue("ad_stats", "superseded", latest.agg(F.sum(F.col("versions") - 1).alias("rows"))),
         _issue("ad_stats", "invalid_latest", _count(latest.where(F.col("reason").isNotNull()))),
         _issue("ad_stats", "unknown_campaign",
@@ -74,7 +89,7 @@ def data_quality_report(t: ShopTables) -> DataFrame:
         _issue("app_users", "unknown_campaign",
                _count(t.users.where(F.col("campaign_id").isNotNull())
                       .join(campaign_ids, "campaign_id", "left_anti"))),
-        _issue("activity", "anonymous", _count(clean.quarantined_activity(t.raw("activity")))),
+        _issue("activity", "anonymous", events.select(F.col("anonymous").alias("rows"))),
         _issue("activity", "unknown_user",
                t.user_days.join(user_ids, "user_id", "left_anti")
                .agg(F.sum("events").alias("rows"))),

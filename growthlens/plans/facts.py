@@ -36,12 +36,15 @@ def build_user_days(activity: DataFrame) -> DataFrame:
     return activity.groupBy("user_id", "activity_date").agg(F.count(F.lit(1)).alias("events"))
 
 
-def attribute_users(users: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Every user with campaign, channel, campaign type and an organic flag.
+def attribute_users(users: DataFrame, campaigns: DataFrame,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every user with campaign, channel, campaign type and an organic flag,
+    plus the user columns named in ``carry``.
 
     A NULL campaign id is organic; an id that matches no campaign, or a
     campaign without a label, is 'unknown'. Organic users are split off
-    before the join, so their NULL key never forms one hot join partition.
+    before the join, so their NULL key never forms one hot join partition;
+    the campaign table is small and adaptive execution broadcasts it.
     """
     labels = campaigns.select("campaign_id", "channel", "campaign_type")
     paid = (
@@ -53,6 +56,7 @@ def attribute_users(users: DataFrame, campaigns: DataFrame) -> DataFrame:
             label_or("channel", UNKNOWN).alias("channel"),
             label_or("campaign_type", UNKNOWN).alias("campaign_type"),
             F.lit(False).alias("is_organic"),
+            *carry,
         )
     )
     organic = users.where(F.col("campaign_id").isNull()).select(
@@ -61,15 +65,14 @@ def attribute_users(users: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.lit(ORGANIC).alias("channel"),
         F.lit(ORGANIC).alias("campaign_type"),
         F.lit(True).alias("is_organic"),
+        *carry,
     )
     return paid.unionByName(organic)
 
 
-def build_user_profile(users: DataFrame, attribution: DataFrame) -> DataFrame:
+def build_user_profile(users: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per user: registration day, cohort month, attribution, device."""
-    return users.select("user_id", "registration_date", "device").join(
-        attribution.select("user_id", "campaign_id", "channel", "campaign_type"), "user_id"
-    ).select(
+    return attribute_users(users, campaigns, ("registration_date", "device")).select(
         "user_id",
         "registration_date",
         month_start("registration_date").alias("cohort_month"),

@@ -85,7 +85,7 @@ class ShopTables:
 
     @cached_property
     def user_profile(self) -> DataFrame:
-        return facts.build_user_profile(self.users, self.attribution)
+        return facts.build_user_profile(self.users, self.campaigns)
 
     @cached_property
     def user_days(self) -> DataFrame:

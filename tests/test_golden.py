@@ -178,3 +178,36 @@ def test_churned_users(t):
     assert set(churned) == {2}
     assert churned[2].last_active_date == dt.date(2024, 1, 2)
     assert churned[2].days_inactive == 58
+
+
+def test_retention_as_of_drops_users_too_recent(t):
+    rows = engagement.retention(t, as_of=dt.date(2024, 2, 29)).collect()
+    assert {r.day_n: (r.retained, r.new_users) for r in rows} == {
+        1: (3, 6), 7: (2, 5), 30: (1, 3)}
+
+
+def test_longer_ltv_horizon_by_channel(t):
+    rows = by(monetization.ltv(t, horizon_days=60, by=("channel",)), "channel")
+    assert rows["search"].ltv == pytest.approx(160)
+    assert rows["social"].ltv == pytest.approx(330)
+    assert rows["email"].ltv == 0
+
+
+def test_monthly_arpu_bases(t):
+    registered = {str(r.month): r for r in monetization.monetization_trend(t).collect()}
+    active = {str(r.month): r for r in
+              monetization.monetization_trend(t, denominator="active").collect()}
+    assert registered["2024-02-01"].arpu == pytest.approx(350 / 6)
+    assert active["2024-02-01"].arpu == pytest.approx(350 / 3)
+    assert registered["2024-01-01"].arppu == pytest.approx(175)
+
+
+def test_top_categories_and_daily_campaign_ratios(t):
+    assert [r.category for r in monetization.category_popularity(t, top=1).collect()] == [
+        "books"]
+    daily = {(r.campaign_id, str(r.stat_date)): r.cpm
+             for r in advertising.cpm(t, by=("campaign_id", "stat_date")).collect()}
+    assert daily[(1, "2024-01-01")] == pytest.approx(100)
+    assert daily[(1, "2024-01-02")] == pytest.approx(20)
+    with pytest.raises(ValueError):
+        advertising.cpm(t, by=("channel",))
