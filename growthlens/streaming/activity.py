@@ -180,7 +180,14 @@ def session_stream(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 def start_sessions(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                    available_now: bool = False,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit every session to ``target`` once it is closed."""
+    """Emit every session to ``target`` once it is closed.
+
+    Sessions are merged inside each input partition before the shuffle by
+    user, so an account that sends a large share of a batch's events ships
+    a few partial sessions per task instead of all its events. This sets the
+    session option for that merge when the query starts.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
     writer = (
         session_stream(events).writeStream.queryName("sessions")
