@@ -92,6 +92,7 @@ stickiness = _job(engagement.stickiness)
 retention = _job(engagement.retention)
 retention_by_channel = _job(engagement.retention_by_channel)
 retention_by_cohort = _job(engagement.retention_by_cohort)
+retention_by_device = _job(engagement.retention_by_device)
 retention_curve = _job(engagement.retention_curve)
 rolling_retention = _job(engagement.rolling_retention)
 engagement_trend = _job(engagement.engagement_trend)
@@ -100,6 +101,7 @@ device_comparison = _job(engagement.device_comparison)
 rolling_active_users = _job(engagement.rolling_active_users)
 growth_accounting = _job(engagement.growth_accounting)
 churned_users = _job(engagement.churned_users)
+funnel_by_event_type = _job(engagement.funnel_by_event_type)
 
 # Monetisation.
 gross_profit = _job(monetization.gross_profit)
@@ -118,6 +120,8 @@ ltv_curve_by_cohort = _job(monetization.ltv_curve_by_cohort)
 new_vs_returning_revenue = _job(monetization.new_vs_returning_revenue)
 basket_size_distribution = _job(monetization.basket_size_distribution)
 top_products_by_revenue = _job(monetization.top_products_by_revenue)
+arpu_by_channel_month = _job(monetization.arpu_by_channel_month)
+coupon_effect = _job(monetization.coupon_effect)
 
 # Cohorts and segments.
 cohort_matrix = _job(cohorts.cohort_matrix)
@@ -127,6 +131,7 @@ segment_revenue = _job(cohorts.segment_revenue)
 # Sessions.
 sessionize_activity = _job(sessions.sessionize_activity)
 session_summary_daily = _job(sessions.session_summary_daily)
+platform_engagement = _job(sessions.platform_engagement)
 
 # Approximate metrics.
 approx_dau = _job(approximate.approx_dau)

@@ -108,7 +108,7 @@ def engagement_seasonality(t: ShopTables, metric: str = "avg_dau") -> DataFrame:
 def _day_offsets(t: ShopTables) -> DataFrame:
     """Each user-day with its distance in days from the user's registration day."""
     registration = t.user_profile.select("user_id", "registration_date", "channel",
-                                         "cohort_month")
+                                         "cohort_month", "device")
     return (
         t.user_days.join(registration, "user_id")
         .withColumn("day_n", F.datediff("activity_date", "registration_date"))
@@ -162,6 +162,13 @@ def retention_by_cohort(t: ShopTables, days: Sequence[int] = RETENTION_DAYS,
     return _retention(t, days, ["cohort_month"], as_of)
 
 
+def retention_by_device(t: ShopTables, days: Sequence[int] = RETENTION_DAYS,
+                        as_of=None) -> DataFrame:
+    """Day-N retention per sign-up device (NULL device is ``unknown``), to
+    compare how mobile and desktop sign-ups come back."""
+    return _retention(t, days, ["device"], as_of)
+
+
 def retention_curve(t: ShopTables, max_day: int = 30) -> DataFrame:
     """Retention for every day 0..max_day after sign-up."""
     return _retention(t, range(0, max_day + 1), [])
@@ -294,3 +301,59 @@ def churned_users(t: ShopTables, inactive_days: int = 30) -> DataFrame:
         .select("user_id", "last_active_date",
                 F.datediff(as_of, "last_active_date").cast("int").alias("days_inactive"))
     )
+
+
+FUNNEL_STEPS = ("product_view", "add_to_cart", "checkout_start", "purchase")
+
+
+def funnel_by_event_type(t: ShopTables, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Daily closed purchase funnel over event types.
+
+    For every observed day and step: ``users`` had an event of that type
+    that day, and ``funnel_users`` had events of this and every earlier step
+    that day (in any order). ``step_conversion`` divides funnel users by
+    those of the step before (the first step by the day's active users);
+    ``overall_conversion`` divides them by the first step's.
+    """
+    steps = list(steps)
+    flags = (
+        t.activity.where(F.col("event_type").isin(steps))
+        .groupBy("user_id", "activity_date")
+        .agg(*[F.max((F.col("event_type") == s).cast("int")).alias(f"s{i}")
+               for i, s in enumerate(steps)])
+    )
+    reached = [F.col(f"s{i}") for i in range(len(steps))]
+    through = [reached[0]]
+    for flag in reached[1:]:
+        through.append(through[-1] * flag)
+    daily = flags.groupBy("activity_date").agg(
+        *[F.sum(c).alias(f"u{i}") for i, c in enumerate(reached)],
+        *[F.sum(c).alias(f"f{i}") for i, c in enumerate(through)],
+    )
+    active = t.user_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users"))
+    days = (
+        observed_days(t.user_days).join(active, "activity_date", "left")
+        .join(daily, "activity_date", "left")
+        .na.fill(0)
+    )
+    rows = F.explode(F.array(*[
+        F.struct(
+            F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"),
+            F.col(f"u{i}").alias("users"), F.col(f"f{i}").alias("funnel_users"),
+            F.col(f"f{i - 1}" if i else "active_users").alias("previous_users"),
+        )
+        for i, s in enumerate(steps)
+    ])).alias("r")
+    return (
+        days.select("activity_date", "active_users", "f0", rows)
+        .select(
+            "activity_date",
+            F.col("r.step_no").cast("int").alias("step_no"),
+            "r.step",
+            F.col("active_users").cast("bigint").alias("active_users"),
+            F.col("r.users").cast("bigint").alias("users"),
+            F.col("r.funnel_users").cast("bigint").alias("funnel_users"),
+            ratio("r.funnel_users", "r.previous_users").alias("step_conversion"),
+            ratio("r.funnel_users", "f0").alias("overall_conversion"),
+        )
+    )

@@ -297,3 +297,126 @@ def monetization_trend(t: ShopTables, denominator: str = "registered") -> DataFr
         .withColumn("arppu", ratio("revenue", "payers"))
         .withColumn("payer_share", ratio("payers", "users"))
     )
+
+
+def monetization_trend_by(t: ShopTables, by: Sequence[str],
+                          denominator: str = "registered") -> DataFrame:
+    """Monthly ARPU, ARPPU and payer share per group of user-profile columns.
+
+    Every group gets every month from the first registration to the last
+    registration or order of the whole shop. The user base of a group is its
+    users registered by the end of the month, or with
+    ``denominator='active'`` its active users that month; payers ordered in
+    the month.
+    """
+    if denominator not in ("registered", "active"):
+        raise ValueError("denominator must be 'registered' or 'active'")
+    by = list(by)
+    if not by:
+        raise ValueError("by must name at least one column; use monetization_trend")
+    profile = t.user_profile.select("user_id", *by)
+    monthly_orders = (
+        orders_by_user_day(t.order_facts)
+        .join(profile, "user_id")
+        .groupBy(*by, "user_id", month_start("order_date").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy(*by, "month")
+        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("payers"))
+    )
+    signups = t.user_profile.groupBy(*by, F.col("cohort_month").alias("month")).agg(
+        F.count(F.lit(1)).alias("signups"))
+    spans = (
+        signups.groupBy(*by).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+        .join(monthly_orders.groupBy(*by).agg(F.max("month").alias("last_order")), by, "left")
+    )
+    # One row per group: the shop-wide bounds come from a window over them.
+    everything = Window.partitionBy()
+    hi = F.max("hi").over(everything)
+    months = (
+        spans.select(*by, F.min("lo").over(everything).alias("lo"),
+                     F.greatest(hi, F.coalesce(F.max("last_order").over(everything), hi))
+                     .alias("hi"))
+        .select(*by, F.explode(F.sequence("lo", "hi", F.expr("interval 1 month")))
+                .alias("month"))
+    )
+    base = (months.join(signups, [*by, "month"], "left")
+            .join(monthly_orders, [*by, "month"], "left"))
+    if denominator == "active":
+        active = (
+            t.user_days.join(profile, "user_id")
+            .groupBy(*by, month_start("activity_date").alias("month"))
+            .agg(F.count_distinct("user_id").alias("active"))
+        )
+        base = base.join(active, [*by, "month"], "left")
+        users = F.coalesce(F.col("active"), F.lit(0))
+    else:
+        running = (Window.partitionBy(*by).orderBy("month")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        users = F.sum(F.coalesce("signups", F.lit(0))).over(running)
+    return (
+        base.select(
+            *by,
+            "month",
+            F.coalesce(F.col("revenue").cast(MONEY), F.lit(0).cast(MONEY)).alias("revenue"),
+            users.cast("bigint").alias("users"),
+            F.coalesce("payers", F.lit(0)).cast("bigint").alias("payers"),
+        )
+        .withColumn("arpu", ratio("revenue", "users"))
+        .withColumn("arppu", ratio("revenue", "payers"))
+        .withColumn("payer_share", ratio("payers", "users"))
+    )
+
+
+def arpu_by_channel_month(t: ShopTables, denominator: str = "registered") -> DataFrame:
+    """Monthly ARPU and ARPPU per acquisition channel (organic and unknown
+    included), to see which channels keep monetising after sign-up."""
+    return monetization_trend_by(t, ["channel"], denominator)
+
+
+def coupon_effect(t: ShopTables, within_days: int = 30) -> DataFrame:
+    """Paid orders with and without a coupon code.
+
+    Per ``uses_coupon``: orders, distinct buyers, revenue, AOV and units per
+    order. ``first_buyers`` are buyers whose first paid order (earliest
+    time, then order id) was of that kind; ``repeaters`` are those whose
+    second paid order fell 0 to ``within_days - 1`` days after the first,
+    and ``repeat_rate`` is their share.
+    """
+    coupons = t.orders.where("is_paid").select(
+        "order_id", F.col("coupon_code").isNotNull().alias("uses_coupon"))
+    orders = t.order_facts.join(coupons, "order_id")
+    totals = orders.groupBy("uses_coupon").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("units").alias("units"),
+    )
+    by_day = orders.groupBy("user_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min_by("uses_coupon", F.struct("ordered_at", "order_id")).alias("first_coupon"),
+    )
+    w = Window.partitionBy("user_id").orderBy("order_date")
+    repeats = (F.col("orders") >= 2) | (F.datediff("next_date", "order_date") < within_days)
+    first = (
+        by_day.select("user_id", "order_date", "orders", "first_coupon",
+                      F.row_number().over(w).alias("nth_day"),
+                      F.lead("order_date").over(w).alias("next_date"))
+        .where(F.col("nth_day") == 1)
+        .groupBy(F.col("first_coupon").alias("uses_coupon"))
+        .agg(F.count(F.lit(1)).alias("first_buyers"),
+             F.count_if(F.coalesce(repeats, F.lit(False))).alias("repeaters"))
+    )
+    return (
+        totals.join(first, "uses_coupon", "full")
+        .select(
+            "uses_coupon",
+            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+            F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
+            F.coalesce(F.col("revenue").cast(MONEY), F.lit(0).cast(MONEY)).alias("revenue"),
+            ratio("revenue", "orders").alias("aov"),
+            ratio("units", "orders").alias("units_per_order"),
+            F.coalesce("first_buyers", F.lit(0)).cast("bigint").alias("first_buyers"),
+            F.coalesce("repeaters", F.lit(0)).cast("bigint").alias("repeaters"),
+            ratio("repeaters", "first_buyers").alias("repeat_rate"),
+        )
+    )

@@ -19,9 +19,13 @@ than one slice of one user's events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthlens.functions.columns import label_or, ratio
+from growthlens.plans.facts import UNKNOWN
 from growthlens.plans.tables import ShopTables
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -35,38 +39,42 @@ def epoch_micros(ts: str) -> F.Column:
 
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-               slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Sessions of ``events`` (columns user_id, event_ts, event_id).
+               slice_seconds: int = SLICE_SECONDS,
+               keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Sessions of ``events`` (columns ``keys``, event_ts, event_id).
 
-    Returns user_id, session_start, session_end, events, duration_seconds.
+    ``keys`` name whose events form one stream (the user, or the user and
+    the platform). Returns the keys, session_start, session_end, events and
+    duration_seconds.
     """
+    keys = list(keys)
     micros = epoch_micros("event_ts")
     gap = gap_seconds * 1_000_000
     ev = events.select(
-        "user_id", "event_id", "event_ts",
+        *keys, "event_id", "event_ts",
         micros.alias("us"),
         F.floor(micros / F.lit(slice_seconds * 1_000_000)).alias("slice"),
     )
-    in_slice = Window.partitionBy("user_id", "slice").orderBy("us", "event_id")
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("us", "event_id")
     local = (
         ev.withColumn("prev_us", F.lag("us").over(in_slice))
         .withColumn("starts", (F.col("prev_us").isNull()
                                | (F.col("us") - F.col("prev_us") > gap)).cast("int"))
         .withColumn("local_no", F.sum("starts").over(
             in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("user_id", "slice", "local_no")
+        .groupBy(*keys, "slice", "local_no")
         .agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"),
              F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"),
              F.count(F.lit(1)).alias("events"))
     )
     # One row per user and slice: how many sessions start in it, and whether
     # its first session continues the last session of the previous slice.
-    slices = local.groupBy("user_id", "slice").agg(
+    slices = local.groupBy(*keys, "slice").agg(
         F.count(F.lit(1)).alias("n_local"),
         F.min("start_us").alias("first_us"),
         F.max("end_us").alias("last_us"),
     )
-    by_slice = Window.partitionBy("user_id").orderBy("slice")
+    by_slice = Window.partitionBy(*keys).orderBy("slice")
     numbered = (
         slices.withColumn("prev_last_us", F.lag("last_us").over(by_slice))
         .withColumn("cont", (F.col("prev_last_us").isNotNull()
@@ -74,17 +82,17 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         .withColumn("new_sessions", F.col("n_local") - F.col("cont"))
         .withColumn("before", F.coalesce(F.sum("new_sessions").over(
             by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select("user_id", "slice", "cont", "before")
+        .select(*keys, "slice", "cont", "before")
     )
     return (
-        local.join(numbered, ["user_id", "slice"])
+        local.join(numbered, [*keys, "slice"])
         .withColumn("session_no", F.col("before") + F.col("local_no") - F.col("cont"))
-        .groupBy("user_id", "session_no")
+        .groupBy(*keys, "session_no")
         .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
              F.min("start_ts").alias("session_start"), F.max("end_ts").alias("session_end"),
              F.sum("events").alias("events"))
         .select(
-            "user_id",
+            *keys,
             "session_start",
             "session_end",
             F.col("events").cast("bigint").alias("events"),
@@ -112,3 +120,45 @@ def summarize_sessions_daily(sessions: DataFrame) -> DataFrame:
 def session_summary_daily(t: ShopTables) -> DataFrame:
     """Daily session statistics by the date a session starts."""
     return summarize_sessions_daily(sessionize_activity(t))
+
+
+def platform_engagement(t: ShopTables) -> DataFrame:
+    """Engagement per client platform (NULL platform is ``unknown``).
+
+    Per platform: users and user-days active on it, mean DAU over the whole
+    observed range, events, and sessions. A session is cut per user and
+    platform, so moving from the app to the web starts a new one.
+    """
+    events = t.activity.select("user_id", "event_id", "event_ts", "activity_date",
+                               label_or("platform", UNKNOWN).alias("platform"))
+    per_user = (
+        events.groupBy("platform", "user_id", "activity_date")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .groupBy("platform", "user_id")
+        .agg(F.count(F.lit(1)).alias("active_days"), F.sum("events").alias("events"),
+             F.min("activity_date").alias("first_date"),
+             F.max("activity_date").alias("last_date"))
+    )
+    activity = per_user.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("active_days").alias("user_days"),
+        F.sum("events").alias("events"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"))
+    visits = sessionize(events, keys=("user_id", "platform")).groupBy("platform").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("duration_seconds").alias("avg_session_seconds"),
+        F.avg("events").alias("avg_events_per_session"))
+    # The few platform rows together span the observed range of all activity.
+    everything = Window.partitionBy()
+    observed = F.datediff(F.max("last_date").over(everything),
+                          F.min("first_date").over(everything)) + 1
+    return activity.join(visits, "platform", "left").select(
+        "platform",
+        F.col("active_users").cast("bigint").alias("active_users"),
+        F.col("user_days").cast("bigint").alias("user_days"),
+        ratio("user_days", observed).alias("avg_dau"),
+        F.col("events").cast("bigint").alias("events"),
+        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
+        ratio("sessions", "active_users").alias("sessions_per_user"),
+        "avg_session_seconds",
+        "avg_events_per_session",
+    )
