@@ -316,26 +316,20 @@ def funnel_by_event_type(t: ShopTables, steps: Sequence[str] = FUNNEL_STEPS) ->
     ``overall_conversion`` divides them by the first step's.
     """
     steps = list(steps)
-    flags = (
-        t.activity.where(F.col("event_type").isin(steps))
-        .groupBy("user_id", "activity_date")
-        .agg(*[F.max((F.col("event_type") == s).cast("int")).alias(f"s{i}")
-               for i, s in enumerate(steps)])
-    )
+    # One pass over the events: per user-day, which steps were reached.
+    flags = t.activity.groupBy("user_id", "activity_date").agg(
+        *[F.max((F.col("event_type") == s).cast("int")).alias(f"s{i}")
+          for i, s in enumerate(steps)])
     reached = [F.col(f"s{i}") for i in range(len(steps))]
     through = [reached[0]]
     for flag in reached[1:]:
         through.append(through[-1] * flag)
     daily = flags.groupBy("activity_date").agg(
+        F.count(F.lit(1)).alias("active_users"),
         *[F.sum(c).alias(f"u{i}") for i, c in enumerate(reached)],
         *[F.sum(c).alias(f"f{i}") for i, c in enumerate(through)],
     )
-    active = t.user_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users"))
-    days = (
-        observed_days(t.user_days).join(active, "activity_date", "left")
-        .join(daily, "activity_date", "left")
-        .na.fill(0)
-    )
+    days = observed_days(daily).join(daily, "activity_date", "left").na.fill(0)
     rows = F.explode(F.array(*[
         F.struct(
             F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"),
