@@ -68,6 +68,7 @@ cpm = _job(advertising.cpm)
 cpc = _job(advertising.cpc)
 ctr = _job(advertising.ctr)
 daily_ad_performance = _job(advertising.daily_ad_performance)
+campaign_pacing = _job(advertising.campaign_pacing)
 
 # Acquisition.
 attribute_users = _job(acquisition.attribute_users)
@@ -93,6 +94,7 @@ retention = _job(engagement.retention)
 retention_by_channel = _job(engagement.retention_by_channel)
 retention_by_cohort = _job(engagement.retention_by_cohort)
 retention_by_device = _job(engagement.retention_by_device)
+country_comparison = _job(engagement.country_comparison)
 retention_curve = _job(engagement.retention_curve)
 rolling_retention = _job(engagement.rolling_retention)
 engagement_trend = _job(engagement.engagement_trend)

@@ -76,3 +76,54 @@ def daily_ad_performance(t: ShopTables) -> DataFrame:
             ratio("clicks", "impressions").alias("ctr"),
         )
     )
+
+
+def campaign_pacing(t: ShopTables, under_share: float = 0.5) -> DataFrame:
+    """Daily spend against the daily budget of every campaign over its run.
+
+    A campaign runs from ``started_on`` to ``ended_on``; a running campaign
+    (NULL ``ended_on``) and one ending after the last reported day are cut
+    at that day, so the future is never counted as under-delivery. Each run
+    day gets a row, with spend 0 when no report came in; a reported day
+    outside the run is kept and marked ``outside_run`` so no spend is lost.
+    ``pacing`` is ``over`` above the budget, ``under`` below ``under_share``
+    of it, ``on_pace`` in between and NULL without a budget.
+
+    Run days are one exploded calendar per campaign, bounded by the time
+    span; the ad reports are already one row per campaign-day.
+    """
+    # The last reported day, evaluated once as a scalar subquery.
+    span_end = t.ad_stats.agg(F.max("stat_date")).scalar()
+    runs = t.campaigns.select("campaign_id", "started_on", "ended_on",
+                              span_end.alias("span_end")).select(
+        "campaign_id", "started_on",
+        F.least(F.coalesce("ended_on", "span_end"), F.col("span_end")).alias("run_end"))
+    no_days = F.array().cast("array<date>")
+    run_days = runs.select(
+        "campaign_id",
+        F.explode(F.when(F.col("run_end") >= F.col("started_on"),
+                         F.sequence("started_on", "run_end"))
+                  .otherwise(no_days)).alias("stat_date"),
+        F.lit(True).alias("in_run"),
+    )
+    reported = t.ad_stats.select("campaign_id", "stat_date", "spend")
+    budgets = t.campaigns.select("campaign_id", "daily_budget")
+    spend = F.coalesce(F.col("spend"), F.lit(0)).cast(MONEY)
+    budget = F.col("daily_budget")
+    return (
+        run_days.join(reported, list(CAMPAIGN_KEYS), "full")
+        .join(budgets, "campaign_id", "left")
+        .select(
+            "campaign_id",
+            "stat_date",
+            F.coalesce("in_run", F.lit(False)).alias("in_run"),
+            budget.cast(MONEY).alias("daily_budget"),
+            spend.alias("spend"),
+            ratio(spend, budget).alias("budget_used"),
+            F.when(F.col("in_run").isNull(), "outside_run")
+            .when(budget.isNull(), None)
+            .when(spend > budget, "over")
+            .when(spend < budget * F.lit(under_share), "under")
+            .otherwise("on_pace").alias("pacing"),
+        )
+    )

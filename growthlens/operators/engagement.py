@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import month_start, ratio
+from growthlens.plans.facts import build_user_facts
 from growthlens.plans.tables import ShopTables
 
 RETENTION_DAYS = (1, 7, 30)
@@ -108,7 +109,7 @@ def engagement_seasonality(t: ShopTables, metric: str = "avg_dau") -> DataFrame:
 def _day_offsets(t: ShopTables) -> DataFrame:
     """Each user-day with its distance in days from the user's registration day."""
     registration = t.user_profile.select("user_id", "registration_date", "channel",
-                                         "cohort_month", "device")
+                                         "cohort_month", "device", "country")
     return (
         t.user_days.join(registration, "user_id")
         .withColumn("day_n", F.datediff("activity_date", "registration_date"))
@@ -213,6 +214,31 @@ def device_comparison(t: ShopTables) -> DataFrame:
     )
 
 
+def country_comparison(t: ShopTables, days: Sequence[int] = RETENTION_DAYS,
+                       as_of=None) -> DataFrame:
+    """Users, payer share, ARPU and day-N retention per sign-up country
+    (NULL as ``unknown``), to compare markets on value and return rate."""
+    days = [int(d) for d in days]
+    users = build_user_facts(t.user_profile, t.order_facts, t.user_days, carry=("country",))
+    money = users.groupBy("country").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("orders") >= 1).alias("payers"),
+        F.sum("revenue").alias("revenue"),
+    )
+    kept = _retention(t, days, ["country"], as_of).groupBy("country").agg(
+        *[F.max(F.when(F.col("day_n") == d, F.col("retention"))).alias(f"d{d}_retention")
+          for d in days])
+    return money.join(kept, "country", "left").select(
+        "country",
+        F.col("users").cast("bigint").alias("users"),
+        F.col("payers").cast("bigint").alias("payers"),
+        ratio("payers", "users").alias("payer_share"),
+        "revenue",
+        ratio("revenue", "users").alias("arpu"),
+        *[f"d{d}_retention" for d in days],
+    )
+
+
 def rolling_active_users(t: ShopTables, windows: Sequence[int] = (7, 28)) -> DataFrame:
     """DAU with distinct users active in the trailing 7 and 28 days.
 

@@ -17,6 +17,8 @@ of the time span to any shuffle keyed by user.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +73,9 @@ def attribute_users(users: DataFrame, campaigns: DataFrame,
 
 
 def build_user_profile(users: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One row per user: registration day, cohort month, attribution, device."""
-    return attribute_users(users, campaigns, ("registration_date", "device")).select(
+    """One row per user: registration day, cohort month, attribution, device
+    and sign-up country (NULL as 'unknown')."""
+    return attribute_users(users, campaigns, ("registration_date", "device", "country")).select(
         "user_id",
         "registration_date",
         month_start("registration_date").alias("cohort_month"),
@@ -80,6 +83,7 @@ def build_user_profile(users: DataFrame, campaigns: DataFrame) -> DataFrame:
         "channel",
         "campaign_type",
         label_or("device", UNKNOWN).alias("device"),
+        label_or("country", UNKNOWN).alias("country"),
     )
 
 
@@ -126,11 +130,12 @@ def orders_by_user_day(order_facts: DataFrame) -> DataFrame:
 
 
 def build_user_facts(profile: DataFrame, order_facts: DataFrame, user_days: DataFrame,
-                     ltv_days: int = 30) -> DataFrame:
+                     ltv_days: int = 30, carry: Sequence[str] = ()) -> DataFrame:
     """One row per known user, with zeros for users without orders or activity.
 
     ``revenue_30d`` is the revenue of orders placed 0 to ``ltv_days - 1``
-    days after the registration date.
+    days after the registration date. ``carry`` names further profile
+    columns to keep (``country``, for instance).
     """
     registration = profile.select("user_id", "registration_date")
     day_offset = F.datediff("order_date", "registration_date")
@@ -166,6 +171,7 @@ def build_user_facts(profile: DataFrame, order_facts: DataFrame, user_days: Data
             F.coalesce(F.col("revenue_30d").cast(MONEY), zero).alias("revenue_30d"),
             "first_order_at",
             F.coalesce("active_days", F.lit(0)).cast("bigint").alias("active_days"),
+            *carry,
         )
     )
 

@@ -9,7 +9,8 @@ attribution AS (
 user_profile AS (
     SELECT u.user_id, u.registration_date,
            CAST(date_trunc('month', u.registration_date) AS DATE) AS cohort_month,
-           a.campaign_id, a.channel, a.campaign_type, coalesce(u.device, 'unknown') AS device
+           a.campaign_id, a.channel, a.campaign_type, coalesce(u.device, 'unknown') AS device,
+           coalesce(u.country, 'unknown') AS country
     FROM c_users u JOIN attribution a USING (user_id)
 ),
 user_days AS (
