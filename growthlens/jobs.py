@@ -104,6 +104,7 @@ rolling_active_users = _job(engagement.rolling_active_users)
 growth_accounting = _job(engagement.growth_accounting)
 churned_users = _job(engagement.churned_users)
 funnel_by_event_type = _job(engagement.funnel_by_event_type)
+ordered_funnel_by_event_type = _job(engagement.ordered_funnel_by_event_type)
 
 # Monetisation.
 gross_profit = _job(monetization.gross_profit)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import month_start, ratio
-from growthlens.plans.facts import build_user_facts
+from growthlens.plans.facts import MONEY, orders_by_user_day
 from growthlens.plans.tables import ShopTables
 
 RETENTION_DAYS = (1, 7, 30)
@@ -219,11 +219,16 @@ def country_comparison(t: ShopTables, days: Sequence[int] = RETENTION_DAYS,
     """Users, payer share, ARPU and day-N retention per sign-up country
     (NULL as ``unknown``), to compare markets on value and return rate."""
     days = [int(d) for d in days]
-    users = build_user_facts(t.user_profile, t.order_facts, t.user_days, carry=("country",))
-    money = users.groupBy("country").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count_if(F.col("orders") >= 1).alias("payers"),
-        F.sum("revenue").alias("revenue"),
+    # Paid orders reduced to one row per buyer; every other user has none.
+    buyers = orders_by_user_day(t.order_facts).groupBy("user_id").agg(
+        F.sum("revenue").alias("revenue"))
+    money = (
+        t.user_profile.select("user_id", "country").join(buyers, "user_id", "left")
+        .groupBy("country").agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count("revenue").alias("payers"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+        )
     )
     kept = _retention(t, days, ["country"], as_of).groupBy("country").agg(
         *[F.max(F.when(F.col("day_n") == d, F.col("retention"))).alias(f"d{d}_retention")
@@ -332,30 +337,17 @@ def churned_users(t: ShopTables, inactive_days: int = 30) -> DataFrame:
 FUNNEL_STEPS = ("product_view", "add_to_cart", "checkout_start", "purchase")
 
 
-def funnel_by_event_type(t: ShopTables, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Daily closed purchase funnel over event types.
-
-    For every observed day and step: ``users`` had an event of that type
-    that day, and ``funnel_users`` had events of this and every earlier step
-    that day (in any order). ``step_conversion`` divides funnel users by
-    those of the step before (the first step by the day's active users);
-    ``overall_conversion`` divides them by the first step's.
-    """
-    steps = list(steps)
-    # One pass over the events: per user-day, which steps were reached.
-    flags = t.activity.groupBy("user_id", "activity_date").agg(
+def _step_flags(t: ShopTables, steps: Sequence[str]) -> DataFrame:
+    """One pass over the events: per user-day, which steps had an event."""
+    return t.activity.groupBy("user_id", "activity_date").agg(
         *[F.max((F.col("event_type") == s).cast("int")).alias(f"s{i}")
           for i, s in enumerate(steps)])
-    reached = [F.col(f"s{i}") for i in range(len(steps))]
-    through = [reached[0]]
-    for flag in reached[1:]:
-        through.append(through[-1] * flag)
-    daily = flags.groupBy("activity_date").agg(
-        F.count(F.lit(1)).alias("active_users"),
-        *[F.sum(c).alias(f"u{i}") for i, c in enumerate(reached)],
-        *[F.sum(c).alias(f"f{i}") for i, c in enumerate(through)],
-    )
-    days = observed_days(daily).join(daily, "activity_date", "left").na.fill(0)
+
+
+def _funnel_rows(days: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Stack per-day step counts (``active_users``, ``u<i>`` users with the
+    step's event, ``f<i>`` users through the funnel up to it) into one row
+    per day and step, with step and overall conversion."""
     rows = F.explode(F.array(*[
         F.struct(
             F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"),
@@ -377,3 +369,71 @@ def funnel_by_event_type(t: ShopTables, steps: Sequence[str] = FUNNEL_STEPS) ->
             ratio("r.funnel_users", "f0").alias("overall_conversion"),
         )
     )
+
+
+def funnel_by_event_type(t: ShopTables, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Daily closed purchase funnel over event types.
+
+    For every observed day and step: ``users`` had an event of that type
+    that day, and ``funnel_users`` had events of this and every earlier step
+    that day (in any order). ``step_conversion`` divides funnel users by
+    those of the step before (the first step by the day's active users);
+    ``overall_conversion`` divides them by the first step's.
+    """
+    steps = list(steps)
+    reached = [F.col(f"s{i}") for i in range(len(steps))]
+    through = [reached[0]]
+    for flag in reached[1:]:
+        through.append(through[-1] * flag)
+    daily = _step_flags(t, steps).groupBy("activity_date").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        *[F.sum(c).alias(f"u{i}") for i, c in enumerate(reached)],
+        *[F.sum(c).alias(f"f{i}") for i, c in enumerate(through)],
+    )
+    days = observed_days(daily).join(daily, "activity_date", "left").na.fill(0)
+    return _funnel_rows(days, steps)
+
+
+def ordered_funnel_by_event_type(t: ShopTables,
+                                 steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Daily purchase funnel whose steps must happen in time order.
+
+    Same rows and columns as :func:`funnel_by_event_type`, but a user passes
+    step k on a day only with an event of step k at or after the time the
+    user passed step k-1 that day. Passing is matched greedily: step k is
+    passed at the earliest such event, which reaches every step that any
+    ordering of the day's events could reach.
+
+    Each step is one aggregate over that step's events joined to the users
+    who passed the step before (one row per user-day), so every event is
+    shuffled once, in its own step. A user-day with very many events is cut
+    down by partial aggregation, and adaptive execution splits its join
+    partition; no user-day is ever held whole by one task.
+    """
+    steps = list(steps)
+    day_keys = ["user_id", "activity_date"]
+    events = (t.activity.where(F.col("event_type").isin(steps))
+              .select(*day_keys, "event_type", "event_ts"))
+    passed = (events.where(F.col("event_type") == steps[0])
+              .groupBy(*day_keys).agg(F.min("event_ts").alias("passed_at")))
+    passes = [passed.select("activity_date", F.lit(0).alias("step"))]
+    for i, step in enumerate(steps[1:], start=1):
+        passed = (
+            events.where(F.col("event_type") == step)
+            .join(passed.withColumnRenamed("passed_at", "previous_at"), day_keys)
+            .where(F.col("event_ts") >= F.col("previous_at"))
+            .groupBy(*day_keys).agg(F.min("event_ts").alias("passed_at"))
+        )
+        passes.append(passed.select("activity_date", F.lit(i).alias("step")))
+    ordered = passes[0]
+    for more in passes[1:]:
+        ordered = ordered.unionByName(more)
+    through = ordered.groupBy("activity_date").agg(
+        *[F.count_if(F.col("step") == i).alias(f"f{i}") for i in range(len(steps))])
+    daily = _step_flags(t, steps).groupBy("activity_date").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        *[F.sum(f"s{i}").alias(f"u{i}") for i in range(len(steps))],
+    )
+    days = (observed_days(daily).join(daily, "activity_date", "left")
+            .join(through, "activity_date", "left").na.fill(0))
+    return _funnel_rows(days, steps)

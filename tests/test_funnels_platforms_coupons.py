@@ -141,3 +141,96 @@ def test_arpu_by_channel_month(t):
     active = {(r.channel, str(r.month)): r.users for r in
               monetization.arpu_by_channel_month(t, denominator="active").collect()}
     assert active[("search", "2024-01-01")] == 2 and active[("search", "2024-02-01")] == 0
+
+
+def test_daily_ordered_funnel(spark):
+    t = shop_tables(spark).use("raw:activity", _events(spark, [
+        # User 1 views, adds to cart and buys without a checkout event.
+        (1, 1, "2024-01-01 10:00", "product_view", "ios"),
+        (2, 1, "2024-01-01 10:05", "add_to_cart", "ios"),
+        (3, 1, "2024-01-01 10:10", "purchase", "ios"),
+        # User 2 adds to cart and checks out before viewing a product.
+        (4, 2, "2024-01-01 11:00", "add_to_cart", "web"),
+        (5, 2, "2024-01-01 11:05", "checkout_start", "web"),
+        (6, 2, "2024-01-01 11:10", "product_view", "web"),
+        # User 3 views and adds at the same instant; the purchase before the
+        # checkout does not count, the one after it does.
+        (7, 3, "2024-01-01 09:00", "product_view", "web"),
+        (8, 3, "2024-01-01 09:00", "add_to_cart", "web"),
+        (9, 3, "2024-01-01 09:20", "purchase", "web"),
+        (10, 3, "2024-01-01 09:30", "checkout_start", "web"),
+        (11, 3, "2024-01-01 09:40", "purchase", "web"),
+        # User 4 buys first and browses afterwards.
+        (12, 4, "2024-01-02 08:00", "purchase", "ios"),
+        (13, 4, "2024-01-02 08:10", "product_view", "ios"),
+        (14, 4, "2024-01-02 08:20", "add_to_cart", "ios"),
+        (15, 4, "2024-01-02 08:30", "checkout_start", "ios"),
+        (16, 1, "2024-01-03 09:00", "screen_view", "ios"),
+    ]))
+    ordered = {(str(r.activity_date), r.step): r
+               for r in engagement.ordered_funnel_by_event_type(t).collect()}
+    closed = {(str(r.activity_date), r.step): r
+              for r in engagement.funnel_by_event_type(t).collect()}
+    assert len(ordered) == 12
+
+    def column(rows, date, name):
+        return [getattr(rows[(date, s)], name) for s in engagement.FUNNEL_STEPS]
+
+    assert column(ordered, "2024-01-01", "active_users") == [3, 3, 3, 3]
+    assert column(ordered, "2024-01-01", "users") == [3, 3, 2, 2]
+    assert column(ordered, "2024-01-01", "funnel_users") == [3, 2, 1, 1]
+    assert column(closed, "2024-01-01", "funnel_users") == [3, 3, 2, 1]
+    assert column(ordered, "2024-01-01", "step_conversion") == pytest.approx(
+        [1.0, 2 / 3, 0.5, 1.0])
+    assert column(ordered, "2024-01-01", "overall_conversion") == pytest.approx(
+        [1.0, 2 / 3, 1 / 3, 1 / 3])
+    assert column(ordered, "2024-01-02", "funnel_users") == [1, 1, 1, 0]
+    assert column(closed, "2024-01-02", "funnel_users") == [1, 1, 1, 1]
+    quiet = [ordered[("2024-01-03", s)] for s in engagement.FUNNEL_STEPS]
+    assert [r.funnel_users for r in quiet] == [0, 0, 0, 0]
+    assert quiet[0].step_conversion == 0.0 and quiet[0].overall_conversion is None
+
+
+def _deepest_ordered_step(events, steps):
+    """Exhaustive search: the longest prefix of ``steps`` matched by events
+    with non-decreasing times, trying every choice of event per step."""
+    best = 0
+
+    def extend(k, after):
+        nonlocal best
+        best = max(best, k)
+        if k == len(steps):
+            return
+        for when, kind in events:
+            if kind == steps[k] and (after is None or when >= after):
+                extend(k + 1, when)
+
+    extend(0, None)
+    return best
+
+
+def test_ordered_funnel_matches_exhaustive_search(spark):
+    import random
+
+    rng = random.Random(7)
+    kinds = [*engagement.FUNNEL_STEPS, "screen_view"]
+    rows, eid = [], 0
+    # Made-up events: 40 users over two days, a few minutes apart, with ties.
+    for user in range(1, 41):
+        for date in ("2024-01-01", "2024-01-02"):
+            for _ in range(rng.randint(0, 7)):
+                eid += 1
+                minute = rng.randint(0, 6)
+                rows.append((eid, user, f"{date} 10:{minute:02d}", rng.choice(kinds), "web"))
+    t = shop_tables(spark).use("raw:activity", _events(spark, rows))
+    got = {(str(r.activity_date), r.step_no): r.funnel_users
+           for r in engagement.ordered_funnel_by_event_type(t).collect()}
+    per_day = {}
+    for _, user, when, kind, _ in rows:
+        per_day.setdefault((when[:10], user), []).append((when, kind))
+    want = {}
+    for (date, _), events in per_day.items():
+        deepest = _deepest_ordered_step(events, engagement.FUNNEL_STEPS)
+        for step_no in range(1, len(engagement.FUNNEL_STEPS) + 1):
+            want[(date, step_no)] = want.get((date, step_no), 0) + (deepest >= step_no)
+    assert got == want
