@@ -53,3 +53,15 @@ def test_event_windows_are_partitioned_by_user_and_slice(spark, folder):
     window_specs = [line for line in plan.splitlines() if "Window [" in line or "windowspec" in line.lower()]
     assert window_specs
     assert "hashpartitioning(user_id" in plan
+
+
+def test_ordered_funnel_holds_no_user_day_in_a_window(spark, folder):
+    plan = plan_of(jobs.ordered_funnel_by_event_type(spark, folder))
+    assert "Window" not in plan
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and not any("page" in s or "platform" in s for s in schemas)
+
+
+def test_campaign_pacing_reads_the_last_report_day_once(spark, folder):
+    plan = plan_of(jobs.campaign_pacing(spark, folder))
+    assert sum(line.startswith("Subquery:") for line in plan.splitlines()) == 1
