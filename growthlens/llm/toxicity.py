@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.storage import saved
@@ -84,7 +84,7 @@ def _aim(state: tuple[int, int], symbol: str) -> tuple:
     words before one; a threat without a target is no match."""
     target, threat = max(state[0] - 1, 0), max(state[1] - 1, 0)
     if symbol == TARGET:
-        return (4, 0), "h+" if threat else TARGET
+        return (5, 0), "h+" if threat else TARGET
     if symbol == THREAT:
         return (target, 4), OTHER
     return (target, threat), "i+" if symbol == INSULT and target else symbol
@@ -127,7 +127,7 @@ class _Tags(dict):
         return tag
 
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (5, 6)
 _TOKENS = re.compile(r"\w+(?:['’]\w+)?|[.!?;:\n]")
 
 
@@ -194,32 +194,76 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
 
 
 def _insults(sample: DataFrame, base: float) -> tuple[dict[str, float], dict[str, float]]:
-    spoken = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))
-    pair = F.explode(F.expr("array_distinct(zip_with(words, concat(array(''), slice(words, 1, size(words) - 1)),"
-                            " (word, before) -> struct(word, before)))"))
-    contexts = (sample.withColumn("words", spoken).where("size(words) > 0")
-                .select("doc_id", "toxic", "weight", pair.alias("p"))
-                .groupBy("p.word", "p.before")
+    """Weights of insulting words and of insulting stems.
+
+    Terms that mark toxic documents are searched first; only their neighbours
+    are then compared.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
+            counts: dict[str, list[float]] = {}
+            for text, toxic, weight in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "weight"))):
+                for term in {t for w in set(_words(text)) for t in _terms(w)}:
+                    counts.setdefault(term, [0.0, 0.0, 0])[toxic] += weight
+                    counts[term][2] += 1
+            yield _rows(_COUNTS, [(t, *c) for t, c in counts.items()])
+
+    totals = sample.mapInArrow(count, "term string, clean double, toxic double, docs long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("docs").alias("docs"))
+    candidates = {r["term"] for r in totals.where(_tells(base)).select("term").collect()}
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
+            found = []
+            for row in zip(*(batch[c].to_pylist() for c in ("text", "doc_id", "toxic", "weight"))):
+                words = _words(row[0])
+                found += {(term, word, before, *row[1:]) for before, word in zip(["", *words], words)
+                          for term in _terms(word) if term in candidates}
+            yield _rows(_NEIGHBOURS, found)
+
+    contexts = (sample.mapInArrow(neighbours, "term string, word string, before string, doc_id long,"
+                                              " toxic int, weight double")
+                .groupBy("term", "word", "before")
                 .agg(F.min("doc_id").alias("doc_id"), F.max(F.col("toxic") * F.col("weight")).alias("toxic"),
                      F.max((1 - F.col("toxic")) * F.col("weight")).alias("clean")))
-    words = saved(contexts.groupBy("word").agg(
+    telling = (contexts.groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
-        F.count_distinct("doc_id").alias("docs"), F.min("doc_id").alias("doc_id")), "word-contexts")
-    stem = F.explode(F.array(*[F.substring("word", 1, n) for n in STEM_LENGTHS]))
-    stems = (words.where(F.length("word") > max(STEM_LENGTHS)).withColumn("stem", stem)
-             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
-                                  F.count_distinct("doc_id").alias("docs")))
-    return _telling(words, "word", base), _telling(stems, "stem", base)
+        F.count_distinct("doc_id").alias("docs"), F.count_distinct("word").alias("words"))
+        .where(_tells(base) & (~F.endswith("term", F.lit(STEM)) | (F.col("words") >= 3)))
+        .select("term", ((F.col("toxic") + 1) / (F.col("toxic") + F.col("clean") + 1.25)).alias("weight")).collect())
+    weights = {r["term"]: r["weight"] for r in telling}
+    return ({t: w for t, w in weights.items() if not t.endswith(STEM)},
+            {t.removesuffix(STEM): w for t, w in weights.items() if t.endswith(STEM)})
+
+
+_KINDS = pa.schema([("kind", pa.string()), ("toxic", pa.float64()), ("docs", pa.float64())])
+#: Marks a term that is the beginning of words.
+STEM = "*"
+_COUNTS = pa.schema([("term", pa.string()), ("clean", pa.float64()), ("toxic", pa.float64()), ("docs", pa.int64())])
+_NEIGHBOURS = pa.schema([("term", pa.string()), ("word", pa.string()), ("before", pa.string()),
+                         ("doc_id", pa.int64()), ("toxic", pa.int32()), ("weight", pa.float64())])
+
+
+def _words(text: str) -> list[str]:
+    return [t for t in _TOKENS.findall(text.lower()) if t not in ".!?;:\n"]
+
+
+def _terms(word: str) -> list[str]:
+    return [word, *(word[:n] + STEM for n in STEM_LENGTHS if len(word) > max(STEM_LENGTHS))]
+
+
+def _rows(schema: pa.Schema, rows) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _telling(counts: DataFrame, name: str, base: float) -> dict[str, float]:
-    """Entries seen in at least five documents whose toxic share exceeds 0.8
-    and the base rate by more than chance explains (12 nats)."""
+def _tells(base: float) -> Column:
+    """Whether a term's toxic share exceeds 0.8, and the base rate by more than
+    chance explains (12 nats), in at least five documents."""
     total, p = F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = total * (p * F.log(p / base) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - base))).otherwise(0))
-    rows = counts.where((F.col("docs") >= 5) & (p > 0.8) & (evidence > 12)).select(
-        name, ((F.col("toxic") + 1) / (total + 1.25)).alias("weight")).collect()
-    return {r[name]: r["weight"] for r in rows}
+    return (F.col("docs") >= 5) & (p > 0.8) & (evidence > 12)
 
 
 def _chances(sample: DataFrame, model: ToxicityModel) -> dict[str, float]:
@@ -228,11 +272,9 @@ def _chances(sample: DataFrame, model: ToxicityModel) -> dict[str, float]:
 
     def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(k, y, w) for t, y, w in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "weight")))
-                    for k in {kind for kind, _ in model.matches(t)} or {NO_MATCH}]
-            yield pa.RecordBatch.from_pylist(
-                [{"kind": k, "toxic": float(y * w), "docs": float(w)} for k, y, w in rows],
-                pa.schema([("kind", pa.string()), ("toxic", pa.float64()), ("docs", pa.float64())]))
+            yield _rows(_KINDS, [
+                (kind, y * w, w) for t, y, w in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "weight")))
+                for kind in {kind for kind, _ in model.matches(t)} or {NO_MATCH}])
 
     counted = (sample.mapInArrow(kinds, "kind string, toxic double, docs double")
                .groupBy("kind").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")).collect())
