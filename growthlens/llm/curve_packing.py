@@ -7,21 +7,18 @@ curve by range and cut wherever a sequence is full.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from growthlens.llm.word_cache import WordCachedEncoder
-
-FEATURES, DIMENSIONS, BITS = 4096, 4, 15
+FEATURES, DIMENSIONS, BITS = 1024, 4, 15
 #: Projected unit vectors stay within this distance of the origin in practice.
 REACH = 4.0
 
@@ -75,28 +72,15 @@ def curve_positions(texts: list[str]) -> np.ndarray:
     return hilbert_keys(np.clip(grid, 0, (1 << BITS) - 1))
 
 
-@lru_cache(1)
-def _encoder(tokenizer_file: str) -> WordCachedEncoder:
-    """Byte-level encoder; words part before each space and line feed.
-
-    White space belongs together from three characters on and at the end of a
-    text, so texts with such runs are encoded whole.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-
-    def as_bytes(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
-
-    def encode_text(text: str) -> bytes:
-        return as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+#: How byte-level vocabularies of this kind part a text before merging.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-    def encode_words(words: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield as_bytes(encoding.ids)
 
-    return WordCachedEncoder(encode_words, encode_text, " ", re.compile(r"\s\s(?:\s|\Z)").search)
+@lru_cache(1)
+def _encoding(ranks_file: str) -> tiktoken.Encoding:
+    with open(ranks_file, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class _SequenceFiller:
@@ -135,12 +119,13 @@ class _SequenceFiller:
         self._open, self._used, self._sequence = rest, self._used - length, self._sequence + 1
 
 
-def pack_along_curve(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
+def pack_along_curve(docs: DataFrame, ranks_file: str, capacity: int = 1024,
                      end_id: int = 0) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    Reads ``doc_id`` (unique) and ``text``; other columns are ignored. Each
-    document is its token ids followed by ``end_id``; a null text counts as
+    Reads ``doc_id`` (unique) and ``text``; other columns are ignored.
+    ``ranks_file`` holds a byte-level vocabulary, a token in base64 and its id
+    per line. Each document is its token ids followed by ``end_id``; a null text counts as
     empty and so is that one id. Returns one row per piece: ``sequence_id``,
     ``offset`` in it, ``doc_id``, ``start`` in the document, ``length``,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). Equal texts
@@ -156,12 +141,12 @@ def pack_along_curve(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filler = _SequenceFiller(capacity, TaskContext.get().partitionId() << 40)
-        encoder, end = _encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for at in range(0, len(ids), 256):
-                encoded = encoder.encode([t or "" for t in texts[at:at + 256]])
-                yield from _as_batch(p for i, e in zip(ids[at:at + 256], encoded) for p in filler.add(i, e + end))
+        encoding, end = _encoding(ranks_file), np.array([end_id], "<u4").tobytes()
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+            yield from _as_batch(
+                piece for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+                for piece in filler.add(doc_id, encoding.encode_to_numpy(text or "", disallowed_special=())
+                                        .astype("<u4").tobytes() + end))
         yield from _as_batch(filler.finish())
 
     placed = docs.select("doc_id", "text").mapInArrow(place, "position long, doc_id long, text string")

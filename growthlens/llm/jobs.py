@@ -108,4 +108,4 @@ def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document's tokens lie in sequences of 1,024, with checksums."""
     return curve_packing.piece_checksums(curve_packing.pack_along_curve(
-        _table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizer_dir)))
+        _table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir)))
