@@ -65,8 +65,9 @@ def curve_positions(texts: list[str]) -> np.ndarray:
     projected to a few dimensions and laid on a grid."""
     flat = np.zeros((len(texts), DIMENSIONS))
     for row, text in enumerate(texts):
-        raw = np.frombuffer(text.encode(), np.uint8).astype(np.int64)
-        counts = np.bincount((raw[:-1] * 131 + raw[1:] * 7) % FEATURES, minlength=FEATURES)
+        raw = text.encode()
+        pairs = np.frombuffer(raw + b" " * (len(raw) % 2), "<u2")
+        counts = np.bincount(pairs * np.uint16(40503) >> 6, minlength=FEATURES).astype(float)
         flat[row] = counts @ _projection() / (np.sqrt(counts @ counts) or 1)
     grid = (flat / REACH + 1) / 2 * (1 << BITS)
     return hilbert_keys(np.clip(grid, 0, (1 << BITS) - 1))

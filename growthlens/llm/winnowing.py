@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 GRAM, WINDOW = 5, 4
 
-#: Letters of scripts written without spaces count as words of their own.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
+#: Runs of digits and of alphabetic scripts (Latin to Sinhala, Georgian to
+#: extended Greek). Any other letter, as in scripts without spaces, is a word.
+WORD = r"[0-9a-z\u00B5-\u0DFF\u10A0-\u1FFF]+|[\p{L}\p{M}\p{N}]"
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
