@@ -187,13 +187,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
              .withColumn("weight", 1 / rate))
     sample = saved(docs.where("text is not null").select("doc_id", "text")
                    .join(F.broadcast(drawn), "doc_id"), "labelled-sample")
-    base = sizes[1] / (sizes[0] + sizes[1])
-    words, stems = _insults(sample, base)
+    drawn_sizes = {c: share[c] * n for c, n in sizes.items()}
+    tells = _tells(drawn_sizes[1] / sum(drawn_sizes.values()), share[1] / share[0])
+    words, stems = _insults(sample, tells)
     model = ToxicityModel(words, stems)
     return ToxicityModel(words, stems, _chances(sample, model))
 
 
-def _insults(sample: DataFrame, base: float) -> tuple[dict[str, float], dict[str, float]]:
+def _insults(sample: DataFrame, tells: Column) -> tuple[dict[str, float], dict[str, float]]:
     """Weights of insulting words and of insulting stems.
 
     Terms that mark toxic documents are searched first; only their neighbours
@@ -202,35 +203,33 @@ def _insults(sample: DataFrame, base: float) -> tuple[dict[str, float], dict[str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
-            counts: dict[str, list[float]] = {}
-            for text, toxic, weight in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "weight"))):
+            counts: dict[str, list[int]] = {}
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 for term in {t for w in set(_words(text)) for t in _terms(w)}:
-                    counts.setdefault(term, [0.0, 0.0, 0])[toxic] += weight
-                    counts[term][2] += 1
+                    counts.setdefault(term, [0, 0])[toxic] += 1
             yield _rows(_COUNTS, [(t, *c) for t, c in counts.items()])
 
-    totals = sample.mapInArrow(count, "term string, clean double, toxic double, docs long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("docs").alias("docs"))
-    candidates = {r["term"] for r in totals.where(_tells(base)).select("term").collect()}
+    totals = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    candidates = {r["term"] for r in totals.where(tells).select("term").collect()}
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
             found = []
-            for row in zip(*(batch[c].to_pylist() for c in ("text", "doc_id", "toxic", "weight"))):
+            for row in zip(*(batch[c].to_pylist() for c in ("text", "doc_id", "toxic"))):
                 words = _words(row[0])
                 found += {(term, word, before, *row[1:]) for before, word in zip(["", *words], words)
                           for term in _terms(word) if term in candidates}
             yield _rows(_NEIGHBOURS, found)
 
-    contexts = (sample.mapInArrow(neighbours, "term string, word string, before string, doc_id long,"
-                                              " toxic int, weight double")
+    contexts = (sample.mapInArrow(neighbours, "term string, word string, before string, doc_id long, toxic int")
                 .groupBy("term", "word", "before")
-                .agg(F.min("doc_id").alias("doc_id"), F.max(F.col("toxic") * F.col("weight")).alias("toxic"),
-                     F.max((1 - F.col("toxic")) * F.col("weight")).alias("clean")))
+                .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"),
+                     F.max(1 - F.col("toxic")).alias("clean")))
     telling = (contexts.groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
         F.count_distinct("doc_id").alias("docs"), F.count_distinct("word").alias("words"))
-        .where(_tells(base) & (~F.endswith("term", F.lit(STEM)) | (F.col("words") >= 3)))
+        .where(tells & (F.col("docs") >= 5) & (~F.endswith("term", F.lit(STEM)) | (F.col("words") >= 3)))
         .select("term", ((F.col("toxic") + 1) / (F.col("toxic") + F.col("clean") + 1.25)).alias("weight")).collect())
     weights = {r["term"]: r["weight"] for r in telling}
     return ({t: w for t, w in weights.items() if not t.endswith(STEM)},
@@ -240,9 +239,9 @@ def _insults(sample: DataFrame, base: float) -> tuple[dict[str, float], dict[str
 _KINDS = pa.schema([("kind", pa.string()), ("toxic", pa.float64()), ("docs", pa.float64())])
 #: Marks a term that is the beginning of words.
 STEM = "*"
-_COUNTS = pa.schema([("term", pa.string()), ("clean", pa.float64()), ("toxic", pa.float64()), ("docs", pa.int64())])
+_COUNTS = pa.schema([("term", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())])
 _NEIGHBOURS = pa.schema([("term", pa.string()), ("word", pa.string()), ("before", pa.string()),
-                         ("doc_id", pa.int64()), ("toxic", pa.int32()), ("weight", pa.float64())])
+                         ("doc_id", pa.int64()), ("toxic", pa.int32())])
 
 
 def _words(text: str) -> list[str]:
@@ -258,12 +257,18 @@ def _rows(schema: pa.Schema, rows) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _tells(base: float) -> Column:
-    """Whether a term's toxic share exceeds 0.8, and the base rate by more than
-    chance explains (12 nats), in at least five documents."""
-    total, p = F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    evidence = total * (p * F.log(p / base) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - base))).otherwise(0))
-    return (F.col("docs") >= 5) & (p > 0.8) & (evidence > 12)
+def _tells(drawn: float, odds: float) -> Column:
+    """Whether a term's count in toxic and clean texts marks toxic ones.
+
+    Its toxic share in the corpus must exceed 0.8, where toxic texts were drawn
+    ``odds`` times as often as clean ones. Its share in the sample must exceed
+    ``drawn``, that of all texts, by more than chance explains (16 nats).
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    p = toxic / (toxic + clean)
+    evidence = (toxic + clean) * (p * F.log(p / drawn)
+                                  + F.when(clean > 0, (1 - p) * F.log((1 - p) / (1 - drawn))).otherwise(0))
+    return (toxic > 0.8 * (toxic + clean * odds)) & (evidence > 16)
 
 
 def _chances(sample: DataFrame, model: ToxicityModel) -> dict[str, float]:
