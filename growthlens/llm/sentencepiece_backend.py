@@ -9,14 +9,14 @@ around it. Encoding agrees with the sentencepiece library, which
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, models, normalizers
 
 from growthlens.llm.word_cache import WordCachedEncoder
 
@@ -91,7 +91,7 @@ class PieceModel:
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer for texts that are already normalised, with a decoder."""
+        """A tokenizer for texts that are already normalised."""
         if self.model_type == UNIGRAM:
             model = models.Unigram([(p, s) for p, s, _ in self.pieces], self.unknown, self.byte_fallback)
         elif self.model_type == BPE:
@@ -99,11 +99,7 @@ class PieceModel:
                                unk_token=self.pieces[self.unknown][0], byte_fallback=self.byte_fallback)
         else:
             raise ValueError("only Unigram and BPE models are supported")
-        tokenizer = Tokenizer(model)
-        strip = [decoders.Strip(" ", 1, 0)] if self.add_prefix else []
-        tokenizer.decoder = decoders.Sequence(
-            [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
-        return tokenizer
+        return Tokenizer(model)
 
 
 class PieceEncoder:
@@ -114,6 +110,8 @@ class PieceEncoder:
         self._tokenizer, self._normalizer = model.tokenizer(), model.normalizer()
         self._plain = not model.charsmap and not model.squeeze_spaces
         self._prefix = MARKER if model.add_prefix else ""
+        self._piece_bytes = [bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARKER, " ").encode()
+                             for piece, _, kind in model.pieces]
         apart = model.words_part()
         self._words = WordCachedEncoder(
             self._encode_words, lambda t: next(self._encode_words([t])), MARKER,
@@ -121,7 +119,7 @@ class PieceEncoder:
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+            yield array("I", encoding.ids).tobytes()
 
     def _normalise(self, text: str) -> str:
         if not text:
@@ -130,11 +128,13 @@ class PieceEncoder:
             return self._prefix + text.replace(" ", MARKER)
         return self._normalizer.normalize_str(text)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, "<u4") for ids in self._words.encode([self._normalise(t) for t in texts])]
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [array("I", ids).tolist() for ids in self._words.encode([self._normalise(t) for t in texts])]
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self._tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+    def decode(self, texts: list[list[int]]) -> list[str]:
+        """Join the pieces' bytes; invalid UTF-8 becomes replacement characters."""
+        joined = (b"".join(map(self._piece_bytes.__getitem__, ids)).decode(errors="replace") for ids in texts)
+        return [text.removeprefix(" ") if self._prefix else text for text in joined]
 
 
 @lru_cache(1)
@@ -159,9 +159,9 @@ def encode_texts(docs: DataFrame, model_file: str, verify: bool = True) -> DataF
             texts = [t or "" for t in batch["text"].to_pylist()]
             ids = encoder.encode(texts)
             restored = [a == b for a, b in zip(encoder.decode(ids), texts)]
-            parity = [a.tolist() == library.encode(t) for a, t in zip(ids, texts)] if verify else [None] * len(ids)
+            parity = [a == library.encode(t) for a, t in zip(ids, texts)] if verify else [None] * len(ids)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())),
+                [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())),
                  pa.array(restored, pa.bool_()), pa.array(parity, pa.bool_())],
                 names=["doc_id", "ids", "restored", "parity"])
 

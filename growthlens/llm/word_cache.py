@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 #: Words kept before the cache starts anew, to bound a worker's memory.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 class WordCachedEncoder:

@@ -24,6 +24,19 @@ def test_sentencepiece_parity(spark, documents):
     assert rows[1].ids == []
 
 
+def test_decoding_equals_the_library():
+    """Also for ids in an order that no text gives."""
+    import sentencepiece
+
+    file = tokenizer_path("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    with open(file, "rb") as opened:
+        encoder = sentencepiece_backend.PieceEncoder(opened.read())
+    draw = random.Random(6)
+    ids = [[draw.randrange(300, 32_000) for _ in range(30)] for _ in range(50)]
+    assert encoder.decode(ids) == library.decode(ids)
+
+
 def unigram_model():
     """A small made-up Unigram model file, written field by field."""
     def field(number, kind, value):
@@ -48,7 +61,7 @@ def test_unigram_models_segment_by_score():
     draw = random.Random(4)
     texts = ["".join(draw.choice("abc  ") for _ in range(draw.randrange(1, 25))) + "c" for _ in range(200)]
     found = sentencepiece_backend.PieceEncoder(raw).encode(texts)
-    assert [f.tolist() for f in found] == [library.encode(t) for t in texts]
+    assert found == [library.encode(t) for t in texts]
 
 
 def test_packed_ids_are_the_documents(spark, documents):
