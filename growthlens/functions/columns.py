@@ -25,15 +25,19 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
+def trimmed_label(c: ColumnOrName, space: str = r"\s") -> Column:
+    """The text without surrounding white space; NULL if nothing is left."""
+    trimmed = F.regexp_replace(_col(c), f"^{space}+|{space}+$", "")
+    return F.when(trimmed != "", trimmed)
+
+
 def clean_label(c: ColumnOrName, space: str = r"\s") -> Column:
     """Trim surrounding white space, lower-case, and turn an empty result into NULL.
 
     ``space`` is a regular-expression class of the characters to trim; the
     default takes spaces, tabs and line breaks.
     """
-    pattern = f"^{space}+|{space}+$"
-    trimmed = F.lower(F.regexp_replace(_col(c), pattern, ""))
-    return F.when(trimmed != "", trimmed)
+    return F.lower(trimmed_label(c, space))
 
 
 def label_or(c: ColumnOrName, fallback: str) -> Column:

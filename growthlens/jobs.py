@@ -69,6 +69,7 @@ cpc = _job(advertising.cpc)
 ctr = _job(advertising.ctr)
 daily_ad_performance = _job(advertising.daily_ad_performance)
 campaign_pacing = _job(advertising.campaign_pacing)
+ad_efficiency_rollup = _job(advertising.ad_efficiency_rollup)
 
 # Acquisition.
 attribute_users = _job(acquisition.attribute_users)
@@ -85,6 +86,7 @@ conversion_funnel_by_channel = _job(acquisition.conversion_funnel_by_channel)
 time_to_first_purchase = _job(acquisition.time_to_first_purchase)
 marketing_kpi_report = _job(acquisition.marketing_kpi_report)
 channel_scorecard = _job(acquisition.channel_scorecard)
+matured_channel_value = _job(acquisition.matured_channel_value)
 
 # Engagement.
 dau = _job(engagement.dau)
@@ -125,6 +127,7 @@ basket_size_distribution = _job(monetization.basket_size_distribution)
 top_products_by_revenue = _job(monetization.top_products_by_revenue)
 arpu_by_channel_month = _job(monetization.arpu_by_channel_month)
 coupon_effect = _job(monetization.coupon_effect)
+revenue_leakage = _job(monetization.revenue_leakage)
 
 # Cohorts and segments.
 cohort_matrix = _job(cohorts.cohort_matrix)

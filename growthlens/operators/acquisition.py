@@ -7,6 +7,8 @@ channel before they meet, so no join repeats a measure.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -260,3 +262,39 @@ def channel_scorecard(t: ShopTables) -> DataFrame:
         )
         .withColumn("is_viable", F.col("cac") < F.col("ltv_30d"))
     )
+
+
+def matured_channel_value(t: ShopTables, horizons: Sequence[int] = (30, 90, 180)) -> DataFrame:
+    """CAC against the value per user after each horizon, per channel.
+
+    Only users whose whole horizon lies before the last order day count, so
+    recent sign-ups don't lower a channel's value.
+    """
+    as_of = t.order_facts.agg(F.max("order_date")).scalar()
+
+    def mature(days: int) -> F.Column:
+        return F.coalesce(F.date_add("registration_date", days - 1) <= as_of, F.lit(False))
+
+    def per_horizon(measure, name: str) -> F.Column:
+        return F.array(*[F.struct(F.lit(d).alias("horizon_days"), measure(d).alias(name)) for d in horizons])
+
+    users = t.user_profile.groupBy("channel").agg(
+        per_horizon(lambda d: F.count_if(mature(d)), "mature_users").alias("rows")).select(
+        "channel", F.inline("rows"))
+    offset = F.datediff("order_date", "registration_date")
+    earned = (
+        orders_by_user_day(t.order_facts)
+        .join(t.user_profile.select("user_id", "registration_date", "channel"), "user_id")
+        .groupBy("channel").agg(per_horizon(
+            lambda d: F.sum(F.when(mature(d) & (offset >= 0) & (offset < d), F.col("revenue"))), "revenue").alias("rows"))
+        .select("channel", F.inline("rows"))
+    )
+    return (
+        users.join(earned, ["channel", "horizon_days"], "left")
+        .join(cac_by_channel(t).select("channel", "cac"), "channel", "left")
+        .select("channel", "horizon_days", "mature_users",
+                F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"), "cac")
+        .withColumn("ltv", ratio("revenue", "mature_users"))
+        .select("channel", "horizon_days", "mature_users", "revenue", "ltv", "cac",
+                (F.col("cac") < F.col("ltv")).alias("is_viable"))
+    )

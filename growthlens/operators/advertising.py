@@ -127,3 +127,29 @@ def campaign_pacing(t: ShopTables, under_share: float = 0.5) -> DataFrame:
             .otherwise("on_pace").alias("pacing"),
         )
     )
+
+
+def ad_efficiency_rollup(t: ShopTables) -> DataFrame:
+    """CPM, CPC and CTR over the whole period: per channel and campaign type,
+    per channel, per campaign type and overall (NULL stands for all values).
+
+    Reports are summed per campaign before the labels are joined, and the
+    subtotals are built from the few label pairs. The overall row is there
+    even without reports.
+    """
+    by = ["channel", "campaign_type"]
+    sums = ["spend", "impressions", "clicks"]
+    labels = t.campaigns.select("campaign_id", *by)
+    pairs = (
+        t.ad_stats.groupBy("campaign_id").agg(*[F.sum(c).alias(c) for c in sums])
+        .join(labels, "campaign_id", "left")
+        .groupBy(*[label_or(c, UNKNOWN).alias(c) for c in by]).agg(*[F.sum(c).alias(c) for c in sums])
+    )
+    parts = pairs.cube(*by).agg(F.grouping_id().alias("level"), *[F.sum(c).alias(c) for c in sums])
+    overall = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).select(
+        *[F.lit(None).cast("string").alias(c) for c in by], *sums)
+    return parts.where("level < 3").select(*by, *sums).unionByName(overall).select(
+        *by, F.col("spend").cast(MONEY), F.col("impressions").cast("bigint"), F.col("clicks").cast("bigint"),
+        ratio(F.col("spend") * 1000, "impressions").alias("cpm"),
+        ratio("spend", "clicks").alias("cpc"),
+        ratio("clicks", "impressions").alias("ctr"))

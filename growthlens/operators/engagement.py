@@ -21,17 +21,17 @@ from growthlens.plans.tables import ShopTables
 RETENTION_DAYS = (1, 7, 30)
 
 
-def observed_days(user_days: DataFrame) -> DataFrame:
-    """Calendar of every date from the first to the last active day."""
-    bounds = user_days.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
+def observed_days(days: DataFrame) -> DataFrame:
+    """Calendar of every date from the first to the last ``activity_date``."""
+    bounds = days.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
     return bounds.select(F.explode(F.sequence("lo", "hi")).alias("activity_date"))
 
 
 def dau(t: ShopTables) -> DataFrame:
     """Distinct active users on each day of the observed range."""
-    counts = t.user_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
+    counts = t.active_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
     return (
-        observed_days(t.user_days).join(counts, "activity_date", "left")
+        observed_days(counts).join(counts, "activity_date", "left")
         .select("activity_date", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"))
     )
 
@@ -39,12 +39,12 @@ def dau(t: ShopTables) -> DataFrame:
 def _monthly(t: ShopTables) -> DataFrame:
     """Per month of the observed range: observed days, user-days and MAU."""
     days = (
-        observed_days(t.user_days)
+        observed_days(t.active_days)
         .groupBy(month_start("activity_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("days"))
     )
     per_user_month = (
-        t.user_days.groupBy("user_id", month_start("activity_date").alias("month"))
+        t.active_days.groupBy("user_id", month_start("activity_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("user_days"))
     )
     activity = per_user_month.groupBy("month").agg(
@@ -126,11 +126,17 @@ def _retention(t: ShopTables, days: Sequence[int], by: Sequence[str],
     it leave both numerator and denominator of that day.
     """
     days = [int(d) for d in days]
-    offsets = F.explode(F.array(*[F.lit(d) for d in days])).alias("day_n")
-    users = t.user_profile.select(*by, "registration_date", offsets)
-    if as_of is not None:
-        users = users.where(F.date_add("registration_date", F.col("day_n")) <= F.lit(as_of))
-    population = users.groupBy(*by, "day_n").agg(F.count(F.lit(1)).alias("new_users"))
+    # Counted side by side, so that every day has a row even without users.
+    counted = [F.lit(True) if as_of is None else F.date_add("registration_date", d) <= F.lit(as_of)
+               for d in days]
+    population = (
+        t.user_profile.groupBy(*by).agg(F.array(*[
+            F.struct(F.lit(d).alias("day_n"), F.count_if(c).alias("new_users"))
+            for d, c in zip(days, counted)]).alias("counts"))
+        .select(*by, F.inline("counts"))
+    )
+    if as_of is not None and by:
+        population = population.where("new_users > 0")
     reached = _day_offsets(t).where(F.col("day_n").isin(days))
     if as_of is not None:
         reached = reached.where(F.col("activity_date") <= F.lit(as_of))
@@ -255,7 +261,7 @@ def rolling_active_users(t: ShopTables, windows: Sequence[int] = (7, 28)) -> Dat
     the window.
     """
     nxt = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
-    spans = t.user_days.select("user_id", "activity_date", nxt.alias("next_day"))
+    spans = t.active_days.select("user_id", "activity_date", nxt.alias("next_day"))
     steps = []
     for w in windows:
         end = F.least(F.date_add("activity_date", w),
@@ -282,7 +288,7 @@ def rolling_active_users(t: ShopTables, windows: Sequence[int] = (7, 28)) -> Dat
 def growth_accounting(t: ShopTables) -> DataFrame:
     """MAU split into new, retained and resurrected users, with churned users
     (active last month, not this month)."""
-    user_months = t.user_days.select(
+    user_months = t.active_days.select(
         "user_id", month_start("activity_date").alias("month")).distinct()
     w = Window.partitionBy("user_id").orderBy("month")
     flagged = user_months.select(

@@ -13,13 +13,13 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.operators.engagement import retention_curve, stickiness
 from growthlens.plans.facts import orders_by_user_day
 from growthlens.plans.tables import ShopTables
-from growthlens.session import checkpoint_dir
+from growthlens.session import ensure_checkpoint_dir
 
 try:
     from pyspark import cloudpickle
@@ -200,35 +200,33 @@ def _seed_centroids(points: DataFrame, k: int, seed: int) -> list[tuple[float, f
 
 
 def behavior_clusters(t: ShopTables, k: int = 4, seed: int = 7,
-                      max_iterations: int = 200) -> DataFrame:
+                      max_iterations: int = 500) -> DataFrame:
     """Users grouped into ``k`` behaviour clusters by k-means.
 
     Spark ML's k-means (k-means|| seeding) gives the start; exact Lloyd steps
-    then repeat until no centroid moves, so every centroid is the mean of its
-    members and every user sits at a nearest centroid. Each step is one pass
-    over the users; only the k centroids travel to the driver.
+    then repeat until no user changes cluster, so every centroid is the mean
+    of its members and every user sits at a nearest centroid. Each step is one
+    pass over the users; only the k centroids travel to the driver. Raises
+    RuntimeError if users still move after ``max_iterations`` steps.
     """
-    points = behaviour_points(t)
-    if checkpoint_dir(points.sparkSession):
-        points = points.checkpoint(eager=True)
-    else:
-        points = points.cache()
-    centroids = _seed_centroids(points, k, seed)
+    ensure_checkpoint_dir(t.spark)
+    points = behaviour_points(t).checkpoint(eager=True)
+    centroids, before = _seed_centroids(points, k, seed), None
     for _ in range(max_iterations):
+        moved = F.lit(True) if before is None else _nearest(before) != _nearest(centroids)
         rows = (
-            points.withColumn("cluster", _nearest(centroids))
-            .groupBy("cluster").agg(*[F.avg(c).alias(c) for c in POINT_COLUMNS])
+            points.withColumn("cluster", _nearest(centroids)).withColumn("moved", moved)
+            .groupBy("cluster")
+            .agg(F.count_if("moved").alias("moved"), *[F.avg(c).alias(c) for c in POINT_COLUMNS])
             .collect()
         )
-        updated = list(centroids)
-        for r in rows:
-            updated[r["cluster"]] = tuple(float(r[c]) for c in POINT_COLUMNS)
-        moved = max(abs(a - b) for old, new in zip(centroids, updated)
-                    for a, b in zip(old, new))
-        centroids = updated
-        # Sums may be added in any order, so "unchanged" allows rounding noise.
-        if moved <= 1e-12:
+        if not any(r["moved"] for r in rows):
             break
+        before, centroids = centroids, list(centroids)
+        for r in rows:
+            centroids[r["cluster"]] = tuple(float(r[c]) for c in POINT_COLUMNS)
+    else:
+        raise RuntimeError(f"users still change cluster after {max_iterations} steps")
     labels = [F.lit(float(c[i])) for c in centroids for i in range(3)]
     centroid_table = F.array(*[F.array(*labels[3 * j:3 * j + 3]) for j in range(k)])
     return (
@@ -242,30 +240,48 @@ def behavior_clusters(t: ShopTables, k: int = 4, seed: int = 7,
 
 # -- seasonal decomposition --------------------------------------------------
 
+DECOMPOSITION_SCHEMA = "month date, value double, trend double, seasonal double, remainder double"
+
+
+def decompose(value: np.ndarray, month_of_year: np.ndarray, period: int = 12,
+              harmonics: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Trend and seasonal part of a gap-free monthly series.
+
+    trend is the centred moving average over one period (NaN where it does not
+    fit). The seasonal part is a sum of yearly waves, fitted to the detrended
+    values by least squares: with two waves five parameters, so that two years
+    of data leave a remainder. There are fewer waves while the series has less
+    than two detrended values per parameter.
+    """
+    weights = np.r_[0.5, np.ones(period - 1), 0.5] / period
+    trend = np.full(len(value), np.nan)
+    if len(value) > period:
+        trend[period // 2:len(value) - period // 2] = np.convolve(value, weights, "valid")
+    known = ~np.isnan(trend)
+    waves = min(harmonics, (int(known.sum()) // 2 - 1) // 2)
+    if waves < 1:
+        return trend, np.where(known, 0.0, np.nan)
+    angle = 2 * np.pi * np.outer(month_of_year, np.arange(1, waves + 1)) / period
+    design = np.hstack([np.ones((len(value), 1)), np.cos(angle), np.sin(angle)])
+    fitted = np.linalg.lstsq(design[known], (value - trend)[known], rcond=None)[0]
+    return trend, design[:, 1:] @ fitted[1:]
+
+
 def seasonal_decomposition(t: ShopTables, metric: str = "avg_dau", period: int = 12) -> DataFrame:
-    """Classical additive decomposition of a monthly engagement metric.
+    """Additive decomposition of a monthly engagement metric by :func:`decompose`.
 
-    trend is the centred 2x12 moving average (NULL where the window does not
-    fit inside the series); seasonal is the mean detrended value of the month
-    of year, shifted so that the twelve values sum to zero; remainder is
-    value - trend - seasonal.
+    The series has one row per observed month, few enough for one task;
+    remainder is value - trend - seasonal, NULL where there is no trend.
     """
-    half = period // 2
-    series = stickiness(t).select("month", F.col(metric).alias("value"))
-    order = Window.orderBy("month")
-    # A 2 x period moving average: weights 1/2 at both ends, 1 in between.
-    window = order.rowsBetween(-half, half)
-    edge = F.lag("value", half).over(order) + F.lead("value", half).over(order)
-    full = F.count("value").over(window) == period + 1
-    trend = F.when(full, (F.sum("value").over(window) - edge / 2) / period)
-    with_trend = series.withColumn("trend", trend).withColumn(
-        "month_of_year", F.month("month"))
-    seasonal_raw = with_trend.groupBy("month_of_year").agg(
-        F.avg(F.col("value") - F.col("trend")).alias("raw"))
-    seasonal = seasonal_raw.withColumn(
-        "seasonal", F.col("raw") - F.avg("raw").over(Window.partitionBy()))
-    return (
-        with_trend.join(seasonal.select("month_of_year", "seasonal"), "month_of_year", "left")
-        .select("month", "value", "trend", "seasonal",
-                (F.col("value") - F.col("trend") - F.col("seasonal")).alias("remainder"))
-    )
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("month")
+        months = pd.to_datetime(rows["month"]).dt.month.to_numpy()
+        trend, seasonal = decompose(rows["value"].to_numpy(float), months, period)
+        parts = rows[["month", "value"]].assign(trend=trend, seasonal=seasonal)
+        return parts.assign(remainder=parts["value"] - trend - seasonal)
+
+    series = stickiness(t).select("month", F.col(metric).alias("value"), F.lit(0).alias("g"))
+    out = series.groupBy("g").applyInPandas(split, DECOMPOSITION_SCHEMA)
+    return out.select("month", "value", *[F.nanvl(c, F.lit(None)).alias(c)
+                                          for c in ("trend", "seasonal", "remainder")])

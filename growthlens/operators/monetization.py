@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.columns import dense_rank_desc, label_or, month_start, ratio
 from growthlens.plans.facts import MONEY, UNKNOWN, orders_by_user_day
 from growthlens.plans.tables import ShopTables
+from growthlens.sources.clean import order_outcomes
 
 LTV_CURVE_DAYS = (7, 30, 60, 90, 180, 365)
 
@@ -420,3 +421,26 @@ def coupon_effect(t: ShopTables, within_days: int = 30) -> DataFrame:
             ratio("repeaters", "first_buyers").alias("repeat_rate"),
         )
     )
+
+
+def revenue_leakage(t: ShopTables) -> DataFrame:
+    """Monthly order value lost to orders never paid, or cancelled or refunded
+    after payment, as a share of the value of all orders."""
+    value = t.lines.groupBy("order_id").agg(F.sum("revenue").alias("value"))
+    orders = order_outcomes(t.raw("purchases")).join(value, "order_id", "left").select(
+        month_start("ordered_at").alias("month"), F.coalesce("value", F.lit(0)).alias("value"),
+        F.when(~F.col("was_paid"), "unpaid")
+        .when(F.col("status").isin("cancelled", "refunded"), F.col("status")).alias("lost"))
+
+    def totals(name: str, chosen: F.Column) -> list[F.Column]:
+        amount = F.coalesce(F.sum(F.when(chosen, F.col("value"))), F.lit(0)).cast(MONEY)
+        prefix = f"{name}_" if name != "order" else ""
+        return [F.count_if(chosen).alias(f"{prefix}orders"), amount.alias(f"{name}_value")]
+
+    groups = ("unpaid", "cancelled", "refunded")
+    return (
+        orders.groupBy("month")
+        .agg(*totals("order", F.lit(True)), *[c for g in groups for c in totals(g, F.col("lost") == g)])
+        .withColumn("lost_share", ratio(sum((F.col(f"{g}_value") for g in groups[1:]), F.col("unpaid_value")),
+                                        "order_value"))
+    )

@@ -36,6 +36,12 @@ def build_user_days(activity: DataFrame) -> DataFrame:
     return activity.groupBy("user_id", "activity_date").agg(F.count(F.lit(1)).alias("events"))
 
 
+def build_active_days(raw_activity: DataFrame) -> DataFrame:
+    """Distinct user-days straight from raw events, anonymous ones left out."""
+    return (raw_activity.where(F.col("user_id").isNotNull())
+            .select("user_id", F.to_date("event_ts").alias("activity_date")).distinct())
+
+
 def attribute_users(users: DataFrame, campaigns: DataFrame,
                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Every user with campaign, channel, campaign type and an organic flag,

@@ -26,6 +26,7 @@ class ShopTables:
         self.spark = spark
         self.raw_root = raw_root
         self._raw: dict[str, DataFrame] = {}
+        self._replaced: set[str] = set()
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_root: str) -> "ShopTables":
@@ -45,6 +46,7 @@ class ShopTables:
             self._raw[name[4:]] = df
         else:
             self.__dict__[name] = df
+            self._replaced.add(name)
         return self
 
     # -- clean tables ----------------------------------------------------------
@@ -91,6 +93,14 @@ class ShopTables:
     def user_days(self) -> DataFrame:
         return facts.build_user_days(self.activity)
 
+    @cached_property
+    def active_days(self) -> DataFrame:
+        """Distinct (user_id, activity_date), from user days where those are
+        already published. Repeated events need no removal for this."""
+        if self._replaced & {"user_days", "activity"}:
+            return self.user_days.select("user_id", "activity_date")
+        return facts.build_active_days(self.raw("activity"))
+
     @cached_property
     def order_facts(self) -> DataFrame:
         return facts.build_order_facts(self.orders, self.lines, self.products)

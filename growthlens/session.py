@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -35,3 +37,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set now for a local session without one.
+
+    Executors of a cluster share no local disk, so there the setting
+    ``spark.checkpoint.dir`` is required.
+    """
+    if checkpoint_dir(spark) is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="growthlens-"))
+    return checkpoint_dir(spark)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system; without a scheme, in the default one."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

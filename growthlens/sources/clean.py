@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import clean_label
+from growthlens.functions.columns import clean_label, trimmed_label
 
 # White space trimmed from labels: spaces and tabs, or any white space
 # (spaces, tabs, line breaks) for campaign labels.
@@ -159,13 +159,22 @@ def merge_purchase_changes(raw: DataFrame) -> DataFrame:
             "r.ordered_at",
             "r.status",
             "r.updated_at",
-            F.upper(_clean("r.coupon_code", ANY_SPACE)).alias("coupon_code"),
+            F.upper(trimmed_label("r.coupon_code", ANY_SPACE)).alias("coupon_code"),
             "changes",
             (F.col("r.status") == "paid").alias("is_paid"),
         )
     )
 
 
+def order_outcomes(raw: DataFrame) -> DataFrame:
+    """Per order: when it was placed, its current status and whether it was ever paid."""
+    return raw.groupBy("order_id").agg(
+        F.min("ordered_at").alias("ordered_at"),
+        F.max_by("status", "updated_at").alias("status"),
+        F.coalesce(F.bool_or(F.col("status") == "paid"), F.lit(False)).alias("was_paid"),
+    )
+
+
 # -- purchase_lines ----------------------------------------------------------
 
 LINE_COLUMNS = ["order_id", "line_no", "product_id", "quantity", "unit_price", "revenue"]

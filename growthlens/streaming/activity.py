@@ -8,9 +8,10 @@
   sessions with a 30-minute inactivity gap; a session is emitted once the
   watermark shows it is closed.
 
-Repeated deliveries of an event are identical and arrive together, so they
-are removed by a deduplication whose state lives only for the watermark
-delay, not for the life of the stream.
+Repeated deliveries of an event are identical. The tables count an event or a
+(user, day) pair once when they are read, so neither depends on the order in
+which files arrive. Sessions must close, so they drop what arrives behind the
+watermark; :func:`late_rows_dropped` tells how much that was.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ from growthlens.streaming.common import (
     with_trigger,
 )
 
-# How long a repeated delivery may trail the first copy in arrival time.
-REDELIVERY_DELAY = "1 hour"
 # Events must arrive before 00:00 of this many days after their date.
 DAU_LATENESS_DAYS = 3
 # Margin for client clocks that run slightly ahead of the server.
@@ -50,51 +49,43 @@ def _known(events: DataFrame) -> DataFrame:
 
 # -- user days ---------------------------------------------------------------
 
-USER_DAY_PARTIALS = StructType([
+USER_DAY_EVENTS = StructType([
+    StructField("event_id", LongType()),
     StructField("user_id", LongType()),
     StructField("activity_date", DateType()),
-    StructField("events", LongType()),
 ])
 
 
-def user_day_partials(events: DataFrame) -> DataFrame:
-    """Distinct known events of the stream, ready to be counted per user-day."""
-    return (
-        _known(events)
-        .withColumn("arrival", instant("received_at"))
-        .withWatermark("arrival", REDELIVERY_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select("user_id", F.to_date("event_ts").alias("activity_date"))
-    )
+def user_day_events(events: DataFrame) -> DataFrame:
+    """Known events with their day."""
+    return _known(events).select("event_id", "user_id", F.to_date("event_ts").alias("activity_date"))
 
 
 def start_user_days(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                     available_now: bool = False,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Merge each batch of events into the user-day table."""
-    events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
-
-    def counted(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("user_id", "activity_date").agg(F.count(F.lit(1)).alias("events"))
+    """Add each batch's distinct events to the log behind the user-day table.
 
-    return start_change_log(user_day_partials(events), counted, target, checkpoint,
+    However late or out of order a file arrives, its events count.
+    """
+    events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
+    return start_change_log(user_day_events(events), DataFrame.distinct, target, checkpoint,
                             "user_days", available_now)
 
 
 def user_days_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current user-day table: partial counts summed per user and day."""
+    """The current user-day table; redelivered events count once."""
     return (
-        read_change_log(spark, target, USER_DAY_PARTIALS)
-        .groupBy("user_id", "activity_date")
-        .agg(F.sum("events").cast("bigint").alias("events"))
+        read_change_log(spark, target, USER_DAY_EVENTS).dropDuplicates(["event_id"])
+        .groupBy("user_id", "activity_date").agg(F.count(F.lit(1)).alias("events"))
     )
 
 
 # -- daily active users --------------------------------------------------------
 
-DAU_PARTIALS = StructType([
+ACTIVE_DAYS = StructType([
+    StructField("user_id", LongType()),
     StructField("activity_date", DateType()),
-    StructField("dau", LongType()),
 ])
 
 
@@ -104,40 +95,25 @@ def in_time_for_dau(lateness_days: int = DAU_LATENESS_DAYS) -> F.Column:
     return F.col("received_at") < deadline
 
 
-def dau_partials(events: DataFrame, lateness_days: int = DAU_LATENESS_DAYS) -> DataFrame:
-    """First arrival of every (user, day) among events that came in time.
-
-    A (user, day) can only be seen again up to ``lateness_days`` after its
-    first arrival, so its deduplication state is dropped after that.
-    """
-    return (
-        _known(events).where(in_time_for_dau(lateness_days))
-        .withColumn("arrival", instant("received_at"))
-        .withWatermark("arrival", f"{lateness_days} days {CLOCK_SKEW}")
-        .withColumn("activity_date", F.to_date("event_ts"))
-        .dropDuplicatesWithinWatermark(["user_id", "activity_date"])
-        .select("activity_date")
-    )
-
-
 def start_activity_dau(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                        available_now: bool = False,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain daily active users from the event stream."""
-    events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
+    """Add each batch's distinct (user, day) pairs to the log behind the counts.
 
-    def counted(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
-
-    return start_change_log(dau_partials(events), counted, target, checkpoint,
-                            "activity_dau", available_now)
+    Only an event's own arrival time decides whether it is too late; the order
+    in which files are read does not matter.
+    """
+    events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
+    in_time = _known(events).where(in_time_for_dau()).select(
+        "user_id", F.to_date("event_ts").alias("activity_date"))
+    return start_change_log(in_time, DataFrame.distinct, target, checkpoint, "activity_dau", available_now)
 
 
 def activity_dau_table(spark: SparkSession, target: str) -> DataFrame:
     """Current daily active users per date with at least one counted event."""
     return (
-        read_change_log(spark, target, DAU_PARTIALS)
-        .groupBy("activity_date").agg(F.sum("dau").cast("bigint").alias("dau"))
+        read_change_log(spark, target, ACTIVE_DAYS).distinct()
+        .groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
     )
 
 
@@ -158,17 +134,17 @@ def used_for_sessions(max_delay_seconds: int = SESSION_MAX_DELAY_SECONDS) -> F.C
     return F.col("user_id").isNotNull() & (delay <= max_delay_seconds * 1_000_000)
 
 
-def session_stream(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def session_stream(events: DataFrame, gap: str = SESSION_GAP, margin: str = CLOCK_SKEW) -> DataFrame:
     """Closed sessions of the used events.
 
-    The watermark trails the latest event time by the lateness limit plus a
-    clock-skew margin, so no used event is ever behind it; a session closes
-    once the watermark passes its last event plus the gap.
+    The watermark trails the latest event time by the lateness limit plus
+    ``margin``. A session closes once the watermark passes its last event plus
+    the gap. Files that land out of order by more than ``margin`` lose events.
     """
     return (
         events.where(used_for_sessions())
         .withColumn("t", instant("event_ts"))
-        .withWatermark("t", f"{SESSION_MAX_DELAY_SECONDS} seconds {CLOCK_SKEW}")
+        .withWatermark("t", f"{SESSION_MAX_DELAY_SECONDS} seconds {margin}")
         .dropDuplicatesWithinWatermark(["event_id"])
         .groupBy("user_id", F.session_window("t", gap))
         .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
@@ -179,7 +155,8 @@ def session_stream(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 def start_sessions(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                    available_now: bool = False,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None,
+                   margin: str = CLOCK_SKEW) -> StreamingQuery:
     """Emit every session to ``target`` once it is closed.
 
     Sessions are merged inside each input partition before the shuffle by
@@ -190,7 +167,7 @@ def start_sessions(spark: SparkSession, landing_dir: str, target: str, checkpoin
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
     writer = (
-        session_stream(events).writeStream.queryName("sessions")
+        session_stream(events, margin=margin).writeStream.queryName("sessions")
         .option("checkpointLocation", checkpoint)
         .option("path", target)
         .format("parquet")
@@ -199,6 +176,12 @@ def start_sessions(spark: SparkSession, landing_dir: str, target: str, checkpoin
     return with_trigger(writer, available_now).start()
 
 
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows that recent batches of ``query`` dropped behind the watermark."""
+    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress
+               for state in progress.stateOperators)
+
+
 def _with_duration(df: DataFrame) -> DataFrame:
     seconds = F.expr("timestampdiff(MICROSECOND, session_start, session_end)") / 1_000_000
     return df.select("user_id", "session_start", "session_end",

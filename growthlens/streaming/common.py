@@ -10,7 +10,6 @@ rewrites the whole table per batch.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from growthlens.session import path_exists
 from growthlens.sources.raw import RAW_SCHEMAS
 
 
@@ -75,7 +75,6 @@ def start_change_log(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] |
 
 def read_change_log(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """All partials written so far (empty before the first batch)."""
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" not in target and not os.path.exists(local):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*schema.names)

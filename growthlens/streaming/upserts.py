@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from growthlens.sources.clean import AD_STATS_COLUMNS, ORDER_COLUMNS, ANY_SPACE
-from growthlens.functions.columns import clean_label
+from growthlens.functions.columns import trimmed_label
 from growthlens.streaming.common import (
     read_change_log,
     read_stream,
@@ -156,7 +156,7 @@ def order_state_table(spark: SparkSession, target: str) -> DataFrame:
              _distinct_times().alias("changes"))
         .select(
             "order_id", "r.user_id", "r.ordered_at", "r.status", "r.updated_at",
-            F.upper(clean_label("r.coupon_code", ANY_SPACE)).alias("coupon_code"),
+            F.upper(trimmed_label("r.coupon_code", ANY_SPACE)).alias("coupon_code"),
             "changes",
             (F.col("r.status") == "paid").alias("is_paid"),
         )

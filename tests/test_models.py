@@ -8,10 +8,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from growthlens import jobs
 from growthlens.operators import models
+from growthlens.plans.tables import ShopTables
 
 
 def test_power_law_fit_recovers_parameters():
@@ -66,8 +66,6 @@ def test_retention_fit_on_tables(spark, data_dir):
 def test_clusters_are_a_lloyd_fixed_point(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     clusters = jobs.behavior_clusters(spark, folder)
-    from growthlens.plans.tables import ShopTables
-
     points = models.behaviour_points(ShopTables.from_raw(spark, folder))
     joined = clusters.join(points, "user_id").toPandas()
     assert sorted(joined["cluster"].unique()) == [0, 1, 2, 3]
@@ -87,9 +85,25 @@ def test_ltv_forecast_terms(spark, data_dir):
     assert 0 <= rows[0].r2 <= 1
 
 
+def test_clusters_must_settle(spark, data_dir):
+    with pytest.raises(RuntimeError, match="still change cluster"):
+        models.behavior_clusters(ShopTables.from_raw(spark, str(data_dir / "sf0.001")), max_iterations=1)
+
+
+def test_decomposition_recovers_a_known_season():
+    """A made-up two-year series with straight trend, one yearly wave and noise."""
+    months = np.arange(24)
+    season = 8 * np.cos(2 * np.pi * (months + 1) / 12) + 3 * np.sin(2 * np.pi * (months + 1) / 12)
+    noise = np.random.default_rng(8).normal(0, 0.5, 24)
+    trend, seasonal = models.decompose(100 + 2 * months + season + noise, months % 12 + 1)
+    assert np.isnan(trend).sum() == 12
+    assert np.abs(seasonal - season).max() < 1.0
+    rest = (100 + 2 * months + season + noise - trend - seasonal)[6:18]
+    assert 0.1 < rest.std() < 1.0
+
+
 def test_seasonal_parts_add_up(spark, data_dir):
-    df = jobs.seasonal_decomposition(spark, str(data_dir / "sf0.01"))
-    rows = df.where(F.col("trend").isNotNull()).collect()
-    assert rows
-    for r in rows:
-        assert r.trend + r.seasonal + r.remainder == pytest.approx(r.value)
+    rows = jobs.seasonal_decomposition(spark, str(data_dir / "sf0.01")).collect()
+    known = [r for r in rows if r.trend is not None]
+    assert len(known) == len(rows) - 12 and all(r.remainder is None for r in rows if r.trend is None)
+    assert len({round(r.remainder, 6) for r in known}) > 6

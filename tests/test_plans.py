@@ -65,3 +65,9 @@ def test_ordered_funnel_holds_no_user_day_in_a_window(spark, folder):
 def test_campaign_pacing_reads_the_last_report_day_once(spark, folder):
     plan = plan_of(jobs.campaign_pacing(spark, folder))
     assert sum(line.startswith("Subquery:") for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("name", ["dau", "mau", "stickiness", "engagement_trend", "rolling_active_users",
+                                  "growth_accounting"])
+def test_active_users_need_no_single_events(spark, folder, name):
+    assert "event_id" not in plan_of(getattr(jobs, name)(spark, folder))

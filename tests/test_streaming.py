@@ -46,6 +46,20 @@ def test_user_days_keep_late_events(spark, tmp_path):
                     (4, "2024-05-01"): 1}
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (2, 3, 0, 1), (3, 2, 1, 0)])
+def test_user_days_do_not_depend_on_the_order_of_files(spark, tmp_path, order):
+    batches = [EVENTS[i] for i in order] + [EVENTS[0]]
+    target, _ = feed(spark, tmp_path, "activity", batches, activity.start_user_days, "ud")
+    assert sum(r.events for r in activity.user_days_table(spark, target).collect()) == 9
+    target, _ = feed(spark, tmp_path, "activity", batches, activity.start_activity_dau, "dau")
+    assert {r.dau for r in activity.activity_dau_table(spark, target).collect()} == {1, 2}
+
+
+def test_a_missing_log_is_empty(spark, tmp_path):
+    for target in (str(tmp_path / "none"), f"file://{tmp_path}/none"):
+        assert activity.user_days_table(spark, target).collect() == []
+
+
 def test_dau_drops_events_past_the_limit(spark, tmp_path):
     target, _ = feed(spark, tmp_path, "activity", EVENTS, activity.start_activity_dau, "dau")
     rows = {str(r.activity_date): r.dau for r in activity.activity_dau_table(spark, target).collect()}
