@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.session import checkpoint_dir
+from growthlens.session import ensure_checkpoint_dir
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new path for ``name`` under the session's ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder; on a
-    cluster the setting is required, since executors share no local disk.
+    A local session without that setting gets a temporary folder.
     """
-    root = checkpoint_dir(spark)
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="growthlens-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
