@@ -46,6 +46,6 @@ class WordCachedEncoder:
         return self._leading[words[0]] + b"".join(map(self._inside.__getitem__, words[1:]))
 
     def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
-        new = list(words - known.keys())
+        new = [w for w in words if w not in known]
         if new:
             known.update(zip(new, self._encode_words([prefix + w for w in new])))
