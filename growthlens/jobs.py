@@ -99,6 +99,7 @@ retention_by_device = _job(engagement.retention_by_device)
 country_comparison = _job(engagement.country_comparison)
 retention_curve = _job(engagement.retention_curve)
 rolling_retention = _job(engagement.rolling_retention)
+engagement_rollup = _job(engagement.engagement_rollup)
 engagement_trend = _job(engagement.engagement_trend)
 engagement_seasonality = _job(engagement.engagement_seasonality)
 device_comparison = _job(engagement.device_comparison)
@@ -128,11 +129,14 @@ top_products_by_revenue = _job(monetization.top_products_by_revenue)
 arpu_by_channel_month = _job(monetization.arpu_by_channel_month)
 coupon_effect = _job(monetization.coupon_effect)
 revenue_leakage = _job(monetization.revenue_leakage)
+month_close_restatement = _job(monetization.month_close_restatement)
+product_companions = _job(monetization.product_companions)
 
 # Cohorts and segments.
 cohort_matrix = _job(cohorts.cohort_matrix)
 activity_segments = _job(cohorts.activity_segments)
 segment_revenue = _job(cohorts.segment_revenue)
+monetization_rollup = _job(cohorts.monetization_rollup)
 
 # Sessions.
 sessionize_activity = _job(sessions.sessionize_activity)

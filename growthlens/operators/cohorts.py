@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import dense_rank_desc, month_index, month_start, ratio
+from growthlens.operators.monetization import first_purchases
 from growthlens.plans.facts import MONEY, orders_by_user_day
 from growthlens.plans.tables import ShopTables
 
@@ -93,3 +94,27 @@ def segment_revenue(t: ShopTables, thresholds: Sequence[int] = SEGMENT_THRESHOLD
         .withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(everyone)))
         .withColumn("rank", dense_rank_desc("revenue"))
     )
+
+
+def monetization_rollup(t: ShopTables) -> DataFrame:
+    """ARPU, ARPPU, payer share, basket value and repeat rate per channel,
+    sign-up device and activity segment, with all subtotals (NULL stands for
+    all values). The overall row is there even without users.
+    """
+    by = ["channel", "device", "segment"]
+    sums = ["users", "payers", "orders", "revenue", "repeaters"]
+    repeaters = first_purchases(t).where("repeats").select("user_id", F.lit(1).alias("repeats"))
+    groups = (
+        t.user_facts.withColumn("segment", segment_of("active_days")).join(repeaters, "user_id", "left")
+        .groupBy(*by).agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("orders") >= 1).alias("payers"),
+                          F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+                          F.count("repeats").alias("repeaters"))
+    )
+    parts = groups.cube(*by).agg(F.grouping_id().alias("level"), *[F.sum(c).alias(c) for c in sums])
+    overall = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).select(
+        *[F.lit(None).cast("string").alias(c) for c in by], *sums)
+    return parts.where("level < 7").select(*by, *sums).unionByName(overall).select(
+        *by, *[F.col(c).cast(MONEY if c == "revenue" else "bigint") for c in sums],
+        ratio("revenue", "users").alias("arpu"), ratio("revenue", "payers").alias("arppu"),
+        ratio("payers", "users").alias("payer_share"), ratio("revenue", "orders").alias("aov"),
+        ratio("repeaters", "payers").alias("repeat_rate"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import month_start, ratio
-from growthlens.plans.facts import MONEY, orders_by_user_day
+from growthlens.plans.facts import MONEY, UNKNOWN, orders_by_user_day
 from growthlens.plans.tables import ShopTables
 
 RETENTION_DAYS = (1, 7, 30)
@@ -36,18 +36,22 @@ def dau(t: ShopTables) -> DataFrame:
     )
 
 
+def _days_per_month(t: ShopTables) -> DataFrame:
+    """Number of days of the observed range in each of its months."""
+    return (observed_days(t.active_days).groupBy(month_start("activity_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("days")))
+
+
+def _user_months(t: ShopTables) -> DataFrame:
+    """Active days of each user in each month."""
+    return (t.active_days.groupBy("user_id", month_start("activity_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("user_days")))
+
+
 def _monthly(t: ShopTables) -> DataFrame:
     """Per month of the observed range: observed days, user-days and MAU."""
-    days = (
-        observed_days(t.active_days)
-        .groupBy(month_start("activity_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("days"))
-    )
-    per_user_month = (
-        t.active_days.groupBy("user_id", month_start("activity_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("user_days"))
-    )
-    activity = per_user_month.groupBy("month").agg(
+    days = _days_per_month(t)
+    activity = _user_months(t).groupBy("month").agg(
         F.sum("user_days").alias("user_days"), F.count(F.lit(1)).alias("mau"))
     return (
         days.join(activity, "month", "left")
@@ -75,6 +79,29 @@ def stickiness(t: ShopTables) -> DataFrame:
     )
 
 
+def engagement_rollup(t: ShopTables) -> DataFrame:
+    """Monthly mean DAU, MAU and stickiness per channel and sign-up device, per
+    channel, per device and overall (NULL stands for all values).
+
+    A user has one channel and device, so subtotals are sums over the few
+    label pairs of a month and users are never counted again.
+    """
+    by = ["channel", "device"]
+    groups = (
+        _user_months(t).join(t.user_profile.select("user_id", *by), "user_id", "left")
+        .groupBy("month", *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in by])
+        .agg(F.sum("user_days").alias("user_days"), F.count(F.lit(1)).alias("mau"))
+    )
+    levels = [["month", *by], ["month", "channel"], ["month", "device"], ["month"]]
+    return (
+        groups.groupingSets(levels, "month", *by)
+        .agg(F.sum("user_days").alias("user_days"), F.sum("mau").alias("mau"))
+        .join(_days_per_month(t), "month")
+        .select("month", *by, "user_days", "mau", ratio("user_days", "days").alias("avg_dau"),
+                ratio("user_days", F.col("days") * F.col("mau")).alias("stickiness"))
+    )
+
+
 def _change(c: str) -> F.Column:
     previous = F.lag(c).over(Window.orderBy("month"))
     return F.try_subtract(ratio(c, previous), F.lit(1.0))

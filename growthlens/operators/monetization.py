@@ -8,6 +8,7 @@ with revenue 0.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.columns import dense_rank_desc, label_or, month_start, ratio
 from growthlens.plans.facts import MONEY, UNKNOWN, orders_by_user_day
 from growthlens.plans.tables import ShopTables
-from growthlens.sources.clean import order_outcomes
+from growthlens.sources.clean import clean_ad_stats, order_outcomes
 
 LTV_CURVE_DAYS = (7, 30, 60, 90, 180, 365)
 
@@ -181,30 +182,31 @@ def basket_size_distribution(t: ShopTables) -> DataFrame:
     )
 
 
+def first_purchases(t: ShopTables, within_days: int = 30) -> DataFrame:
+    """Each buyer's first order date and whether a second order falls 0 to
+    ``within_days - 1`` days after it."""
+    w = Window.partitionBy("user_id").orderBy("order_date")
+    repeats = (F.col("orders") >= 2) | (F.datediff("next_date", "order_date") < within_days)
+    return (
+        orders_by_user_day(t.order_facts)
+        .select("user_id", "order_date", "orders", F.row_number().over(w).alias("nth_day"),
+                F.lead("order_date").over(w).alias("next_date"))
+        .where(F.col("nth_day") == 1)
+        .select("user_id", "order_date", F.coalesce(repeats, F.lit(False)).alias("repeats"))
+    )
+
+
 def repeat_purchase_rate(t: ShopTables, within_days: int = 30, as_of=None) -> DataFrame:
     """Share of buyers whose second paid order falls 0 to ``within_days - 1``
     days after their first (two orders on one day count).
 
     With ``as_of`` (a date), buyers whose window ends after it are left out.
     """
-    by_day = orders_by_user_day(t.order_facts)
-    w = Window.partitionBy("user_id").orderBy("order_date")
-    first_days = (
-        by_day.select(
-            "user_id", "order_date", "orders",
-            F.row_number().over(w).alias("nth_day"),
-            F.lead("order_date").over(w).alias("next_date"),
-        )
-        .where(F.col("nth_day") == 1)
-    )
+    buyers = first_purchases(t, within_days)
     if as_of is not None:
-        first_days = first_days.where(
-            F.date_add("order_date", within_days - 1) <= F.lit(as_of))
-    repeats = (F.col("orders") >= 2) | (
-        F.datediff("next_date", "order_date") < within_days)
+        buyers = buyers.where(F.date_add("order_date", within_days - 1) <= F.lit(as_of))
     return (
-        first_days.agg(F.count(F.lit(1)).alias("buyers"),
-                       F.count_if(F.coalesce(repeats, F.lit(False))).alias("repeaters"))
+        buyers.agg(F.count(F.lit(1)).alias("buyers"), F.count_if("repeats").alias("repeaters"))
         .withColumn("repeat_rate", ratio("repeaters", "buyers"))
     )
 
@@ -444,3 +446,75 @@ def revenue_leakage(t: ShopTables) -> DataFrame:
         .withColumn("lost_share", ratio(sum((F.col(f"{g}_value") for g in groups[1:]), F.col("unpaid_value")),
                                         "order_value"))
     )
+
+
+def month_close_restatement(t: ShopTables, close_day: int = 6) -> DataFrame:
+    """How far each month's ad spend and revenue moved after its books closed,
+    at the start of day ``close_day`` of the next month.
+
+    Reports and order changes that arrived by then are cleaned on their own for
+    the figures at close. Months with reports or orders but no valid amount
+    count as zero.
+    """
+    amounts = ["spend_at_close", "spend_now", "revenue_at_close", "revenue_now"]
+
+    def before_close(arrived: str, date: str) -> F.Column:
+        close = F.date_add(F.add_months(month_start(date), 1), close_day - 1)
+        return F.col(arrived) < close.cast("timestamp_ntz")
+
+    def monthly(rows: DataFrame, date: str, **found: str) -> DataFrame:
+        return rows.groupBy(month_start(date).alias("month")).agg(*[
+            (F.sum(found[a]) if a in found else F.lit(0)).cast(MONEY).alias(a) for a in amounts])
+
+    reports, changes = t.raw("ad_stats"), t.raw("purchases")
+    value = t.lines.groupBy("order_id").agg(F.sum("revenue").alias("value"))
+    placed = t.orders.select("order_id", F.col("ordered_at").alias("placed_at"))
+    paid_at_close = (
+        changes.select("order_id", "status", "updated_at").join(placed, "order_id")
+        .where(before_close("updated_at", "placed_at")).groupBy("order_id", "placed_at")
+        .agg(F.max_by("status", "updated_at").alias("status")).where("status = 'paid'")
+    )
+    parts = [
+        monthly(reports, "stat_date"),
+        monthly(t.orders, "ordered_at"),
+        monthly(t.ad_stats, "stat_date", spend_now="spend"),
+        monthly(clean_ad_stats(reports.where(before_close("reported_at", "stat_date"))), "stat_date",
+                spend_at_close="spend"),
+        monthly(t.order_facts, "ordered_at", revenue_now="revenue"),
+        monthly(paid_at_close.join(value, "order_id"), "placed_at", revenue_at_close="value"),
+    ]
+    total = reduce(DataFrame.unionByName, parts).groupBy("month").agg(
+        *[F.coalesce(F.sum(a), F.lit(0)).cast(MONEY).alias(a) for a in amounts])
+
+    def change(kind: str) -> F.Column:
+        return (F.col(f"{kind}_now") - F.col(f"{kind}_at_close")).cast(MONEY).alias(f"{kind}_change")
+
+    return total.select("month", *amounts[:2], change("spend"), *amounts[2:], change("revenue"))
+
+
+def product_companions(t: ShopTables, most: int = 5) -> DataFrame:
+    """The products most often bought with each product, with confidence and lift.
+
+    Each pair of a basket is counted once, smaller id first, and mirrored only
+    after counting. A basket holds a product once, however many lines it has.
+    """
+    known = t.products.select("product_id")
+    paid = t.orders.where("is_paid").select("order_id")
+    items = (t.lines.select("order_id", "product_id").distinct()
+             .join(known, "product_id", "left_semi").join(paid, "order_id", "left_semi"))
+    holding = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    baskets = items.agg(F.count_distinct("order_id").alias("n"))
+    other = items.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = (items.join(other, "order_id").where("product_id < companion_id")
+             .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    both = pairs.unionByName(pairs.select(F.col("companion_id").alias("product_id"),
+                                          F.col("product_id").alias("companion_id"), "orders_together"))
+    order = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
+    companion = holding.select(F.col("product_id").alias("companion_id"), F.col("baskets").alias("companion_baskets"))
+    return (
+        both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+        .join(holding, "product_id").join(companion, "companion_id")
+        .withColumn("confidence", ratio("orders_together", "baskets"))
+        .select("product_id", "rank", "companion_id", "orders_together", "confidence",
+                (F.col("confidence") / (F.col("companion_baskets") / baskets.scalar())).alias("lift"))
+    )

@@ -67,7 +67,7 @@ def latest_ad_reports(raw: DataFrame) -> DataFrame:
                      "reported_at").alias("r"),
             # Different rows of a campaign-day never share reported_at, so the
             # distinct report times are the distinct rows.
-            F.count_distinct("reported_at").alias("versions"),
+            F.size(F.collect_set("reported_at")).cast("bigint").alias("versions"),
         )
         .select("campaign_id", "stat_date", "r.*", "versions")
     )
@@ -151,7 +151,7 @@ def merge_purchase_changes(raw: DataFrame) -> DataFrame:
         .agg(
             F.max_by(F.struct("user_id", "ordered_at", "status", "updated_at", "coupon_code"),
                      "updated_at").alias("r"),
-            F.count_distinct("updated_at").alias("changes"),
+            F.size(F.collect_set("updated_at")).cast("bigint").alias("changes"),
         )
         .select(
             "order_id",

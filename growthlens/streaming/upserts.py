@@ -13,14 +13,9 @@ deduplication state at all.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -40,16 +35,6 @@ from growthlens.streaming.common import (
     start_change_log,
 )
 
-try:
-    from pyspark import cloudpickle
-
-    # The per-order state function runs in Python workers; ship it by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError):
-    pass
-
-
-
 def _distinct_times() -> F.Column:
     """Number of distinct times over all partials of a key."""
     return F.size(F.array_distinct(F.flatten(F.collect_list("times")))).cast("bigint")
@@ -166,75 +151,13 @@ def order_state_table(spark: SparkSession, target: str) -> DataFrame:
 
 # -- hourly orders ---------------------------------------------------------------
 
-HOUR_MICROS = 3_600_000_000
-HOURLY_DELTAS = StructType([
-    StructField("hour_us", LongType()),
-    StructField("orders", LongType()),
-    StructField("paid_orders", LongType()),
-])
-ORDER_STATE = StructType([
-    StructField("updated_us", LongType()),
-    StructField("paid", LongType()),
-    StructField("hour_us", LongType()),
-])
-
-
-def order_hour_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: +1 order in its creation hour when first seen, and +1/-1
-    paid order whenever its latest status turns to or away from 'paid'."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.loc[rows["updated_us"].idxmax()]
-    if state.exists:
-        updated_us, was_paid, hour_us = state.get
-        is_new = 0
-    else:
-        updated_us, was_paid, hour_us = None, 0, int(latest["ordered_us"]) // HOUR_MICROS
-        is_new = 1
-    paid = was_paid
-    if updated_us is None or int(latest["updated_us"]) > updated_us:
-        updated_us = int(latest["updated_us"])
-        paid = int(latest["status"] == "paid")
-    state.update((updated_us, paid, hour_us))
-    if is_new or paid != was_paid:
-        yield pd.DataFrame({"hour_us": [hour_us * HOUR_MICROS], "orders": [is_new],
-                            "paid_orders": [paid - was_paid]})
-
-
-def start_hourly_orders(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
-                        available_now: bool = False,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain orders and paid orders per creation hour from the change log.
-
-    Each order's last update time and paid flag are kept in Spark's state
-    store, keyed by order; only changes of the paid flag move the counts.
-    """
-    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {})"
-    changes = read_stream(spark, landing_dir, "purchases", max_files_per_trigger).select(
-        "order_id", "status",
-        F.expr(micros.format("ordered_at")).alias("ordered_us"),
-        F.expr(micros.format("updated_at")).alias("updated_us"),
-    )
-    deltas = changes.groupBy("order_id").applyInPandasWithState(
-        order_hour_deltas, HOURLY_DELTAS, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def summed(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("hour_us").agg(F.sum("orders").alias("orders"),
-                                            F.sum("paid_orders").alias("paid_orders"))
-
-    return start_change_log(deltas, summed, target, checkpoint, "hourly_orders", available_now)
-
-
 def hourly_orders_table(spark: SparkSession, target: str) -> DataFrame:
-    """Current orders and paid orders per creation hour."""
-    start = F.expr("timestampadd(MICROSECOND, hour_us, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    """Orders and paid orders per creation hour, from the log that
+    :func:`start_order_state` keeps."""
+    hour = F.date_trunc("hour", "ordered_at").cast("timestamp_ntz")
     return (
-        read_change_log(spark, target, HOURLY_DELTAS)
-        .groupBy("hour_us")
-        .agg(F.sum("orders").cast("bigint").alias("orders"),
-             F.sum("paid_orders").cast("bigint").alias("paid_orders"))
-        .where(F.col("orders") > 0)
-        .select(start.alias("window_start"),
-                (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        order_state_table(spark, target).groupBy(hour.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if("is_paid").alias("paid_orders"))
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                 "orders", "paid_orders")
     )

@@ -104,7 +104,7 @@ def test_order_state_equals_merged_change_log(spark, tmp_path, shop):
 def test_hourly_orders_follow_latest_status(spark, tmp_path):
     ordered = sorted(PURCHASES, key=lambda r: r[4])
     batches = [ordered[:5], ordered[5:12], ordered[12:]]
-    target, _ = feed(spark, tmp_path, "purchases", batches, upserts.start_hourly_orders, "h")
+    target, _ = feed(spark, tmp_path, "purchases", batches, upserts.start_order_state, "h")
     rows = {r.window_start: (r.orders, r.paid_orders)
             for r in upserts.hourly_orders_table(spark, target).collect()}
     # Order 6 was paid and later cancelled: counted as an order, not as paid.
