@@ -4,11 +4,13 @@
 a fresh :class:`ShopTables` over it and returns the lazy result; nothing
 runs until the caller acts on the DataFrame (the model jobs run their small
 fitting steps when the DataFrame is evaluated, except k-means, which
-iterates when called).
+iterates when called). Jobs that publish a table write it first, to ``folder``
+or else to a new one in the shared checkpoint area, and return it read back.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,11 @@ from growthlens.operators import (
     engagement,
     models,
     monetization,
-    quality,
     sessions,
 )
+from growthlens.plans.publish import publish_table
 from growthlens.plans.tables import ShopTables
+from growthlens.session import ensure_checkpoint_dir
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,29 +42,30 @@ def _job(operator: Callable[[ShopTables], DataFrame]) -> Job:
     return run
 
 
-def _table(name: str, doc: str) -> Job:
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return getattr(ShopTables.from_raw(spark, source_dir), name)
+def _published(name: str, doc: str) -> Callable[..., DataFrame]:
+    def run(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+        folder = folder or f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        return publish_table(spark, source_dir, name, folder)
 
-    run.__name__ = name
+    run.__name__ = run.__qualname__ = name
     run.__doc__ = doc
     return run
 
 
 # Clean tables.
-load_campaigns = _table("campaigns", "Clean campaign dimension.")
-load_ad_stats = _table("ad_stats", "Clean ad stats: latest valid restatement per campaign-day.")
-load_app_users = _table("users", "Clean users: one row per user.")
-load_activity = _table("activity", "Clean activity: one row per non-anonymous event.")
-merge_purchase_changes = _table("orders", "Current state of every order.")
-load_purchase_lines = _table("lines", "Clean order lines with revenue.")
-load_products = _table("products", "Clean product dimension.")
+load_campaigns = _published("load_campaigns", "Clean campaign dimension.")
+load_ad_stats = _published("load_ad_stats", "Clean ad stats: latest valid restatement per campaign-day.")
+load_app_users = _published("load_app_users", "Clean users: one row per user.")
+load_activity = _published("load_activity", "Clean activity: one row per non-anonymous event.")
+merge_purchase_changes = _published("merge_purchase_changes", "Current state of every order.")
+load_purchase_lines = _published("load_purchase_lines", "Clean order lines with revenue.")
+load_products = _published("load_products", "Clean product dimension.")
 
 # Shared facts.
-build_user_days = _table("user_days", "Distinct user-days with event counts.")
-build_order_facts = _table("order_facts", "One row per paid order with totals.")
-build_user_facts = _table("user_facts", "One row per user with attribution and totals.")
-build_campaign_totals = _table("campaign_totals", "One row per campaign with totals.")
+build_user_days = _published("build_user_days", "Distinct user-days with event counts.")
+build_order_facts = _published("build_order_facts", "One row per paid order with totals.")
+build_user_facts = _published("build_user_facts", "One row per user with attribution and totals.")
+build_campaign_totals = _published("build_campaign_totals", "One row per campaign with totals.")
 
 # Advertising.
 cpm = _job(advertising.cpm)
@@ -84,8 +88,8 @@ ltv_by_campaign = _job(acquisition.ltv_by_campaign)
 payback_period_by_channel = _job(acquisition.payback_period_by_channel)
 conversion_funnel_by_channel = _job(acquisition.conversion_funnel_by_channel)
 time_to_first_purchase = _job(acquisition.time_to_first_purchase)
-marketing_kpi_report = _job(acquisition.marketing_kpi_report)
-channel_scorecard = _job(acquisition.channel_scorecard)
+marketing_kpi_report = _published("marketing_kpi_report", "Delivery, cost, acquisition and value per campaign.")
+channel_scorecard = _published("channel_scorecard", "Spend, cost, value and viability per channel.")
 matured_channel_value = _job(acquisition.matured_channel_value)
 
 # Engagement.
@@ -139,7 +143,7 @@ segment_revenue = _job(cohorts.segment_revenue)
 monetization_rollup = _job(cohorts.monetization_rollup)
 
 # Sessions.
-sessionize_activity = _job(sessions.sessionize_activity)
+sessionize_activity = _published("sessionize_activity", "Sessions of every user.")
 session_summary_daily = _job(sessions.session_summary_daily)
 platform_engagement = _job(sessions.platform_engagement)
 
@@ -158,4 +162,4 @@ behavior_clusters = _job(models.behavior_clusters)
 seasonal_decomposition = _job(models.seasonal_decomposition)
 
 # Monitoring.
-data_quality_report = _job(quality.data_quality_report)
+data_quality_report = _published("data_quality_report", "Counts of dirty rows in every raw table.")

@@ -8,8 +8,9 @@ written. A run marks itself complete with ``_COMPLETE`` once every table is
 in place; :func:`latest_run` and :func:`read_published` only read complete
 runs.
 
-Restarting after a stop resumes the newest incomplete run: tables already in
-place are kept, the rest are written, so nothing is written twice.
+Restarting after a stop resumes the newest run if it is incomplete and its
+source files are still the same: tables already in place are kept, the rest
+are written, so nothing is written twice and no run mixes two inputs.
 
 Each stage reads the tables the previous stage wrote, which cuts lineage:
 a lost executor only recomputes work since the last written table.
@@ -18,6 +19,7 @@ a lost executor only recomputes work since the last written table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 from collections.abc import Callable
@@ -25,11 +27,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.operators import acquisition, cohorts, engagement, monetization, quality
+from growthlens.operators import acquisition, cohorts, engagement, monetization, quality, sessions
 from growthlens.plans.tables import ShopTables
 from growthlens.sources import clean
 
-COMPLETE = "_COMPLETE"
+STARTED, COMPLETE = "_STARTED", "_COMPLETE"
 
 # Clean tables: name -> attribute of ShopTables.
 CLEAN_TABLES = {
@@ -94,17 +96,18 @@ class _FileSystem:
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
-            data = bytearray()
-            buf = bytearray(65536)
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                data.extend(buf[:n])
-            return data.decode("utf-8")
+            return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 
+    def digest(self, path: str) -> str:
+        """Changes when a file below ``path`` is added, removed or rewritten."""
+        files, found = self._fs.listFiles(self._path(path), True), []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
     def children(self, path: str) -> list[str]:
         p = self._path(path)
         if not self._fs.exists(p):
@@ -116,12 +119,18 @@ def _run_dir(target: str, run_id: str) -> str:
     return f"{target.rstrip('/')}/run={run_id}"
 
 
+def _runs(fs: _FileSystem, target: str) -> list[dict]:
+    """What each run under ``target`` noted at its start, newest first."""
+    starts = [f"{target.rstrip('/')}/{name}/{STARTED}" for name in fs.children(target) if name.startswith("run=")]
+    return sorted((json.loads(fs.read_text(path)) for path in starts if fs.exists(path)),
+                  key=lambda run: run["started"], reverse=True)
+
+
 def latest_run(spark: SparkSession, target: str) -> str | None:
-    """Id of the newest complete run under ``target``."""
+    """Id of the complete run under ``target`` that started last."""
     fs = _FileSystem(spark, target)
-    runs = sorted(name[4:] for name in fs.children(target) if name.startswith("run="))
-    complete = [r for r in runs if fs.exists(f"{_run_dir(target, r)}/{COMPLETE}")]
-    return complete[-1] if complete else None
+    return next((run["id"] for run in _runs(fs, target)
+                 if fs.exists(f"{_run_dir(target, run['id'])}/{COMPLETE}")), None)
 
 
 def read_published(spark: SparkSession, target: str, name: str,
@@ -133,25 +142,34 @@ def read_published(spark: SparkSession, target: str, name: str,
     return spark.read.parquet(f"{_run_dir(target, run_id)}/{name}")
 
 
-def _resumable_run(fs: _FileSystem, target: str) -> str | None:
-    runs = sorted(name[4:] for name in fs.children(target) if name.startswith("run="))
-    if runs and not fs.exists(f"{_run_dir(target, runs[-1])}/{COMPLETE}"):
-        return runs[-1]
-    return None
+def _start_run(fs: _FileSystem, target: str, source: str, run_id: str | None) -> str:
+    """Id of the run to write: the given one, else the newest if it is
+    incomplete and read the same source files, else a new one."""
+    runs = _runs(fs, target)
+    if run_id is None and runs and runs[0]["source"] == source and not fs.exists(
+            f"{_run_dir(target, runs[0]['id'])}/{COMPLETE}"):
+        return runs[0]["id"]
+    now = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%fZ")
+    known = next((run for run in runs if run["id"] == run_id), None)
+    if known is None:
+        run_id = run_id or now
+        fs.write_text(f"{_run_dir(target, run_id)}/{STARTED}",
+                      json.dumps({"id": run_id, "started": now, "source": source}))
+    elif known["source"] != source:
+        raise ValueError(f"the source files have changed since run {run_id} started")
+    return run_id
 
 
 class _Publisher:
-    def __init__(self, spark: SparkSession, target: str, run_id: str):
-        self.spark = spark
-        self.fs = _FileSystem(spark, target)
-        self.root = _run_dir(target, run_id)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.fs, self.root = spark, _FileSystem(spark, root), root.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` unless this run already has it, and
-        return the written table."""
+        return the written table, its columns in the order of ``df``."""
         final = self.path(name)
         if not self.fs.exists(f"{final}/_SUCCESS"):
             staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
@@ -161,7 +179,20 @@ class _Publisher:
                 writer = writer.partitionBy(part)
             writer.parquet(staging)
             self.fs.rename(staging, final)
-        return self.spark.read.parquet(final)
+        return self.spark.read.parquet(final).select(df.columns)
+
+
+def publish_table(spark: SparkSession, source_dir: str, name: str, folder: str) -> DataFrame:
+    """Write one clean, fact, session or report table to ``folder``, with its
+    quarantine if it has one, and return the written table. A table already
+    there is kept, so that a stopped job can be repeated."""
+    t, pub = ShopTables.from_raw(spark, source_dir), _Publisher(spark, folder)
+    quarantine = name.replace("load_", "quarantine_")
+    if quarantine in QUARANTINES:
+        pub.publish(quarantine, QUARANTINES[quarantine](t))
+    attribute = (CLEAN_TABLES | FACT_TABLES).get(name)
+    reports = REPORTS | {"sessionize_activity": sessions.sessionize_activity}
+    return pub.publish(name, getattr(t, attribute) if attribute else reports[name](t))
 
 
 def publish_reports(spark: SparkSession, source_dir: str, target: str,
@@ -171,9 +202,8 @@ def publish_reports(spark: SparkSession, source_dir: str, target: str,
     Returns one row per query-named table with its row count.
     """
     fs = _FileSystem(spark, target)
-    run_id = run_id or _resumable_run(fs, target) or dt.datetime.now(dt.UTC).strftime(
-        "%Y%m%dT%H%M%S%fZ")
-    pub = _Publisher(spark, target, run_id)
+    source = _FileSystem(spark, source_dir).digest(source_dir)
+    pub = _Publisher(spark, _run_dir(target, _start_run(fs, target, source, run_id)))
     t = ShopTables.from_raw(spark, source_dir)
     written: dict[str, DataFrame] = {}
 

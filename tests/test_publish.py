@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from growthlens import jobs
 from growthlens.plans import publish
+from growthlens.sources import clean
 from tests.shop import write_shop
 
 
@@ -32,15 +36,40 @@ def test_publish_and_resume(spark, tmp_path):
         "channel_scorecard"]
 
 
-def test_incomplete_run_is_resumed(spark, tmp_path):
-    source = str(tmp_path / "raw")
+def test_stopped_run_is_resumed_unless_its_source_changed(spark, tmp_path, monkeypatch):
+    source, target = str(tmp_path / "raw"), str(tmp_path / "published")
     write_shop(spark, source)
-    target = str(tmp_path / "published")
-    # A run that stopped after its first table.
-    os.makedirs(os.path.join(target, "run=20240101T000000000000Z"))
-    publish._Publisher(spark, target, "20240101T000000000000Z").publish(
-        "load_campaigns", spark.read.parquet(f"{source}/campaigns.parquet").limit(0))
+
+    def stop(t):
+        raise RuntimeError("stopped")
+
+    def stopped_run(run_id=None):
+        with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+            m.setitem(publish.QUARANTINES, "quarantine_ad_stats", stop)
+            publish.publish_reports(spark, source, target, run_id)
+
+    stopped_run("z-first")
+    kept = os.stat(os.path.join(target, "run=z-first", "load_activity", "_SUCCESS")).st_mtime_ns
+    assert publish.latest_run(spark, target) is None
     publish.publish_reports(spark, source, target)
-    assert publish.latest_run(spark, target) == "20240101T000000000000Z"
-    # The table already in place was kept, not written again.
-    assert publish.read_published(spark, target, "load_campaigns").count() == 0
+    assert publish.latest_run(spark, target) == "z-first"
+    assert os.stat(os.path.join(target, "run=z-first", "load_activity", "_SUCCESS")).st_mtime_ns == kept
+
+    stopped_run()
+    spark.read.parquet(f"{source}/products.parquet").limit(1).write.parquet(f"{source}/more.parquet")
+    with pytest.raises(ValueError, match="changed"):
+        publish.publish_reports(spark, source, target, "z-first")
+    publish.publish_reports(spark, source, target)
+    assert len([n for n in os.listdir(target) if n.startswith("run=")]) == 3
+    # The newest run counts, whatever its name.
+    assert publish.latest_run(spark, target) != "z-first"
+
+
+def test_single_table_is_written_with_its_quarantine(spark, tmp_path):
+    source, folder = str(tmp_path / "raw"), str(tmp_path / "tables")
+    write_shop(spark, source)
+    table = jobs.load_activity(spark, source, folder)
+    assert table.columns == clean.ACTIVITY_COLUMNS
+    assert sorted(n for n in os.listdir(folder) if n[0] != "_") == ["load_activity", "quarantine_activity"]
+    assert jobs.sessionize_activity(spark, source, folder).count() > 0
+    assert os.path.exists(os.path.join(folder, "sessionize_activity", "_SUCCESS"))
