@@ -9,6 +9,8 @@ import io
 import pytest
 
 from growthlens import jobs
+from growthlens.operators import sessions
+from growthlens.plans.tables import ShopTables
 from growthlens.reference_sql import query_names
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
@@ -44,12 +46,12 @@ def test_ratio_scan_reads_only_needed_columns(spark, folder):
 
 
 def test_anonymous_events_filtered_at_the_scan(spark, folder):
-    plan = plan_of(jobs.load_activity(spark, folder))
+    plan = plan_of(ShopTables.from_raw(spark, folder).activity)
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
 
 
 def test_event_windows_are_partitioned_by_user_and_slice(spark, folder):
-    plan = plan_of(jobs.sessionize_activity(spark, folder))
+    plan = plan_of(sessions.sessionize_activity(ShopTables.from_raw(spark, folder)))
     window_specs = [line for line in plan.splitlines() if "Window [" in line or "windowspec" in line.lower()]
     assert window_specs
     assert "hashpartitioning(user_id" in plan
