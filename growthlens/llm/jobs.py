@@ -49,6 +49,11 @@ def learn_languages(docs: DataFrame) -> language_id.RankProfiles:
     return language_id.learn_profiles(docs.where(~is_held_out(F.col("doc_id"))))
 
 
+def learn_known_languages(docs: DataFrame) -> language_id.KnownLanguages:
+    """What tells documents in the labelled languages from all others."""
+    return language_id.learn_known_languages(docs.where(~is_held_out(F.col("doc_id"))), learn_languages(docs))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A toxicity model from the labels of documents that aren't held out."""
     return toxicity.learn_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))

@@ -8,6 +8,7 @@ the distance sums, over the text's n-grams, how far each is out of place.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,12 @@ LONGEST_GRAM = 3
 #: About so many texts of each language are read to build its profile.
 SAMPLE_PER_LANGUAGE = 20_000
 UNDETERMINED = "und"
+#: About so many texts of each language are scored to tell how well texts of
+#: a known language do, and so many must be there in all to judge by them.
+SCORED_PER_LANGUAGE, LEAST_SCORED = 2_000, 20
+#: Texts of a known language reach this share of the median score at their
+#: length; letter noise and most other languages stay below it.
+LEAST_SHARE = 0.45
 
 
 @lru_cache(1)
@@ -83,19 +90,26 @@ class RankProfiles:
         return self.languages[best], 1.0 - float(distances[best])
 
 
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame | None:
+    """``lang`` and ``text`` of about ``per_language`` rows of each language, if there are any."""
+    known = labelled.where("lang is not null and text is not null")
+    rows = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not rows:
+        return None
+    share = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, per_language / n))])
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    return known.where(draw < share[F.col("lang")]).select("lang", "text")
+
+
 def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> RankProfiles:
     """Profiles from rows of ``doc_id``, ``text`` and non-null ``lang``.
 
     Languages with more than ``per_language`` rows are sampled by a hash of
     doc_id down to about that many. Only the profiles reach the driver.
     """
-    known = labelled.where("lang is not null and text is not null")
-    rows = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not rows:
+    sample = _sample(labelled, per_language)
+    if sample is None:
         return RankProfiles({})
-    share = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(draw < share[F.col("lang")]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
@@ -118,6 +132,57 @@ def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     return RankProfiles({lang: np.array(grams, np.int64) for lang, grams in profiles.items()})
 
 
+class KnownLanguages:
+    """Tells texts in one of the learned languages from all others.
+
+    ``medians`` holds the median score of labelled texts by the bit length of
+    their number of characters; other lengths are judged by those next to them.
+    """
+
+    def __init__(self, profiles: RankProfiles, medians: dict[int, float]) -> None:
+        self._profiles, self._sizes = profiles, sorted(medians)
+        self._least = [LEAST_SHARE * medians[size] for size in self._sizes]
+
+    def accepts(self, text: str | None) -> bool:
+        """Whether a text has a letter and resembles a learned language about
+        as much as labelled texts of its length do. Without medians to compare
+        with, a letter is enough."""
+        language, score = self._profiles.identify(text)
+        if language == UNDETERMINED:
+            return False
+        return not self._sizes or score >= np.interp(len(text).bit_length(), self._sizes, self._least)
+
+
+def learn_known_languages(labelled: DataFrame, profiles: RankProfiles) -> KnownLanguages:
+    """Score a sample of the texts that ``profiles`` were learned from.
+
+    Their beginnings are scored too, so that short texts are measured by short
+    ones even if all labelled texts are long. Only counts reach the driver.
+    """
+    sample = _sample(labelled, SCORED_PER_LANGUAGE)
+    if sample is None:
+        return KnownLanguages(profiles, {})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch["text"].to_pylist():
+                for part in {text, *(text[:4 << i] for i in range(7))}:
+                    language, value = profiles.identify(part)
+                    if language != UNDETERMINED:
+                        found[len(part).bit_length(), round(100 * value)] += 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.int64()),
+                 pa.array(list(found.values()), pa.int64())], names=["size", "percent", "n"])
+
+    counted = (sample.mapInArrow(score, "size long, percent long, n long")
+               .groupBy("size", "percent").agg(F.sum("n").alias("n")).orderBy("size", "percent").collect())
+    scores: dict[int, list[float]] = {}
+    for row in counted:
+        scores.setdefault(row["size"], []).extend([row["percent"] / 100] * row["n"])
+    return KnownLanguages(profiles, {size: float(np.median(s)) for size, s in scores.items() if len(s) >= LEAST_SCORED})
+
+
 def identify_languages(docs: DataFrame, profiles: RankProfiles) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from whole texts.
 
