@@ -145,8 +145,10 @@ class KnownLanguages:
 
     def accepts(self, text: str | None) -> bool:
         """Whether a text has a letter and resembles a learned language about
-        as much as labelled texts of its length do. Without medians to compare
-        with, a letter is enough."""
+        as much as labelled texts of its length do. Where too few are labelled
+        to tell, or none, every text with a letter is accepted."""
+        if not self._profiles.languages:
+            return any(map(str.isalpha, text or ""))
         language, score = self._profiles.identify(text)
         if language == UNDETERMINED:
             return False
