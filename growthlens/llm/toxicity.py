@@ -24,15 +24,29 @@ from growthlens.llm.storage import saved
 SAMPLE_PER_CLASS = 10_000
 
 #: Closed-class words of English, German, French and Spanish.
-TARGETS = """you your yours yourself he him she her they them du dich dir dein euch ihr sie
-tu toi vous lui elles ils usted ustedes vosotros tú ellos ellas""".split()
+TARGETS = """you your yours yourself he him she her they them du dein ihr
+tu toi lui elles ils usted ustedes vosotros tú ellos ellas""".split()
+#: Targets that are objects wherever they stand, also some words before the verb.
+OBJECTS = "dich dir euch ihn ihm ihnen te os".split()
+#: Targets that are objects only right before the verb, and else may be its subject.
+SUBJECTS_TOO = "sie vous".split()
+#: Objects right before the verb, and else articles.
+ARTICLES_TOO = "le la les lo los las".split()
 NEGATIONS = "not never no isn't aren't wasn't don't nicht nie kein keine keinen ne pas jamais nunca jamás".split()
 REPORTS = """said says called wrote quoted claimed alleged sagte sagt nannte schrieb
 dit disait écrit appelait dijo dice llamó escribió""".split()
 THREATS = """kill murder hurt destroy strangle stab shoot töten umbringen verprügeln erschießen
 tuer frapper étrangler matar golpear disparar""".split()
+#: Threats written as one word with their target: "t'étrangler", "matarte".
+AIMED_THREATS = [f"{target}{mark}étrangler" for target in "tl" for mark in "'’"] + [
+    verb + target for verb in ("matar", "golpear", "disparar") for target in "te os le les lo la los las".split()]
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, BREAK = "ihtnro."
+INSULT, THREAT, AIMED_THREAT, NEGATION, REPORT, OTHER, BREAK = "ihanro."
+TARGET, OBJECT, SUBJECT_TOO, ARTICLE_TOO = "tdsl"
+#: Without one of these a clause has no match.
+MATCHING = (INSULT, THREAT, AIMED_THREAT)
+#: How many words after it a target still counts, less one: for insults, for threats.
+REACH = {TARGET: (5, 0), OBJECT: (5, 5), SUBJECT_TOO: (5, 2), ARTICLE_TOO: (0, 2)}
 
 #: What a kind of match says before any label has been seen: the chance that
 #: a document with such a match is toxic. "+" aimed, "-" negated, "q" reported.
@@ -79,15 +93,22 @@ class Transducer:
         return out
 
 
-def _aim(state: tuple[int, int], symbol: str) -> tuple:
+def _aim(state: tuple[int, int, int], symbol: str) -> tuple:
     """Mark insults up to four words after a target, and threats up to three
-    words before one; a threat without a target is no match."""
-    target, threat = max(state[0] - 1, 0), max(state[1] - 1, 0)
-    if symbol == TARGET:
-        return (5, 0), "h+" if threat else TARGET
+    words before one or up to four after one that is their object; a threat
+    without a target is no match."""
+    target, threat, object_ = (max(left - 1, 0) for left in state)
+    if symbol in REACH:
+        for_insults, for_threats = REACH[symbol]
+        object_ = max(object_, for_threats)
+        if symbol == ARTICLE_TOO:
+            return (target, threat, object_), OTHER
+        return (for_insults, 0, object_), "h+" if threat else TARGET
+    if symbol == AIMED_THREAT or symbol == THREAT and object_:
+        return (target, 0, object_), "h+"
     if symbol == THREAT:
-        return (target, 4), OTHER
-    return (target, threat), "i+" if symbol == INSULT and target else symbol
+        return (target, 4, object_), OTHER
+    return (target, threat, object_), "i+" if symbol == INSULT and target else symbol
 
 
 def _negate(left: int, symbol: str) -> tuple:
@@ -104,16 +125,18 @@ def _report(open_: bool, symbol: str) -> tuple:
 
 
 def clause_grammar() -> Transducer:
-    alphabet = {INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER}
-    return Transducer(alphabet, (0, 0), _aim).then(0, _negate).then(False, _report)
+    alphabet = {INSULT, THREAT, AIMED_THREAT, NEGATION, REPORT, OTHER, *REACH}
+    return Transducer(alphabet, (0, 0, 0), _aim).then(0, _negate).then(False, _report)
 
 
 class _Tags(dict):
     """Tag of each word; words are looked up by their stems only once."""
 
     def __init__(self, words: dict[str, float], stems: dict[str, float]) -> None:
-        self._fixed = {w: tag for tag, group in ((THREAT, THREATS), (REPORT, REPORTS), (NEGATION, NEGATIONS),
-                                                 (TARGET, TARGETS)) for w in group}
+        self._fixed = {w: tag for tag, group in (
+            (THREAT, THREATS), (AIMED_THREAT, AIMED_THREATS), (REPORT, REPORTS), (NEGATION, NEGATIONS),
+            (TARGET, TARGETS), (OBJECT, OBJECTS), (SUBJECT_TOO, SUBJECTS_TOO), (ARTICLE_TOO, ARTICLES_TOO))
+            for w in group}
         self._fixed |= dict.fromkeys(words, INSULT) | dict.fromkeys(".!?;:\n", BREAK)
         self._stems = stems
         super().__init__(self._fixed)
@@ -145,11 +168,11 @@ class ToxicityModel:
         """Kind and word weight of each match in the whole text."""
         tokens = _TOKENS.findall((text or "").lower())
         tags = "".join(map(self._tags.__getitem__, tokens))
-        if INSULT not in tags and THREAT not in tags:
+        if not any(tag in tags for tag in MATCHING):
             return []
         found, at = [], 0
         for clause in tags.split(BREAK):
-            if INSULT in clause or THREAT in clause:
+            if any(tag in clause for tag in MATCHING):
                 found += [(kind, self._weight(tokens[at + i]) if kind[0] == INSULT else 1.0)
                           for i, kind in enumerate(self._grammar.rewrite(clause)) if kind in PRIOR]
             at += len(clause) + 1

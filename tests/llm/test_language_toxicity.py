@@ -48,6 +48,19 @@ def model():
     ("he said no. fool", ["i"]),
     ("i will kill you", ["h+"]),
     ("i will kill time", []),
+    ("you can kill time", []),
+    ("ich werde dich umbringen", ["h+"]),
+    ("ich werde dich nicht umbringen", ["h+-"]),
+    ("umbringen werde ich dich", ["h+"]),
+    ("ich werde sie töten", ["h+"]),
+    ("sie wollen zeit töten", []),
+    ("je vais te tuer", ["h+"]),
+    ("je vais t'étrangler", ["h+"]),
+    ("je vais les frapper", ["h+"]),
+    ("vous voulez tuer le temps", []),
+    ("te voy a matar", ["h+"]),
+    ("voy a matarte", ["h+"]),
+    ("la idea es matar el tiempo", []),
     ("a blochter", ["i"]),
     ("", []),
     (None, []),
