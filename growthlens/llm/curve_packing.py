@@ -60,14 +60,20 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS))
 
 
+def pair_counts(text: str) -> np.ndarray:
+    """Hashed counts of all pairs of neighbouring bytes, at odd places too, so
+    that a byte more in front leaves them nearly the same."""
+    raw = text.encode() + b" "
+    pairs = np.concatenate([np.frombuffer(raw, "<u2", (len(raw) - at) // 2, at) for at in (0, 1)])
+    return np.bincount(pairs * np.uint16(40503) >> 6, minlength=FEATURES).astype(float)
+
+
 def curve_positions(texts: list[str]) -> np.ndarray:
     """Hilbert keys of texts: hashed byte-pair counts, scaled to unit length,
     projected to a few dimensions and laid on a grid."""
     flat = np.zeros((len(texts), DIMENSIONS))
     for row, text in enumerate(texts):
-        raw = text.encode()
-        pairs = np.frombuffer(raw + b" " * (len(raw) % 2), "<u2")
-        counts = np.bincount(pairs * np.uint16(40503) >> 6, minlength=FEATURES).astype(float)
+        counts = pair_counts(text)
         flat[row] = counts @ _projection() / (np.sqrt(counts @ counts) or 1)
     grid = (flat / REACH + 1) / 2 * (1 << BITS)
     return hilbert_keys(np.clip(grid, 0, (1 << BITS) - 1))

@@ -93,6 +93,13 @@ def test_curve_visits_neighbouring_cells(dims, bits):
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_a_byte_in_front_hardly_moves_a_text():
+    text = "Near copies of a text belong close together, wherever the first of them begins."
+    one, other = curve_packing.pair_counts(text), curve_packing.pair_counts("x" + text)
+    assert one.sum() == len(text)
+    assert one @ other / np.sqrt((one @ one) * (other @ other)) > 0.98
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_path("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
     assert tokenizer_path("x", "/y") == "/y/x"
