@@ -6,9 +6,11 @@ and all others as named users. Only the assistant's words are trained on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthlens.llm.storage import saved
+
 #: Speakers who set the scene and are never the assistant.
 NARRATORS = ("system",)
 UNNAMED = "unknown"
@@ -26,18 +28,31 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     Returns ``conv_id``, ``part``, ``assistant`` (the speaker), ``turns``,
     ``rendered`` (the whole text), ``segment_chars`` (lengths in code points
     of the segments that make it up) and ``loss_mask`` (1 for segments to
-    train on). A dialogue whose turn numbers reach ``turns_per_part`` is cut
-    there into parts, each rendered for the speakers in it, so that no task
-    holds a dialogue of unlimited length. Dialogues of narrators alone give
-    no row, like an empty table.
+    train on). A dialogue of more than ``turns_per_part`` turns is cut into
+    parts of that many, each rendered for every speaker of the dialogue, also
+    those silent in it, so that no task holds a dialogue of unlimited length.
+    Dialogues of narrators alone give no row, like an empty table.
     """
-    spoken = (turns.select("conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"),
-                           F.coalesce("text", F.lit("")).alias("text")).distinct()
-              .withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1).cast("long"))))
-    in_order = F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "text")
-    parts = spoken.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(in_order)).alias("lines"))
-
-    speakers = F.array_except(F.array_distinct("lines.speaker"), F.array(*[F.lit(n) for n in NARRATORS]))
+    in_order = ("conv_id", "last", "turn", "speaker", "text")
+    spoken = turns.select("conv_id", F.col("turn").isNull().alias("last"), "turn",
+                          F.coalesce("role", F.lit(UNNAMED)).alias("speaker"),
+                          F.coalesce("text", F.lit("")).alias("text")).distinct()
+    # Ids ascend within a partition, whose number is in the bits above 33.
+    numbered = saved(spoken.repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+                     .select("conv_id", "speaker", "text", F.monotonically_increasing_id().alias("id")),
+                     "dialogue-turns").withColumn("stretch", F.shiftright("id", 33))
+    dialogue = Window.partitionBy("conv_id")
+    stretches = (numbered.groupBy("conv_id", "stretch")
+                 .agg(F.min("id").alias("first"), F.count("*").alias("n"), F.collect_set("speaker").alias("speakers"))
+                 .select(F.col("conv_id").alias("of"), F.col("stretch").alias("at"),
+                         (F.sum("n").over(dialogue.orderBy("stretch")) - F.col("n") - F.col("first")).alias("shift"),
+                         F.array_distinct(F.flatten(F.collect_list("speakers").over(dialogue))).alias("speakers")))
+    parts = (numbered.join(stretches, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at")))
+             .withColumn("part", F.floor((F.col("id") + F.col("shift")) / turns_per_part))
+             .groupBy("conv_id", "part")
+             .agg(F.array_sort(F.collect_list(F.struct("id", "speaker", "text"))).alias("lines"),
+                  F.first("speakers").alias("speakers")))
+    speakers = F.array_except("speakers", F.array(*[F.lit(n) for n in NARRATORS]))
 
     def segments(line):
         own = line["speaker"] == F.col("assistant")

@@ -45,10 +45,11 @@ TURNS = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello
 def test_every_speaker_is_the_assistant_once(spark):
     frame = spark.createDataFrame([(*t, "x") for t in TURNS], "conv_id long, turn long, role string, text string, part string")
     rows = {(r.conv_id, r.part, r.assistant): r for r in rotate_perspectives(frame).collect()}
-    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob"), (1, -1, "unknown"), (3, 0, "ann")}
+    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob"), (1, 0, "unknown"), (3, 0, "ann")}
     bob = rows[1, 0, "bob"]
     assert bob.rendered == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
-                            "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=ann\n<|im_end|>\n")
+                            "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=ann\n<|im_end|>\n"
+                            "<|im_start|>user name=unknown\nlate<|im_end|>\n")
     for (_, _, speaker), row in rows.items():
         at, trained = 0, []
         for size, train in zip(row.segment_chars, row.loss_mask):
@@ -67,3 +68,17 @@ def test_long_dialogues_come_in_parts(spark):
     assert sorted((r.part, r.assistant, r.turns) for r in rows) == [
         (p, s, n) for p, n in ((0, 4), (1, 4), (2, 2)) for s in "ab"]
     assert rotate_perspectives(frame.limit(0)).collect() == []
+
+
+def test_parts_follow_the_length_and_have_every_speaker(spark):
+    """Made-up dialogues: 1 starts at a high number, in 2 "eve" speaks only once, 3 has no id."""
+    rows = [(1, 1020 + i, "ab"[i % 2], str(i)) for i in range(10)]
+    rows += [(2, None if i > 2000 else i, "eve" if i == 5 else "ab"[i % 2], f"{i:04}") for i in range(2500)]
+    rows += [(None, 1, "a", "x")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    found = rotate_perspectives(frame).collect()
+    assert sorted((r.conv_id or 0, r.part, r.assistant, r.turns) for r in found) == [
+        (0, 0, "a", 1), (1, 0, "a", 10), (1, 0, "b", 10),
+        *((2, p, s, n) for p, n in ((0, 1024), (1, 1024), (2, 452)) for s in ("a", "b", "eve"))]
+    eve = {r.part: sum(r.loss_mask) for r in found if r.assistant == "eve"}
+    assert eve == {0: 1, 1: 0, 2: 0}
