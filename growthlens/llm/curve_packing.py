@@ -83,11 +83,16 @@ def curve_positions(texts: list[str]) -> np.ndarray:
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+#: Follows the merged tokens of such vocabularies; a text may hold it literally.
+ADDED_TOKEN = "<|endoftext|>"
+
+
 @lru_cache(1)
 def _encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={ADDED_TOKEN: len(ranks)})
 
 
 class _SequenceFiller:
@@ -152,7 +157,7 @@ def pack_along_curve(docs: DataFrame, ranks_file: str, capacity: int = 1024,
         for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
             yield from _as_batch(
                 piece for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                for piece in filler.add(doc_id, encoding.encode_to_numpy(text or "", disallowed_special=())
+                for piece in filler.add(doc_id, encoding.encode_to_numpy(text or "", allowed_special="all")
                                         .astype("<u4").tobytes() + end))
         yield from _as_batch(filler.finish())
 

@@ -65,11 +65,11 @@ def test_unigram_models_segment_by_score():
 
 
 def test_packed_ids_are_the_documents(spark, documents):
-    docs = documents(TEXTS + ["copy of a text"] * 500)
+    marked = ["a<|endoftext|> b <|endoftext|><|endoftext|>\n", "  <|endoftext|>  c", "<|endoftext|"]
+    docs = documents(TEXTS + marked + ["copy of a text"] * 500)
     file = tokenizer_path("byte_bpe_50k.tiktoken")
     pieces = curve_packing.pack_along_curve(docs, file, capacity=256).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     parts, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         ids = np.frombuffer(p.ids, "<u4").tolist()
