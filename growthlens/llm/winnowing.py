@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 GRAM, WINDOW = 5, 4
 
 #: Runs of digits and of alphabetic scripts (Latin to Sinhala, Georgian to
-#: extended Greek). Any other letter, as in scripts without spaces, is a word.
-WORD = r"[0-9a-z\u00B5-\u0DFF\u10A0-\u1FFF]+|[\p{L}\p{M}\p{N}]"
+#: extended Greek), without the punctuation among them. Any other letter, as in
+#: scripts without spaces, is a word.
+WORD = r"[0-9a-z[\u00B5-\u0DFF\u10A0-\u1FFF&&[\p{L}\p{M}\p{N}]]]+|[\p{L}\p{M}\p{N}]"
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:

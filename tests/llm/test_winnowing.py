@@ -54,6 +54,16 @@ def test_equal_texts_have_equal_digests(spark, text):
     assert rows[0].d == rows[1].d and rows[0].same == 1.0
 
 
+@pytest.mark.parametrize("marked, plain", [
+    ("Elle a dit «bonjour»à tous les élèves·et puis «au revoir» très tôt", "Elle a dit bonjour à tous les élèves et puis au revoir très tôt"),
+    ("¿Qué hora es? Señor,¿ dónde está el niño ¿ y por qué?", "Qué hora es Señor dónde está el niño y por qué"),
+])
+def test_punctuation_does_not_matter(spark, marked, plain):
+    frame = with_fingerprint(spark.createDataFrame([(marked,), (plain,)], "text string"), "text", "print")
+    one, other = (r.print for r in frame.collect())
+    assert one == other
+
+
 def test_runs_without_python(spark):
     frame = with_fingerprint(spark.createDataFrame([("a",)], "text string").limit(1), "text", "print")
     plan = frame._jdf.queryExecution().optimizedPlan().toString()
