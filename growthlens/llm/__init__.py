@@ -2,6 +2,7 @@
 
 Each module holds one operator: language identification, document
 fingerprints, host trust for URL filtering, web archives, SentencePiece
-encoding, dialogue perspectives, vector and text near-duplicates, toxicity
-and sequence packing. :mod:`growthlens.llm.jobs` applies them to whole tables.
+encoding, dialogue perspectives, vector and text near-duplicates, toxicity,
+sequence packing, repeated passages, Merkle manifests and the alignment of
+tokenizers. :mod:`growthlens.llm.jobs` applies them to whole tables.
 """

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,11 @@ from growthlens.llm import (
     dialogue_views,
     host_trust,
     language_id,
+    merkle_manifest,
+    repeated_passages,
     sentencepiece_backend,
     simhash,
+    token_alignment,
     toxicity,
     vector_dedup,
     warc_archive,
@@ -114,3 +118,30 @@ def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     """Where each document's tokens lie in sequences of 1,024, with checksums."""
     return curve_packing.piece_checksums(curve_packing.pack_along_curve(
         _table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir)))
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats passages of the corpus, and a digest of the rest."""
+    found = repeated_passages.remove_repeats(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prove every document against the Merkle root of its table. A fifth of
+    them are presented in lower case, which only texts without A-Z survive."""
+    docs = _table(spark, source_dir, "documents")
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    proved = merkle_manifest.prove_rows(docs.select(
+        F.col("doc_id").alias("leaf_id"), F.col("source").alias("group"),
+        merkle_manifest.row_digest(*row, F.col("text")).alias("leaf"),
+        merkle_manifest.row_digest(*row, F.when(tampered, lowered).otherwise(F.col("text"))).alias("presented")))
+    return proved.withColumnRenamed("leaf_id", "doc_id")
+
+
+def align_tokenizers(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align_vocabularies(
+        _table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizer_dir),
+        tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
