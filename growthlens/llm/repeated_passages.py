@@ -249,7 +249,8 @@ def repeated_spans(texts: DataFrame, grams: tuple[int, ...] = GRAMS) -> DataFram
     and ``end``; spans of one text may overlap.
     """
     segments = _segments(texts, grams[0])
-    shared = segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Stored, so that the join reads plain exchanges, which Spark can split at a hot key.
+    shared = saved(segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-grams")
     placed = saved(segments.join(shared, "key"), "shared-segments")
     distinct = saved(placed.groupBy("content").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("key", "id", "start", "passages"))),
