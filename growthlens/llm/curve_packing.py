@@ -7,17 +7,17 @@ curve by range and cut wherever a sequence is full.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.llm.byte_level import load_ranks
+
 FEATURES, DIMENSIONS, BITS = 1024, 4, 15
 #: Projected unit vectors stay within this distance of the origin in practice.
 REACH = 4.0
@@ -79,20 +79,12 @@ def curve_positions(texts: list[str]) -> np.ndarray:
     return hilbert_keys(np.clip(grid, 0, (1 << BITS) - 1))
 
 
-#: How byte-level vocabularies of this kind part a text before merging.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-#: Follows the merged tokens of such vocabularies; a text may hold it literally.
+#: Follows the merged tokens of the vocabulary; a text may hold it literally.
 ADDED_TOKEN = "<|endoftext|>"
 
-
-@lru_cache(1)
-def _encoding(ranks_file: str) -> tiktoken.Encoding:
-    with open(ranks_file, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={ADDED_TOKEN: len(ranks)})
+#: Tokens of a document that are dealt out together. Long documents are parted,
+#: so that ranges of equally many parts hold about equally many tokens.
+PART_TOKENS = 2_048
 
 
 class _SequenceFiller:
@@ -106,11 +98,12 @@ class _SequenceFiller:
         self._capacity, self._sequence, self._used = capacity, first_id, 0
         self._open: list[tuple[int, int, int, int, bytes]] = []
 
-    def add(self, doc_id: int, ids: bytes) -> Iterator[tuple]:
-        total, start = len(ids) // 4, 0
-        while start < total:
-            length = min(total - start, self._capacity - self._used)
-            self._open.append((doc_id, start, length, total, ids[4 * start:4 * (start + length)]))
+    def add(self, doc_id: int, first: int, total: int, ids: bytes) -> Iterator[tuple]:
+        """Append tokens of a document of ``total``, from its ``first`` on."""
+        start, size = 0, len(ids) // 4
+        while start < size:
+            length = min(size - start, self._capacity - self._used)
+            self._open.append((doc_id, first + start, length, total, ids[4 * start:4 * (start + length)]))
             self._used, start = self._used + length, start + length
             if self._used == self._capacity:
                 yield from self._close(self._capacity)
@@ -146,24 +139,29 @@ def pack_along_curve(docs: DataFrame, ranks_file: str, capacity: int = 1024,
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = curve_positions([t or "" for t in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch["doc_id"], batch["text"]],
-                                             names=["position", "doc_id", "text"])
+        encoder, end = load_ranks(ranks_file, ADDED_TOKEN), np.array([end_id], "<u4")
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            rows = []
+            for key, doc_id, text in zip(curve_positions(texts).tolist(), batch["doc_id"].to_pylist(), texts):
+                ids = np.append(encoder.encode(text), end)
+                rows += [(key, doc_id, at, len(ids), ids[at:at + PART_TOKENS].tobytes())
+                         for at in range(0, len(ids), PART_TOKENS)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column) for column in zip(*rows)], names=["position", "doc_id", "first", "total", "ids"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filler = _SequenceFiller(capacity, TaskContext.get().partitionId() << 40)
-        encoding, end = _encoding(ranks_file), np.array([end_id], "<u4").tobytes()
-        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
-            yield from _as_batch(
-                piece for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                for piece in filler.add(doc_id, encoding.encode_to_numpy(text or "", allowed_special="all")
-                                        .astype("<u4").tobytes() + end))
+        for batch in batches:
+            yield from _as_batch(piece for part in zip(*(column.to_pylist() for column in batch.columns))
+                                 for piece in filler.add(*part))
         yield from _as_batch(filler.finish())
 
-    placed = docs.select("doc_id", "text").mapInArrow(place, "position long, doc_id long, text string")
-    along = placed.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
-    return along.select("doc_id", "text").mapInArrow(fill, PIECES)
+    order = ["position", "doc_id", "first"]
+    placed = docs.select("doc_id", "text").mapInArrow(
+        place, "position long, doc_id long, first long, total long, ids binary")
+    along = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return along.select("doc_id", "first", "total", "ids").mapInArrow(fill, PIECES)
 
 
 def _as_batch(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from growthlens.llm import curve_packing, sentencepiece_backend
+from growthlens.llm.byte_level import load_ranks
 from growthlens.llm.jobs import tokenizer_path
 
 TEXTS = ["Plain text, with words.", None, "", " ", "  two  spaces ", "tab\there\n\n\nlines \n end ", "ends with space ",
@@ -85,6 +87,27 @@ def test_packed_ids_are_the_documents(spark, documents):
     assert curve_packing.pack_along_curve(docs.limit(0), file).collect() == []
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 50_000 + "b", " \t" * 5_000 + " c  d", "e" + " " * 9_999,
+                                  "x" * 100_000, ". " * 50_000, "\u3000" * 6_000 + "\x1c f"])
+def test_long_runs_encode_like_the_tokenizers_library(text):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    encoder = load_ranks(tokenizer_path("byte_bpe_50k.tiktoken"), curve_packing.ADDED_TOKEN)
+    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_long_documents_are_spread_over_tasks(spark, documents):
+    """Made-up texts, a tenth of them a hundred times as long as the others."""
+    docs = documents([f"{i} " + "words of a text " * (5_000 if i % 10 == 0 else 50) for i in range(200)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as for large tables
+    try:
+        pieces = curve_packing.pack_along_curve(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
+        per_task = pieces.groupBy(F.shiftright("sequence_id", 40)).agg(F.sum("length").alias("tokens"))
+        filled = [r.tokens for r in per_task.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(filled) > 4 and max(filled) < 3 * sum(filled) / len(filled)
+
+
 @pytest.mark.parametrize("dims, bits", [(2, 4), (3, 3), (4, 2)])
 def test_curve_visits_neighbouring_cells(dims, bits):
     grid = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dims), axis=-1).reshape(-1, dims)
