@@ -16,7 +16,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from growthlens.llm.byte_level import ByteLevelEncoder
 from growthlens.llm.storage import saved
 
 #: A word with the white space before it; neither tokenizer joins two of them.
 UNIT = re.compile(r"[ \n]+[^ \n]*")
 #: Other white space, which the first tokenizer cuts by what follows it.
 OTHER_SPACE = re.compile(r"[^\S \n]")
+#: The sign for a space in SentencePiece models. Texts that hold it, long units
+#: and those without a word are cut one by one.
+MARKER, LONG_UNIT = "▁", 1_000
 #: Units that a task remembers before it starts anew, and their characters.
 MOST_UNITS, MOST_CHARACTERS = 500_000, 1 << 24
 
@@ -94,39 +97,63 @@ def _byte_level() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(shifted)}
 
 
+class Aligned:
+    """Linked tokens of several units: numbers of tokens, pairs and the unit of
+    each pair, and, on request, the groups of each unit as text."""
+
+    def __init__(self, n_a: np.ndarray, n_b: np.ndarray, pairs: np.ndarray, unit: np.ndarray, groups: list[str]) -> None:
+        self.n_a, self.n_b, self.pairs, self.unit, self.groups = n_a, n_b, pairs, unit, groups
+
+
 class Aligner:
     """Cuts texts with both tokenizers and links tokens that end together."""
 
     def __init__(self, byte_level_json: bytes, piece_model: bytes) -> None:
-        self._first = Tokenizer.from_str(byte_level_json.decode())
-        self._first.encode_special_tokens = True
+        vocabulary = Tokenizer.from_str(byte_level_json.decode())
+        to_byte, added = _byte_level(), vocabulary.get_added_tokens_decoder()
+        tokens_a = [bytes(to_byte[c] for c in vocabulary.id_to_token(i)) for i in range(vocabulary.get_vocab_size())]
+        # Special tokens in a text are plain text, so they aren't given to the encoder.
+        self._first = ByteLevelEncoder({t: i for i, t in enumerate(tokens_a) if i not in added}, {})
         # A second normaliser message overrides the first: no space is added.
         self._second = sentencepiece.SentencePieceProcessor(model_proto=piece_model + b"\x1a\x02\x18\x00")
-        to_byte = _byte_level()
-        vocabulary = sorted(self._first.get_vocab(with_added_tokens=True).items(), key=lambda item: item[1])
-        self._bytes_a = [bytes(to_byte.get(c, 0) for c in token) for token, _ in vocabulary]
         pieces = map(self._second.id_to_piece, range(self._second.get_piece_size()))
-        self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
-                         for i, piece in enumerate(pieces)]
-
-    def align(self, units: list[str]) -> list[tuple[int, int, list[int], str] | None]:
-        """For each unit its numbers of tokens, linked pairs (as one number each)
-        and groups; None if a tokenizer does not keep its bytes."""
-        ids_a = [e.ids for e in self._first.encode_batch_fast(units, add_special_tokens=False)]
-        return [self._align(unit.encode(), a, b) for unit, a, b in zip(units, ids_a, self._second.encode(units))]
-
-    def _align(self, unit: bytes, a: list[int], b: list[int]) -> tuple[int, int, list[int], str] | None:
-        parts_a, parts_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if b"".join(parts_a) != unit or b"".join(parts_b) != unit:
+        tokens_b = [bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace(MARKER, " ").encode()
+                    for i, piece in enumerate(pieces)]
+        self._tokens = tokens_a, tokens_b
+        self._lengths = [np.array([len(t) for t in tokens]) for tokens in self._tokens]
+        # How an id is written within a group and at the end of its side.
+        self._written = [f"{i}{mark}" for tokens, ends in zip(self._tokens, "|;")
+                         for i in range(len(tokens)) for mark in ("," + ends)]
+        self._written_length = np.array([len(w) for w in self._written])
+
+    def align(self, units: list[str], with_groups: bool) -> Aligned | None:
+        """Align units that may stand one after the other without touching each
+        other's tokens; None if a tokenizer does not keep their bytes."""
+        text = "".join(units)
+        raw, size = text.encode(), np.array([len(u.encode()) for u in units])
+        ids = self._first.encode(text).astype(np.int64), np.array(self._second.encode(text), np.int64)
+        if any(b"".join(map(tokens.__getitem__, side.tolist())) != raw for tokens, side in zip(self._tokens, ids)):
             return None
-        ends_b = {end: i for i, end in enumerate(accumulate(map(len, parts_b)), 1)}
-        pairs, groups, from_a, from_b = [], [], 0, 0
-        for i, end in enumerate(accumulate(map(len, parts_a)), 1):
-            if j := ends_b.get(end):
-                pairs.append(a[i - 1] << 32 | b[j - 1])
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                from_a, from_b = i, j
-        return len(a), len(b), pairs, ";".join(groups)
+        ends = [np.cumsum(lengths[side]) for lengths, side in zip(self._lengths, ids)]
+        shared = np.zeros((2, len(raw) + 1), bool)
+        shared[0, ends[0]], shared[1, ends[1]] = True, True
+        shared = shared[0] & shared[1]
+        linked, unit_ends = [shared[e] for e in ends], np.cumsum(size)
+        if not shared[unit_ends].all():
+            return None
+        n_a, n_b = (np.diff(np.searchsorted(e, unit_ends, side="right"), prepend=0) for e in ends)
+        pairs = ids[0][linked[0]] << 32 | ids[1][linked[1]]
+        unit = np.searchsorted(unit_ends, np.flatnonzero(shared))
+        return Aligned(n_a, n_b, pairs, unit, self._groups(ids, linked, n_a + n_b) if with_groups else [""] * len(units))
+
+    def _groups(self, ids: tuple, linked: list[np.ndarray], tokens: np.ndarray) -> list[str]:
+        """Each unit's groups as ``a1,a2|b1;a3|b2,b3``."""
+        group = np.concatenate([2 * (np.cumsum(last) - last) + side for side, last in enumerate(linked)])
+        word = np.concatenate([2 * ids[0] + linked[0], 2 * (ids[1] + len(self._tokens[0])) + linked[1]])
+        word = word[np.argsort(group, kind="stable")]
+        text = "".join(map(self._written.__getitem__, word.tolist()))
+        ends = np.cumsum(self._written_length[word])[np.cumsum(tokens) - 1].tolist()
+        return [text[a:b - 1] for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(1)
@@ -144,26 +171,49 @@ class _UnitTable:
     def clear(self) -> None:
         self.number: dict[str, int] = {}
         self.characters = 0
-        self.pairs: list[list[int]] = []
         self.groups: list[str] = []
-        self.sums = np.zeros((0, 6), np.int64)  # whole, tokens of each, links, links of best pairs, their counts
+        self._sums: list[np.ndarray] = []
+        self._pairs: list[tuple[np.ndarray, np.ndarray]] = []
 
     def learn(self, units: set[str]) -> None:
         new = [u for u in units if u not in self.number]
-        aligned = self._aligner.align(new)
-        found = [x or (0, 0, [], "") for x in aligned]
-        self.characters += sum(map(len, new))
-        self.number.update(zip(new, range(len(self.pairs), len(self.pairs) + len(new))))
-        sums = np.array([(x is not None, a, b, len(p), 0, 0) for x, (a, b, p, _) in zip(aligned, found)],
-                        np.int64).reshape(-1, 6)
-        if self._weigh and sums[:, 3].any():
-            best, counts = self._weigh(np.array([p for x in found for p in x[2]], np.int64))
-            unit = np.repeat(np.arange(len(new)), sums[:, 3])
-            np.add.at(sums[:, 4], unit, best)
-            np.add.at(sums[:, 5], unit, counts)
-        self.sums = np.concatenate([self.sums, sums])
-        self.pairs += [x[2] for x in found]
-        self.groups += [x[3] for x in found]
+        together = [u for u in new if len(u) < LONG_UNIT and u[-1] not in " \n" and MARKER not in u]
+        found = self._aligner.align(together, bool(self._weigh)) if together else None
+        if found:
+            self._add(together, found)
+            new = [u for u in new if u not in self.number]
+        for unit in new:
+            self._add([unit], self._aligner.align([unit], bool(self._weigh)))
+
+    def _add(self, units: list[str], found: Aligned | None) -> None:
+        first = len(self.groups)
+        self.number.update(zip(units, range(first, first + len(units))))
+        self.characters += sum(map(len, units))
+        sums = np.zeros((len(units), 6), np.int64)
+        if found:
+            sums[:, 0], sums[:, 1], sums[:, 2] = 1, found.n_a, found.n_b
+            sums[:, 3] = np.bincount(found.unit, minlength=len(units))
+            if self._weigh:
+                best, counts = self._weigh(found.pairs)
+                np.add.at(sums[:, 4], found.unit, best)
+                np.add.at(sums[:, 5], found.unit, counts)
+            else:
+                self._pairs.append((found.pairs, found.unit + first))
+        self._sums.append(sums)
+        self.groups += found.groups if found else [""] * len(units)
+
+    @property
+    def sums(self) -> np.ndarray:
+        """Of each unit: whether it has tokens, tokens of each tokenizer, links,
+        links of best pairs and their counts."""
+        self._sums = [np.concatenate(self._sums)] if self._sums else [np.zeros((0, 6), np.int64)]
+        return self._sums[0]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """All linked pairs and the unit of each."""
+        if not self._pairs:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return tuple(np.concatenate(parts) for parts in zip(*self._pairs))
 
 
 def _units(text: str | None) -> list[str]:
@@ -204,27 +254,23 @@ def _count_pairs(docs: DataFrame, load) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _UnitTable(load())
-        uses = np.zeros(0, np.int64)
+        used: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            lengths = [len(p) for p in table.pairs]
-            pairs = np.array([p for unit in table.pairs for p in unit], np.int64)
+            uses = np.bincount(np.concatenate(used), minlength=len(table.groups)) if used else np.zeros(len(table.groups))
+            pairs, unit = table.pairs()
             keys, at = np.unique(pairs, return_inverse=True)
-            counts = np.zeros(len(keys), np.int64)
-            np.add.at(counts, at, np.repeat(uses, lengths))
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pair", "links"])
+            links = np.bincount(at, weights=uses[unit], minlength=len(keys)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(links)], names=["pair", "links"])
 
         for _, texts in _in_slices(batches):
-            numbers = _numbered(table, texts)
-            uses = np.append(uses, np.zeros(len(table.pairs) - len(uses), np.int64))
-            for units in numbers:
-                if table.sums[units, 0].all():
-                    np.add.at(uses, units, 1)
-            if _is_full(table):
+            numbers, sums = _numbered(table, texts), table.sums
+            used += [units.astype(np.int32) for units in numbers if sums[units, 0].all()]
+            if _is_full(table) or sum(map(len, used)) > MOST_CHARACTERS:
                 yield counted()
                 table.clear()
-                uses = np.zeros(0, np.int64)
-        if table.pairs:
+                used.clear()
+        if table.groups:
             yield counted()
 
     return docs.select("doc_id", "text").mapInArrow(run, "pair long, links long")
@@ -280,9 +326,10 @@ def align_vocabularies(docs: DataFrame, byte_level_json: str, piece_model: str)
 
         table = _UnitTable(load(), weigh)
         for ids, texts in _in_slices(batches):
-            rows = []
-            for doc_id, units in zip(ids, _numbered(table, texts)):
-                whole, a, b, links, best, count = table.sums[units].sum(axis=0).tolist()
+            rows, numbers = [], _numbered(table, texts)
+            sums = table.sums
+            for doc_id, units in zip(ids, numbers):
+                whole, a, b, links, best, count = sums[units].sum(axis=0).tolist()
                 if whole < len(units) or not whole:
                     rows.append((doc_id, 0, 0, 0, 0, 0, 0, ""))
                     continue
