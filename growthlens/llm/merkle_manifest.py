@@ -16,17 +16,21 @@ from growthlens.llm.storage import saved
 FAN = 16
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-#: A digest has 64 hexadecimal digits, so a node's place tells where its own is.
+#: Digests are held as 32 bytes, so a node's place tells where its own lies among
+#: its parent's children. Leaves of one run share all siblings but the first
+#: ones, so these are appended once for the run, which climbs beside its leaves:
+#: a leaf's row has no siblings, a run's row no digest to fold.
 CLIMB = """
-WITH RECURSIVE climb(leaf_id, parent, place, folded, siblings) AS (
-  SELECT leaf_id, parent, place, folded, '' FROM {leaves}
+WITH RECURSIVE climb(leaf_id, run, parent, place, folded, siblings) AS (
+  SELECT leaf_id, run, parent, place, folded, siblings FROM {starts}
   UNION ALL
-  SELECT c.leaf_id, n.parent, n.place,
-         sha2(concat(substr(n.children, 1, 64 * c.place), c.folded, substr(n.children, 64 * c.place + 65)), 256),
-         concat(c.siblings, substr(n.children, 1, 64 * c.place), substr(n.children, 64 * c.place + 65))
+  SELECT c.leaf_id, c.run, n.parent, n.place,
+         unhex(sha2(lower(hex(concat(
+           substring(n.children, 1, 32 * c.place), c.folded, substring(n.children, 32 * c.place + 33)))), 256)),
+         concat(c.siblings, substring(n.children, 1, 32 * c.place), substring(n.children, 32 * c.place + 33))
   FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
-SELECT leaf_id, folded AS folded_root, sha2(siblings, 256) AS proof_sha256 FROM climb WHERE parent IS NULL
+SELECT leaf_id, run, folded, siblings FROM climb WHERE parent IS NULL
 """
 
 
@@ -82,7 +86,7 @@ def _build_levels(leaves: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
                 .groupBy("tree", F.expr(f"index div {FAN}").alias("index"))
                 .agg(F.array_sort(F.collect_list(F.struct("index", "digest"))).alias("members")))
         built = saved(runs.withColumn("children", F.array_join("members.digest", "")).select(
-            "tree", "index", "children", F.sha2("children", 256).alias("digest"),
+            "tree", "index", F.unhex("children").alias("children"), F.sha2("children", 256).alias("digest"),
             _node("tree", level, "index").alias("node"),
             _node("tree", level + 1, F.expr(f"index div {FAN}")).alias("parent"),
             F.expr(f"int(index % {FAN})").alias("place")), f"{name}-level")
@@ -127,13 +131,24 @@ def prove_rows(rows: DataFrame) -> DataFrame:
     upper = upper.withColumn("parent", F.when(F.col("node") != (top["node"] if top else ""), F.col("parent")))
     nodes = saved(_link(nodes.select("node", "parent", "place", "children"), links)
                   .unionByName(upper.select("node", "parent", "place", "children")), "manifest-nodes")
-    climbing = _link(leaves.select(
-        "leaf_id", F.col("presented").alias("folded"), _node("tree", 0, "index").alias("node"),
+    climbing = saved(_link(leaves.select(
+        "leaf_id", F.unhex("presented").alias("folded"), _node("tree", 0, "index").alias("node"),
         _node("tree", 1, F.expr(f"index div {FAN}")).alias("parent"),
-        F.expr(f"int(index % {FAN})").alias("place")), links)
-
-    climbed = _climb(spark, climbing.select("leaf_id", "parent", "place", "folded"), nodes)
-    return (leaves.join(tops.select("tree", F.col("digest").alias("subroot")), "tree").join(climbed, "leaf_id")
+        F.expr(f"int(index % {FAN})").alias("place")), links).drop("node"), "manifest-starts")
+    runs = nodes.join(climbing.select(F.col("parent").alias("node")).distinct(), "node", "left_semi")
+    climbed = _climb(spark, climbing.withColumn("run", F.col("parent")).withColumn("siblings", F.lit(None).cast("binary"))
+                     .unionByName(runs.select(
+                         F.lit(None).cast("long").alias("leaf_id"), F.col("node").alias("run"), "parent", "place",
+                         F.lit(None).cast("binary").alias("folded"), F.lit(b"").alias("siblings"))), nodes)
+    above = (climbed.where("leaf_id is null").join(nodes.select(F.col("node").alias("run"), "children"), "run")
+             .select("run", "children", "siblings"))
+    proved = climbing.select("leaf_id", F.col("parent").alias("run"), "place").join(above, "run", "left").select(
+        "leaf_id", F.sha2(F.lower(F.hex(F.coalesce(F.expr(
+            "concat(substring(children, 1, 32 * place), substring(children, 32 * place + 33), siblings)"),
+            F.lit(b"")))), 256).alias("proof_sha256"))
+    folded = climbed.where("leaf_id is not null").select("leaf_id", F.lower(F.hex("folded")).alias("folded_root"))
+    return (leaves.join(tops.select("tree", F.col("digest").alias("subroot")), "tree")
+            .join(proved, "leaf_id").join(folded, "leaf_id")
             .select("leaf_id", "leaf", "subroot", F.lit(top and top["digest"]).cast("string").alias("root"),
                     "proof_sha256", "folded_root")
             .withColumn("verified", F.col("folded_root") == F.col("root")))
@@ -143,12 +158,12 @@ def _node_above(tree: str) -> Column:
     return F.concat(F.lit("all/1/"), F.expr(f"bigint({tree}) div {FAN}"))
 
 
-def _climb(spark: SparkSession, leaves: DataFrame, nodes: DataFrame) -> DataFrame:
+def _climb(spark: SparkSession, starts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Run the recursive query. Spark stops such queries at a number of rows
     unless told otherwise, so the result is stored before that setting returns."""
     before = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        return saved(spark.sql(CLIMB, leaves=leaves, nodes=nodes), "manifest-proofs")
+        return saved(spark.sql(CLIMB, starts=starts, nodes=nodes), "manifest-proofs")
     finally:
         spark.conf.set(ROW_LIMIT, before)
