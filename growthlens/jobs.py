@@ -23,11 +23,15 @@ from growthlens.operators import (
     engagement,
     models,
     monetization,
+    propensity,
     sessions,
+    survival,
 )
+from growthlens.plans import daily_kpis
 from growthlens.plans.publish import publish_table
 from growthlens.plans.tables import ShopTables
 from growthlens.session import ensure_checkpoint_dir
+from growthlens.sources.raw import read_raw
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,10 +46,13 @@ def _job(operator: Callable[[ShopTables], DataFrame]) -> Job:
     return run
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def _published(name: str, doc: str) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-        folder = folder or f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-        return publish_table(spark, source_dir, name, folder)
+        return publish_table(spark, source_dir, name, folder or _new_folder(spark, name))
 
     run.__name__ = run.__qualname__ = name
     run.__doc__ = doc
@@ -67,6 +74,13 @@ build_order_facts = _published("build_order_facts", "One row per paid order with
 build_user_facts = _published("build_user_facts", "One row per user with attribution and totals.")
 build_campaign_totals = _published("build_campaign_totals", "One row per campaign with totals.")
 
+
+def refresh_daily_kpis(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Take the raw rows in ``source_dir`` into the daily KPI table in ``folder``."""
+    arrived = {table: read_raw(spark, source_dir, table) for table in daily_kpis.KEPT}
+    return daily_kpis.refresh_daily_kpis(spark, folder or _new_folder(spark, "daily-kpis"), arrived)
+
+
 # Advertising.
 cpm = _job(advertising.cpm)
 cpc = _job(advertising.cpc)
@@ -113,6 +127,9 @@ churned_users = _job(engagement.churned_users)
 funnel_by_event_type = _job(engagement.funnel_by_event_type)
 ordered_funnel_by_event_type = _job(engagement.ordered_funnel_by_event_type)
 
+return_and_churn_curves = _job(survival.return_and_churn_curves)
+channel_survival_test = _job(survival.channel_survival_test)
+
 # Monetisation.
 gross_profit = _job(monetization.gross_profit)
 arpu = _job(monetization.arpu)
@@ -161,5 +178,12 @@ ltv_forecast = _job(models.ltv_forecast)
 behavior_clusters = _job(models.behavior_clusters)
 seasonal_decomposition = _job(models.seasonal_decomposition)
 
+
+def score_purchase_propensity(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every user's probability to buy in the next 30 days, and return it."""
+    path = folder or _new_folder(spark, "purchase-propensity")
+    propensity.score_purchase_propensity(ShopTables.from_raw(spark, source_dir)).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
 # Monitoring.
 data_quality_report = _published("data_quality_report", "Counts of dirty rows in every raw table.")

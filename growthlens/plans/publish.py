@@ -19,7 +19,6 @@ a lost executor only recomputes work since the last written table.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 import uuid
 from collections.abc import Callable
@@ -28,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.operators import acquisition, cohorts, engagement, monetization, quality, sessions
+from growthlens.plans.files import FileSystem
+from growthlens.plans.step_tables import StepTables
 from growthlens.plans.tables import ShopTables
 from growthlens.sources import clean
 
@@ -70,56 +71,11 @@ REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
 PARTITION_COLUMNS = {"load_activity": "activity_date"}
 
 
-class _FileSystem:
-    """Existence checks, renames and small marker files on the table store."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
-    def rename(self, src: str, dst: str) -> None:
-        self._fs.mkdirs(self._path(dst).getParent())
-        if not self._fs.rename(self._path(src), self._path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
-
-    def write_text(self, path: str, text: str) -> None:
-        out = self._fs.create(self._path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
-
-    def digest(self, path: str) -> str:
-        """Changes when a file below ``path`` is added, removed or rewritten."""
-        files, found = self._fs.listFiles(self._path(path), True), []
-        while files.hasNext():
-            file = files.next()
-            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
-
-    def children(self, path: str) -> list[str]:
-        p = self._path(path)
-        if not self._fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p)]
-
-
 def _run_dir(target: str, run_id: str) -> str:
     return f"{target.rstrip('/')}/run={run_id}"
 
 
-def _runs(fs: _FileSystem, target: str) -> list[dict]:
+def _runs(fs: FileSystem, target: str) -> list[dict]:
     """What each run under ``target`` noted at its start, newest first."""
     starts = [f"{target.rstrip('/')}/{name}/{STARTED}" for name in fs.children(target) if name.startswith("run=")]
     return sorted((json.loads(fs.read_text(path)) for path in starts if fs.exists(path)),
@@ -128,7 +84,7 @@ def _runs(fs: _FileSystem, target: str) -> list[dict]:
 
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Id of the complete run under ``target`` that started last."""
-    fs = _FileSystem(spark, target)
+    fs = FileSystem(spark, target)
     return next((run["id"] for run in _runs(fs, target)
                  if fs.exists(f"{_run_dir(target, run['id'])}/{COMPLETE}")), None)
 
@@ -142,7 +98,7 @@ def read_published(spark: SparkSession, target: str, name: str,
     return spark.read.parquet(f"{_run_dir(target, run_id)}/{name}")
 
 
-def _start_run(fs: _FileSystem, target: str, source: str, run_id: str | None) -> str:
+def _start_run(fs: FileSystem, target: str, source: str, run_id: str | None) -> str:
     """Id of the run to write: the given one, else the newest if it is
     incomplete and read the same source files, else a new one."""
     runs = _runs(fs, target)
@@ -162,7 +118,7 @@ def _start_run(fs: _FileSystem, target: str, source: str, run_id: str | None) ->
 
 class _Publisher:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.fs, self.root = spark, _FileSystem(spark, root), root.rstrip("/")
+        self.spark, self.fs, self.root = spark, FileSystem(spark, root), root.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -184,15 +140,22 @@ class _Publisher:
 
 def publish_table(spark: SparkSession, source_dir: str, name: str, folder: str) -> DataFrame:
     """Write one clean, fact, session or report table to ``folder``, with its
-    quarantine if it has one, and return the written table. A table already
-    there is kept, so that a stopped job can be repeated."""
-    t, pub = ShopTables.from_raw(spark, source_dir), _Publisher(spark, folder)
-    quarantine = name.replace("load_", "quarantine_")
-    if quarantine in QUARANTINES:
-        pub.publish(quarantine, QUARANTINES[quarantine](t))
+    quarantine if it has one, and return the written table.
+
+    A table already there is kept as long as the source files stay the same, so
+    that a stopped job can be repeated, and replaced once they have changed."""
+    store, source = StepTables(spark, folder), FileSystem(spark, source_dir).digest(source_dir)
+    t = ShopTables.from_raw(spark, source_dir)
     attribute = (CLEAN_TABLES | FACT_TABLES).get(name)
     reports = REPORTS | {"sessionize_activity": sessions.sessionize_activity}
-    return pub.publish(name, getattr(t, attribute) if attribute else reports[name](t))
+    table = getattr(t, attribute) if attribute else reports[name](t)
+    if store.notes.get(name) != source:
+        quarantine = name.replace("load_", "quarantine_")
+        build = {name: table} | ({quarantine: QUARANTINES[quarantine](t)} if quarantine in QUARANTINES else {})
+        written = {n: [store.write(n, df.hint("rebalance", PARTITION_COLUMNS[n]) if n in PARTITION_COLUMNS else df,
+                                   PARTITION_COLUMNS.get(n))] for n, df in build.items()}
+        store.finish(written, {name: source})
+    return store.read(name, table.schema)
 
 
 def publish_reports(spark: SparkSession, source_dir: str, target: str,
@@ -201,8 +164,8 @@ def publish_reports(spark: SparkSession, source_dir: str, target: str,
 
     Returns one row per query-named table with its row count.
     """
-    fs = _FileSystem(spark, target)
-    source = _FileSystem(spark, source_dir).digest(source_dir)
+    fs = FileSystem(spark, target)
+    source = FileSystem(spark, source_dir).digest(source_dir)
     pub = _Publisher(spark, _run_dir(target, _start_run(fs, target, source, run_id)))
     t = ShopTables.from_raw(spark, source_dir)
     written: dict[str, DataFrame] = {}

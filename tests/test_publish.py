@@ -8,8 +8,10 @@ import pytest
 
 from growthlens import jobs
 from growthlens.plans import publish
+from growthlens.plans.step_tables import StepTables
 from growthlens.sources import clean
-from tests.shop import write_shop
+from growthlens.sources.raw import RAW_SCHEMAS
+from tests.shop import money, write_shop
 
 
 def test_publish_and_resume(spark, tmp_path):
@@ -72,4 +74,19 @@ def test_single_table_is_written_with_its_quarantine(spark, tmp_path):
     assert table.columns == clean.ACTIVITY_COLUMNS
     assert sorted(n for n in os.listdir(folder) if n[0] != "_") == ["load_activity", "quarantine_activity"]
     assert jobs.sessionize_activity(spark, source, folder).count() > 0
-    assert os.path.exists(os.path.join(folder, "sessionize_activity", "_SUCCESS"))
+    assert StepTables(spark, folder).folders("sessionize_activity")
+
+
+def test_single_table_follows_its_source(spark, tmp_path):
+    source, folder = str(tmp_path / "raw"), str(tmp_path / "tables")
+    write_shop(spark, source)
+    assert jobs.load_products(spark, source, folder).count() == 2
+    written = StepTables(spark, folder).folders("load_products")
+    jobs.load_products(spark, source, folder)
+    assert StepTables(spark, folder).folders("load_products") == written
+    more = spark.createDataFrame([(3, "Toys", "A ball", money("5.00"), money("1.00"))], RAW_SCHEMAS["products"])
+    more.write.mode("append").parquet(f"{source}/products.parquet")
+    # A writer that stopped half-way leaves a step file without an end.
+    (tmp_path / "tables" / "_steps" / "00000002.json").write_text('{"tables": {"load_pro')
+    assert jobs.load_products(spark, source, folder).count() == 3
+    assert jobs.load_products(spark, source, folder).count() == 3
