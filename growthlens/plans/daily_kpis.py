@@ -118,10 +118,12 @@ def _affected_dates(store: StepTables, news: dict[str, DataFrame], everything: C
 
 def _figures(spark: SparkSession, dates: list, everything: Callable[[str], DataFrame]) -> DataFrame:
     """The row of each of ``dates``, from the rows about them alone."""
+    chosen = f"kpi_date IN ({', '.join(f"DATE'{d}'" for d in dates)})"
+
     def about(table: str) -> DataFrame:
-        return everything(table).where(F.col("kpi_date").isin(dates))
+        return everything(table).where(chosen)
 
-    lines = everything("purchase_lines").where(F.col("kpi_date").isin(dates) | F.col("kpi_date").isNull())
+    lines = everything("purchase_lines").where(f"{chosen} OR kpi_date IS NULL")
     orders = build_order_facts(clean.merge_purchase_changes(about("purchases")), clean.clean_purchase_lines(lines),
                                everything("products").dropDuplicates(["product_id"]))
     parts = [
