@@ -21,6 +21,7 @@ from growthlens.operators import (
     approximate,
     cohorts,
     engagement,
+    intervals,
     models,
     monetization,
     propensity,
@@ -104,6 +105,7 @@ conversion_funnel_by_channel = _job(acquisition.conversion_funnel_by_channel)
 time_to_first_purchase = _job(acquisition.time_to_first_purchase)
 marketing_kpi_report = _published("marketing_kpi_report", "Delivery, cost, acquisition and value per campaign.")
 channel_scorecard = _published("channel_scorecard", "Spend, cost, value and viability per channel.")
+channel_metric_intervals = _job(intervals.channel_metric_intervals)
 matured_channel_value = _job(acquisition.matured_channel_value)
 
 # Engagement.
