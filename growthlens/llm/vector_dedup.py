@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from growthlens.llm.components import connected_components
 from growthlens.llm.storage import saved
 
-#: Vectors to fit centroids on, vectors a cell should hold, rows of a block.
-FIT_SAMPLE, CELL_SIZE, BLOCK_ROWS = 20_000, 20_000, 2_048
+#: Vectors to fit centroids on and rows of a block.
+FIT_SAMPLE, BLOCK_ROWS = 20_000, 2_048
+#: More centroids than this can't be fitted on such a sample; cells then grow.
 MOST_CELLS = 1_024
 
 
+def cell_count(vectors: int) -> int:
+    """Cells for so many vectors: more of them as cells get fuller."""
+    return min(MOST_CELLS, math.ceil(math.sqrt(vectors) / 8) + 1) if vectors else 0
+
+
 def fit_centroids(unit: np.ndarray, cells: int, passes: int = 10) -> np.ndarray:
     """Spherical k-means: unit centroids that maximise the cosine to members."""
     rng = np.random.default_rng(11)
@@ -107,12 +113,11 @@ def _compare(distinct: DataFrame, least_cosine: float) -> DataFrame:
     lengths = distinct.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"))
     main = lengths.orderBy(F.desc("n"), "dims").first()
     dims, n = (main["dims"], main["n"]) if main else (0, 0)
-    cells = min(MOST_CELLS, math.ceil(n / CELL_SIZE))
     centroids = None
-    if cells > 1:
+    if n:
         drawn = distinct.where((F.size("embedding") == dims)
                                & (F.pmod(F.xxhash64("first"), F.lit(1_000_000)) / 1_000_000 < FIT_SAMPLE / n))
-        centroids = fit_centroids(_unit(drawn.select("embedding").toPandas()["embedding"]), cells)
+        centroids = fit_centroids(_unit(drawn.select("embedding").toPandas()["embedding"]), cell_count(n))
     reach = math.sqrt(max(0.0, 2 - 2 * least_cosine))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

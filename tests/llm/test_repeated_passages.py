@@ -55,12 +55,19 @@ def test_removes_what_a_search_finds(spark, documents, seed):
     assert sum(g.sum() for g in gone) > 5_000
 
 
-def test_crowded_groups_and_sliced_texts_change_nothing(spark, documents, monkeypatch):
+def test_crowded_groups_change_nothing(spark, documents, monkeypatch):
     monkeypatch.setattr(repeated_passages, "CROWDED", 3)
-    monkeypatch.setattr(repeated_passages, "SLICE", 1_000)
     check(spark, documents, made_up_corpus(3))
 
 
+def test_passages_across_slices_of_a_long_text(spark, documents):
+    draw = random.Random(6)
+    long = "".join(draw.choice("abcdefgh ") for _ in range(2 * repeated_passages.SLICE + 5_000))
+    edge = repeated_passages.SLICE
+    gone = check(spark, documents, [long, f"x{long[edge - 150:edge + 120]}y", long[2 * edge - 10:2 * edge + 300]])
+    assert gone[0].sum() == 270 + 310
+
+
 def test_no_documents(spark, documents):
     assert repeated_passages.remove_repeats(documents(["x"]).limit(0)).collect() == []
 

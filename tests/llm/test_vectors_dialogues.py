@@ -8,9 +8,10 @@ from growthlens.llm.dialogue_views import rotate_perspectives
 from tests.llm.test_components_simhash import smallest_reachable
 
 
-@pytest.mark.parametrize("cell_size, block", [(20_000, 2_048), (60, 16)])
-def test_groups_equal_exhaustive_comparison(spark, monkeypatch, cell_size, block):
-    monkeypatch.setattr(vector_dedup, "CELL_SIZE", cell_size)
+@pytest.mark.parametrize("cells, block", [(None, 2_048), (12, 16)])
+def test_groups_equal_exhaustive_comparison(spark, monkeypatch, cells, block):
+    if cells:
+        monkeypatch.setattr(vector_dedup, "cell_count", lambda vectors: cells)
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", block)
     rng = np.random.default_rng(2)
     base = rng.standard_normal((120, 6))
@@ -32,6 +33,11 @@ def test_groups_equal_exhaustive_comparison(spark, monkeypatch, cell_size, block
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_small_tables_have_cells_too():
+    counts = [vector_dedup.cell_count(n) for n in (1, 500, 20_000, 1_000_000)]
+    assert counts == sorted(counts) and 2 <= counts[0] < counts[-1]
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_dedup.near_duplicates(frame).collect() == []
