@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.byte_level import load_ranks
+from growthlens.llm.storage import saved
 
 FEATURES, DIMENSIONS, BITS = 1024, 4, 15
 #: Projected unit vectors stay within this distance of the origin in practice.
@@ -158,8 +159,9 @@ def pack_along_curve(docs: DataFrame, ranks_file: str, capacity: int = 1024,
         yield from _as_batch(filler.finish())
 
     order = ["position", "doc_id", "first"]
-    placed = docs.select("doc_id", "text").mapInArrow(
-        place, "position long, doc_id long, first long, total long, ids binary")
+    # Stored, since dealing out by range reads its input twice.
+    placed = saved(docs.select("doc_id", "text").mapInArrow(
+        place, "position long, doc_id long, first long, total long, ids binary"), "placed-tokens")
     along = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     return along.select("doc_id", "first", "total", "ids").mapInArrow(fill, PIECES)
 
