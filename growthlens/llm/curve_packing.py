@@ -161,7 +161,7 @@ def pack_along_curve(docs: DataFrame, ranks_file: str, capacity: int = 1024,
     order = ["position", "doc_id", "first"]
     # Stored, since dealing out by range reads its input twice.
     placed = saved(docs.select("doc_id", "text").mapInArrow(
-        place, "position long, doc_id long, first long, total long, ids binary"), "placed-tokens")
+        place, "position long, doc_id long, first long, total long, ids binary"), "placed-tokens", compression="zstd")
     along = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     return along.select("doc_id", "first", "total", "ids").mapInArrow(fill, PIECES)
 

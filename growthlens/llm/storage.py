@@ -17,12 +17,12 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and return the table read back.
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` once, with Parquet ``options``, and return the table read back.
 
     Cuts the lineage: later stages, retries after lost executors and repeated
     uses read the table instead of computing it again.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
