@@ -439,9 +439,8 @@ def ordered_funnel_by_event_type(t: ShopTables,
 
     Each step is one aggregate over that step's events joined to the users
     who passed the step before (one row per user-day), so every event is
-    shuffled once, in its own step. A user-day with very many events is cut
-    down by partial aggregation, and adaptive execution splits its join
-    partition; no user-day is ever held whole by one task.
+    shuffled once, in its own step. One step's events of a user-day meet in one
+    task, since the aggregation by user-day follows the join directly.
     """
     steps = list(steps)
     day_keys = ["user_id", "activity_date"]
