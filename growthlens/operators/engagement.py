@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import month_start, ratio
@@ -437,35 +437,34 @@ def ordered_funnel_by_event_type(t: ShopTables,
     passed at the earliest such event, which reaches every step that any
     ordering of the day's events could reach.
 
-    Each step is one aggregate over that step's events joined to the users
-    who passed the step before (one row per user-day), so every event is
-    shuffled once, in its own step. One step's events of a user-day meet in one
-    task, since the aggregation by user-day follows the join directly.
+    Events are first reduced per user and minute to what the minute does to a
+    user in the funnel: for each step passed so far, the step passed afterwards.
+    A user-day is then at most 1,440 such rows, applied in order, so no task
+    holds a busy user's raw events of a whole day.
     """
     steps = list(steps)
-    day_keys = ["user_id", "activity_date"]
-    events = (t.activity.where(F.col("event_type").isin(steps))
-              .select(*day_keys, "event_type", "event_ts"))
-    passed = (events.where(F.col("event_type") == steps[0])
-              .groupBy(*day_keys).agg(F.min("event_ts").alias("passed_at")))
-    passes = [passed.select("activity_date", F.lit(0).alias("step"))]
-    for i, step in enumerate(steps[1:], start=1):
-        passed = (
-            events.where(F.col("event_type") == step)
-            .join(passed.withColumnRenamed("passed_at", "previous_at"), day_keys)
-            .where(F.col("event_ts") >= F.col("previous_at"))
-            .groupBy(*day_keys).agg(F.min("event_ts").alias("passed_at"))
-        )
-        passes.append(passed.select("activity_date", F.lit(i).alias("step")))
-    ordered = passes[0]
-    for more in passes[1:]:
-        ordered = ordered.unionByName(more)
-    through = ordered.groupBy("activity_date").agg(
-        *[F.count_if(F.col("step") == i).alias(f"f{i}") for i in range(len(steps))])
-    daily = _step_flags(t, steps).groupBy("activity_date").agg(
+    number = F.array_position(F.array(*map(F.lit, steps)), F.col("event_type")).cast("int")
+    minutes = t.activity.withColumn("step", number).groupBy(
+        "user_id", "activity_date", (F.hour("event_ts") * 60 + F.minute("event_ts")).alias("minute")
+    ).agg(
+        # Sorted by time, then step: one instant can pass several steps in order.
+        F.sort_array(F.collect_set(F.when(F.col("step") > 0, F.struct("event_ts", "step")))).alias("events"),
+        *[F.max((F.col("event_type") == s).cast("int")).alias(f"s{i}") for i, s in enumerate(steps)],
+    )
+
+    def after(passed: int) -> Column:
+        return F.aggregate("events", F.lit(passed),
+                           lambda at, e: F.when(e["step"] == at + 1, at + 1).otherwise(at))
+
+    moves = F.when(F.size("events") > 0, F.struct(
+        "minute", F.array(*[after(passed) for passed in range(len(steps) + 1)]).alias("to")))
+    days = minutes.withColumn("moves", moves).groupBy("user_id", "activity_date").agg(
+        F.sort_array(F.collect_list("moves")).alias("moves"),
+        *[F.max(f"s{i}").alias(f"s{i}") for i in range(len(steps))],
+    ).withColumn("passed", F.aggregate("moves", F.lit(0), lambda at, m: m["to"][at]))
+    daily = days.groupBy("activity_date").agg(
         F.count(F.lit(1)).alias("active_users"),
         *[F.sum(f"s{i}").alias(f"u{i}") for i in range(len(steps))],
+        *[F.count_if(F.col("passed") > i).alias(f"f{i}") for i in range(len(steps))],
     )
-    days = (observed_days(daily).join(daily, "activity_date", "left")
-            .join(through, "activity_date", "left").na.fill(0))
-    return _funnel_rows(days, steps)
+    return _funnel_rows(observed_days(daily).join(daily, "activity_date", "left").na.fill(0), steps)

@@ -59,7 +59,8 @@ def test_event_windows_are_partitioned_by_user_and_slice(spark, folder):
 
 def test_ordered_funnel_holds_no_user_day_in_a_window(spark, folder):
     plan = plan_of(jobs.ordered_funnel_by_event_type(spark, folder))
-    assert "Window" not in plan
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning(user_id" in plan and "minute" in plan
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and not any("page" in s or "platform" in s for s in schemas)
 
