@@ -27,6 +27,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from growthlens.session import path_exists
 from growthlens.streaming.common import (
     instant,
     read_change_log,
@@ -69,7 +70,7 @@ def start_user_days(spark: SparkSession, landing_dir: str, target: str, checkpoi
     However late or out of order a file arrives, its events count.
     """
     events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
-    return start_change_log(user_day_events(events), DataFrame.distinct, target, checkpoint,
+    return start_change_log(user_day_events(events), DataFrame.distinct, DataFrame.distinct, target, checkpoint,
                             "user_days", available_now)
 
 
@@ -106,7 +107,8 @@ def start_activity_dau(spark: SparkSession, landing_dir: str, target: str, check
     events = read_stream(spark, landing_dir, "activity", max_files_per_trigger)
     in_time = _known(events).where(in_time_for_dau()).select(
         "user_id", F.to_date("event_ts").alias("activity_date"))
-    return start_change_log(in_time, DataFrame.distinct, target, checkpoint, "activity_dau", available_now)
+    return start_change_log(in_time, DataFrame.distinct, DataFrame.distinct, target, checkpoint,
+                            "activity_dau", available_now)
 
 
 def activity_dau_table(spark: SparkSession, target: str) -> DataFrame:
@@ -210,7 +212,8 @@ def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def sessions_table(spark: SparkSession, target: str, checkpoint: str | None = None) -> DataFrame:
     """Closed sessions; with ``checkpoint``, also the sessions still open."""
-    closed = read_change_log(spark, target, SESSION_SINK).select(*SESSION_SINK.names)
+    closed = (spark.read.schema(SESSION_SINK).parquet(target) if path_exists(spark, target)
+              else spark.createDataFrame([], SESSION_SINK))
     if checkpoint:
         closed = closed.unionByName(open_sessions(spark, checkpoint))
     return _with_duration(closed)

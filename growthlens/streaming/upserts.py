@@ -35,9 +35,14 @@ from growthlens.streaming.common import (
     start_change_log,
 )
 
+def _all_times() -> F.Column:
+    """Distinct times over all partials of a key."""
+    return F.array_distinct(F.flatten(F.collect_list("times")))
+
+
 def _distinct_times() -> F.Column:
-    """Number of distinct times over all partials of a key."""
-    return F.size(F.array_distinct(F.flatten(F.collect_list("times")))).cast("bigint")
+    return F.size(_all_times()).cast("bigint")
+
 
 # -- ad reports ----------------------------------------------------------------
 
@@ -63,12 +68,17 @@ def _ad_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merge_ad_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("campaign_id", "stat_date").agg(
+        F.max_by("latest", "latest.reported_at").alias("latest"), _all_times().alias("times"))
+
+
 def start_ad_stats_upsert(spark: SparkSession, landing_dir: str, target: str,
                           checkpoint: str, available_now: bool = False,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert arriving ad reports by campaign and day."""
     reports = read_stream(spark, landing_dir, "ad_stats", max_files_per_trigger)
-    return start_change_log(reports, _ad_partials, target, checkpoint,
+    return start_change_log(reports, _ad_partials, _merge_ad_partials, target, checkpoint,
                             "ad_stats_upsert", available_now)
 
 
@@ -123,12 +133,17 @@ def _order_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merge_order_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("order_id").agg(
+        F.max_by("latest", "latest.updated_at").alias("latest"), _all_times().alias("times"))
+
+
 def start_order_state(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                       available_now: bool = False,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert arriving order changes by order id."""
     changes = read_stream(spark, landing_dir, "purchases", max_files_per_trigger)
-    return start_change_log(changes, _order_partials, target, checkpoint,
+    return start_change_log(changes, _order_partials, _merge_order_partials, target, checkpoint,
                             "order_state", available_now)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from growthlens.operators import sessions
 from growthlens.sources.raw import RAW_SCHEMAS
-from growthlens.streaming import activity, upserts
+from growthlens.streaming import activity, common, upserts
 from tests.shop import AD_STATS, PURCHASES, shop_tables
 
 T0 = dt.datetime(2024, 5, 1, 10, 0)
@@ -111,3 +111,43 @@ def test_hourly_orders_follow_latest_status(spark, tmp_path):
     assert rows[dt.datetime(2024, 1, 3, 10, 0)] == (1, 0)
     assert rows[dt.datetime(2024, 1, 30, 20, 0)] == (1, 1)
     assert sum(v[0] for v in rows.values()) == 6
+
+
+def test_finished_batches_are_folded_into_runs(spark, tmp_path):
+    """Folding by threes: a reader opens the longest runs and the batches after them."""
+    target = str(tmp_path / "log")
+    write = common.change_log_writer(target, type(spark.range(1)).distinct, type(spark.range(1)).distinct, fold=3)
+
+    def opened():
+        return [path.rsplit("/", 1)[1] for path in common.log_parts(spark, target)]
+
+    def ids():
+        schema = spark.range(1).schema
+        return sorted(r.id for r in common.read_change_log(spark, target, schema).distinct().collect())
+
+    for n in range(10):
+        write(spark.range(n, n + 2), n)
+        if n == 4:
+            assert opened() == ["batches=0-3", "batch_id=3", "batch_id=4"]
+        assert ids() == list(range(n + 2))
+    assert opened() == ["batches=0-9", "batch_id=9"]
+    # A batch that is run again after a stop changes nothing, nor does a run that was cut off.
+    write(spark.range(9, 11), 9)
+    assert opened() == ["batches=0-9", "batch_id=9"] and ids() == list(range(11))
+    (tmp_path / "log/_runs/batches=0-9/_SUCCESS").unlink()
+    assert opened() == ["batches=0-3", "batches=3-6", "batch_id=6", "batch_id=7", "batch_id=8", "batch_id=9"]
+    assert ids() == list(range(11))
+    write(spark.range(9, 11), 9)
+    assert opened() == ["batches=0-9", "batch_id=9"] and ids() == list(range(11))
+
+
+def test_merged_order_changes_keep_the_latest_and_all_times(spark):
+    changes = spark.createDataFrame(PURCHASES, RAW_SCHEMAS["purchases"])
+    once = upserts._order_partials(changes)
+    parts = [upserts._order_partials(changes.where(f"order_id % 2 = {i} or status = 'paid'")) for i in (0, 1)]
+    merged = upserts._merge_order_partials(parts[0].unionByName(parts[1]))
+
+    def rows(partials):
+        return sorted((r.order_id, r.latest, sorted(r.times)) for r in partials.collect())
+
+    assert rows(merged) == rows(once)
