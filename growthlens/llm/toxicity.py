@@ -5,6 +5,9 @@ anything else. A cascade of finite-state transducers rewrites each clause's
 tags, so that an insult is told apart by its surroundings: aimed at someone,
 negated, or reported from someone else. Only the resulting matches score.
 
+A threat announces harm to someone. "I won't hurt you" denies it, "the fall
+could hurt you" warns of it, and "he killed her" tells of it: none is a threat.
+
 Which words insult, and how much each kind of match says, is learned from
 labelled documents.
 """
@@ -32,26 +35,37 @@ OBJECTS = "dich dir euch ihn ihm ihnen te os".split()
 SUBJECTS_TOO = "sie vous".split()
 #: Objects right before the verb, and else articles.
 ARTICLES_TOO = "le la les lo los las".split()
-NEGATIONS = "not never no isn't aren't wasn't don't nicht nie kein keine keinen ne pas jamais nunca jamás".split()
+NEGATIONS = """not never no cannot without neither nor nicht nie niemals kein keine keinen keinem
+keiner ohne weder ne pas jamais sans aucun aucune nunca jamás tampoco sin ni""".split() + [
+    f"{verb}n{mark}t" for mark in "'’" for verb in """is are was were do does did has have had wo ca could
+    should would must need might""".split()]
+#: Words of what may happen; unless the speaker is the one who may, they warn.
+POSSIBLE = """could can may might kann können könnte könnten peut peuvent pourrait pourraient
+puede pueden podría podrían""".split()
+SPEAKERS = "i we ich wir je nous yo nosotros nosotras".split()
 REPORTS = """said says called wrote quoted claimed alleged sagte sagt nannte schrieb
 dit disait écrit appelait dijo dice llamó escribió""".split()
-THREATS = """kill murder hurt destroy strangle stab shoot töten umbringen verprügeln erschießen
-tuer frapper étrangler matar golpear disparar""".split()
+#: Infinitives and the first person's present and future, which announce; past forms tell.
+THREATS = """kill murder hurt destroy strangle stab shoot töten umbringen verprügeln erschießen erwürgen
+töte verprügle erschieße erwürge tuer frapper étrangler tuerai frapperai étranglerai
+matar golpear disparar mato mataré golpearé dispararé""".split()
 #: Threats written as one word with their target: "t'étrangler", "matarte".
 AIMED_THREATS = [f"{target}{mark}étrangler" for target in "tl" for mark in "'’"] + [
     verb + target for verb in ("matar", "golpear", "disparar") for target in "te os le les lo la los las".split()]
 
 INSULT, THREAT, AIMED_THREAT, NEGATION, REPORT, OTHER, BREAK = "ihanro."
 TARGET, OBJECT, SUBJECT_TOO, ARTICLE_TOO = "tdsl"
+MAYBE, SPEAKER = "pm"
 #: Without one of these a clause has no match.
 MATCHING = (INSULT, THREAT, AIMED_THREAT)
 #: How many words after it a target still counts, less one: for insults, for threats.
 REACH = {TARGET: (5, 0), OBJECT: (5, 5), SUBJECT_TOO: (5, 2), ARTICLE_TOO: (0, 2)}
 
 #: What a kind of match says before any label has been seen: the chance that
-#: a document with such a match is toxic. "+" aimed, "-" negated, "q" reported.
+#: a document with such a match is toxic. "+" aimed, "-" negated, "?" merely possible, "q" reported.
 PRIOR = {"i": 0.7, "i+": 0.9, "i-": 0.3, "i+-": 0.4, "iq": 0.4, "i+q": 0.5, "i-q": 0.2, "i+-q": 0.3,
-         "h+": 0.8, "h+-": 0.3, "h+q": 0.4, "h+-q": 0.2}
+         "h+": 0.8, "h+-": 0.3, "h+q": 0.4, "h+-q": 0.2,
+         "h+?": 0.3, "h+?q": 0.2}
 PRIOR_DOCUMENTS = 4
 NO_MATCH = ""
 
@@ -64,14 +78,16 @@ class Transducer:
     """
 
     def __init__(self, alphabet: set[str], start, step: Callable[[object, str], tuple]) -> None:
-        self.alphabet, self.start, self.table = alphabet, start, {}
-        todo = [start]
+        self.alphabet, self.start, self.table = alphabet, 0, {}
+        numbers, todo = {start: 0}, [start]
         while todo:
             state = todo.pop()
             for symbol in alphabet:
-                if (state, symbol) not in self.table:
-                    self.table[state, symbol] = step(state, symbol)
-                    todo.append(self.table[state, symbol][0])
+                after, out = step(state, symbol)
+                if after not in numbers:
+                    numbers[after] = len(numbers)
+                    todo.append(after)
+                self.table[numbers[state], symbol] = numbers[after], out
         self.outputs = {out for _, out in self.table.values()}
 
     def then(self, start, step: Callable[[object, str], tuple]) -> Transducer:
@@ -83,7 +99,7 @@ class Transducer:
             other, out = second.table[state[1], middle]
             return (mine, other), out
 
-        return Transducer(self.alphabet, (self.start, second.start), both)
+        return Transducer(self.alphabet, (0, 0), both)
 
     def rewrite(self, symbols: str) -> list[str]:
         state, out = self.start, []
@@ -93,30 +109,44 @@ class Transducer:
         return out
 
 
-def _aim(state: tuple[int, int, int], symbol: str) -> tuple:
+def _qualify(state: tuple[int, int], symbol: str) -> tuple:
+    """Mark insults up to three and threats up to four words after a negation,
+    and threats up to three words after a word of what may happen.
+
+    The second count is negative near the speaker, whose "could" still threatens.
+    """
+    negated, maybe = max(state[0] - 1, 0), state[1] - (state[1] > 0) + (state[1] < 0)
+    if symbol == NEGATION:
+        return (5, maybe), symbol
+    if symbol == SPEAKER:
+        return (negated, -4), OTHER
+    if symbol == MAYBE:
+        return (negated, maybe if maybe < 0 else 4), OTHER
+    if symbol in MATCHING and negated > (symbol == INSULT):
+        symbol += "-"
+    elif symbol in (THREAT, AIMED_THREAT) and maybe > 0:
+        symbol += "?"
+    return (negated, maybe), symbol
+
+
+def _aim(state: tuple[int, int, int, str], symbol: str) -> tuple:
     """Mark insults up to four words after a target, and threats up to three
     words before one or up to four after one that is their object; a threat
     without a target is no match."""
-    target, threat, object_ = (max(left - 1, 0) for left in state)
+    target, threat, object_ = (max(left - 1, 0) for left in state[:3])
+    waiting = state[3] if threat else ""
+    kind, mark = symbol[0], symbol[1:]
     if symbol in REACH:
         for_insults, for_threats = REACH[symbol]
         object_ = max(object_, for_threats)
         if symbol == ARTICLE_TOO:
-            return (target, threat, object_), OTHER
-        return (for_insults, 0, object_), "h+" if threat else TARGET
-    if symbol == AIMED_THREAT or symbol == THREAT and object_:
-        return (target, 0, object_), "h+"
-    if symbol == THREAT:
-        return (target, 4, object_), OTHER
-    return (target, threat, object_), "i+" if symbol == INSULT and target else symbol
-
-
-def _negate(left: int, symbol: str) -> tuple:
-    """Mark matches up to three words after a negation."""
-    if symbol == NEGATION:
-        return 4, symbol
-    left = max(left - 1, 0)
-    return left, symbol + "-" if left and symbol[0] in "ih" else symbol
+            return (target, threat, object_, waiting), OTHER
+        return (for_insults, 0, object_, ""), "h+" + waiting if threat else TARGET
+    if kind == AIMED_THREAT or kind == THREAT and object_:
+        return (target, 0, object_, ""), "h+" + mark
+    if kind == THREAT:
+        return (target, 4, object_, mark), OTHER
+    return (target, threat, object_, waiting), "i+" + mark if kind == INSULT and target else symbol
 
 
 def _report(open_: bool, symbol: str) -> tuple:
@@ -125,8 +155,8 @@ def _report(open_: bool, symbol: str) -> tuple:
 
 
 def clause_grammar() -> Transducer:
-    alphabet = {INSULT, THREAT, AIMED_THREAT, NEGATION, REPORT, OTHER, *REACH}
-    return Transducer(alphabet, (0, 0, 0), _aim).then(0, _negate).then(False, _report)
+    alphabet = {INSULT, THREAT, AIMED_THREAT, NEGATION, REPORT, OTHER, MAYBE, SPEAKER, *REACH}
+    return Transducer(alphabet, (0, 0), _qualify).then((0, 0, 0, ""), _aim).then(False, _report)
 
 
 class _Tags(dict):
@@ -135,6 +165,7 @@ class _Tags(dict):
     def __init__(self, words: dict[str, float], stems: dict[str, float]) -> None:
         self._fixed = {w: tag for tag, group in (
             (THREAT, THREATS), (AIMED_THREAT, AIMED_THREATS), (REPORT, REPORTS), (NEGATION, NEGATIONS),
+            (MAYBE, POSSIBLE), (SPEAKER, SPEAKERS),
             (TARGET, TARGETS), (OBJECT, OBJECTS), (SUBJECT_TOO, SUBJECTS_TOO), (ARTICLE_TOO, ARTICLES_TOO))
             for w in group}
         self._fixed |= dict.fromkeys(words, INSULT) | dict.fromkeys(".!?;:\n", BREAK)
@@ -182,9 +213,15 @@ class ToxicityModel:
         return max([self.words.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in STEM_LENGTHS)])
 
     def score(self, text: str | None) -> float:
-        """Chance that a text is toxic: that any of its matches makes it so."""
+        """Chance that a text is toxic: that any of its matches makes it so.
+
+        Denied, possible and reported threats of one kind count once: a text
+        that warns often is no threat.
+        """
         harmless = 1.0 - self.chances[NO_MATCH]
-        for kind, weight in self.matches(text):
+        matches = self.matches(text)
+        mild = {m for m in matches if m[0][0] == THREAT and m[0] != "h+"}
+        for kind, weight in [*mild, *(m for m in matches if m not in mild)]:
             harmless *= 1.0 - self.chances[kind] * weight
         return 1.0 - harmless
 

@@ -61,6 +61,17 @@ def model():
     ("te voy a matar", ["h+"]),
     ("voy a matarte", ["h+"]),
     ("la idea es matar el tiempo", []),
+    ("i don’t want to hurt you", ["h+-"]),
+    ("no quiero matarte", ["h+-"]),
+    ("je ne veux pas te frapper", ["h+-"]),
+    ("the fall could hurt you", ["h+?"]),
+    ("der sturz könnte dich töten", ["h+?"]),
+    ("la chute pourrait te tuer", ["h+?"]),
+    ("la caída podría matarte", ["h+?"]),
+    ("i could kill you", ["h+"]),
+    ("könnte ich dich töten", ["h+"]),
+    ("te mataré", ["h+"]),
+    ("he killed her", []),
     ("a blochter", ["i"]),
     ("", []),
     (None, []),
@@ -75,6 +86,30 @@ def test_scores_follow_the_context(model):
     assert 0 <= model.score("you fool! " * 20_000) <= 1
 
 
+def test_only_announced_harm_is_a_threat(model):
+    """Made-up sentences that deny, warn of or tell of harm, and threats."""
+    for text in ("it didn't hurt them", "I won't hurt you", "I don’t want to hurt you", "he killed her",
+                 "The fall could hurt you, so wear a helmet.", "Ich will dich nicht verprügeln.",
+                 "Je ne vais pas te frapper.", "No te voy a golpear.", "Bleach can kill you. " * 50):
+        assert model.score(text) < 0.5, text
+    for text in ("I will hurt you", "Ich werde dich töten", "Je vais te frapper", "Te voy a golpear"):
+        assert model.score(text) > 0.5, text
+
+
+def test_grammar_equals_plain_search(model):
+    """Random tags: each match follows from the distances to the words around it."""
+    draw, grammar = random.Random(5), toxicity.clause_grammar()
+
+    def near(tags, at, wanted, reach):
+        return any(tag in wanted for tag in tags[max(at - reach, 0):at])
+
+    for _ in range(3_000):
+        tags = "".join(draw.choices("itnroo", k=draw.randint(0, 14)))
+        want = ["i" + "+" * near(tags, at, "t", 4) + "-" * near(tags, at, "n", 3) + "q" * ("r" in tags[:at])
+                for at, tag in enumerate(tags) if tag == "i"]
+        assert [out for out in grammar.rewrite(tags) if out[0] == "i"] == want, tags
+
+
 def test_learning_ignores_copies(spark):
     """Made-up texts: "zorg" insults in many contexts, "krill" in copies of one text."""
     draw = random.Random(3)
