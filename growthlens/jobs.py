@@ -22,9 +22,12 @@ from growthlens.operators import (
     cohorts,
     engagement,
     intervals,
+    journeys,
     models,
     monetization,
+    overlap,
     propensity,
+    recommendations,
     sessions,
     survival,
 )
@@ -60,6 +63,18 @@ def _published(name: str, doc: str) -> Callable[..., DataFrame]:
     return run
 
 
+def _stored(operator: Callable[[ShopTables], DataFrame]) -> Callable[..., DataFrame]:
+    """A job that writes its result to a new table and returns that."""
+    def run(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+        path = folder or _new_folder(spark, operator.__name__)
+        operator(ShopTables.from_raw(spark, source_dir)).write.mode("error").parquet(path)
+        return spark.read.parquet(path)
+
+    run.__name__ = run.__qualname__ = operator.__name__
+    run.__doc__ = operator.__doc__
+    return run
+
+
 # Clean tables.
 load_campaigns = _published("load_campaigns", "Clean campaign dimension.")
 load_ad_stats = _published("load_ad_stats", "Clean ad stats: latest valid restatement per campaign-day.")
@@ -89,6 +104,7 @@ ctr = _job(advertising.ctr)
 daily_ad_performance = _job(advertising.daily_ad_performance)
 campaign_pacing = _job(advertising.campaign_pacing)
 ad_efficiency_rollup = _job(advertising.ad_efficiency_rollup)
+alert_ad_anomalies = _stored(advertising.alert_ad_anomalies)
 
 # Acquisition.
 attribute_users = _job(acquisition.attribute_users)
@@ -166,6 +182,11 @@ sessionize_activity = _published("sessionize_activity", "Sessions of every user.
 session_summary_daily = _job(sessions.session_summary_daily)
 platform_engagement = _job(sessions.platform_engagement)
 
+# Ways to an order.
+last_event_before_order = _job(journeys.last_event_before_order)
+product_view_conversion = _job(journeys.product_view_conversion)
+search_terms = _job(journeys.search_terms)
+
 # Approximate metrics.
 approx_dau = _job(approximate.approx_dau)
 approx_mau = _job(approximate.approx_mau)
@@ -174,18 +195,23 @@ approx_order_value_quantiles = _job(approximate.approx_order_value_quantiles)
 approx_top_products = _job(approximate.approx_top_products)
 approx_distinct_buyers_by_category = _job(approximate.approx_distinct_buyers_by_category)
 
+
+def approx_active_overlap(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Add summaries of the events in ``source_dir`` to those in ``folder``, and estimate
+    from the stored summaries alone how many active users each two months share or lose."""
+    path = folder or _new_folder(spark, "active-user-summaries")
+    overlap.summarize_days(read_raw(spark, source_dir, "activity")).write.mode("append").parquet(path)
+    return overlap.overlap_of_months(spark.read.parquet(path))
+
+
 # Models.
 retention_curve_fit = _job(models.retention_curve_fit)
 ltv_forecast = _job(models.ltv_forecast)
 behavior_clusters = _job(models.behavior_clusters)
 seasonal_decomposition = _job(models.seasonal_decomposition)
 
-
-def score_purchase_propensity(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every user's probability to buy in the next 30 days, and return it."""
-    path = folder or _new_folder(spark, "purchase-propensity")
-    propensity.score_purchase_propensity(ShopTables.from_raw(spark, source_dir)).write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+score_purchase_propensity = _stored(propensity.score_purchase_propensity)
+recommend_products = _stored(recommendations.recommend_products)
 
 # Monitoring.
 data_quality_report = _published("data_quality_report", "Counts of dirty rows in every raw table.")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import label_or, ratio
@@ -153,3 +153,33 @@ def ad_efficiency_rollup(t: ShopTables) -> DataFrame:
         ratio(F.col("spend") * 1000, "impressions").alias("cpm"),
         ratio("spend", "clicks").alias("cpc"),
         ratio("clicks", "impressions").alias("ctr"))
+
+
+def _median(values: Column) -> Column:
+    """The median of a non-empty array; of an even number, the mean of the middle two."""
+    ordered, size = F.array_sort(values), F.size(values)
+    upper = F.element_at(ordered, F.floor(size / 2).cast("int") + 1)
+    lower = F.element_at(ordered, F.floor((size + 1) / 2).cast("int"))
+    return (lower + upper) / 2
+
+
+def alert_ad_anomalies(t: ShopTables, days: int = 28, least: int = 14, spreads: float = 5) -> DataFrame:
+    """Campaign days whose spend, CPM, CPC or CTR breaks from the campaign's usual level.
+
+    The usual level is the median of the ``days`` before, if at least ``least`` of them
+    have the figure; a value is reported when it lies more than ``spreads`` times the
+    median absolute deviation from it. Later reports of other days never change an alert.
+    """
+    figures = t.ad_stats.select(
+        "campaign_id", "stat_date", F.col("spend").cast("double").alias("spend"),
+        ratio(F.col("spend") * 1000, "impressions").alias("cpm"), ratio("spend", "clicks").alias("cpc"),
+        ratio("clicks", "impressions").alias("ctr"),
+    ).unpivot(["campaign_id", "stat_date"], ["spend", "cpm", "cpc", "ctr"], "metric", "value").where("value IS NOT NULL")
+    before = Window.partitionBy("campaign_id", "metric").orderBy(F.unix_date("stat_date")).rangeBetween(-days, -1)
+    return (
+        figures.withColumn("earlier", F.collect_list("value").over(before)).where(F.size("earlier") >= least)
+        .withColumn("expected", _median(F.col("earlier")))
+        .withColumn("spread", _median(F.transform("earlier", lambda v: F.abs(v - F.col("expected")))))
+        .where(F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread"))
+        .select("campaign_id", "stat_date", "metric", "value", "expected", "spread")
+    )

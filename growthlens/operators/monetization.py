@@ -492,16 +492,21 @@ def month_close_restatement(t: ShopTables, close_day: int = 6) -> DataFrame:
     return total.select("month", *amounts[:2], change("spend"), *amounts[2:], change("revenue"))
 
 
+def basket_items(t: ShopTables) -> DataFrame:
+    """Which catalogue products each paid order holds, each product once."""
+    known = t.products.select("product_id")
+    paid = t.orders.where("is_paid").select("order_id")
+    return (t.lines.select("order_id", "product_id").distinct()
+            .join(known, "product_id", "left_semi").join(paid, "order_id", "left_semi"))
+
+
 def product_companions(t: ShopTables, most: int = 5) -> DataFrame:
     """The products most often bought with each product, with confidence and lift.
 
     Each pair of a basket is counted once, smaller id first, and mirrored only
     after counting. A basket holds a product once, however many lines it has.
     """
-    known = t.products.select("product_id")
-    paid = t.orders.where("is_paid").select("order_id")
-    items = (t.lines.select("order_id", "product_id").distinct()
-             .join(known, "product_id", "left_semi").join(paid, "order_id", "left_semi"))
+    items = basket_items(t)
     holding = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     baskets = items.agg(F.count_distinct("order_id").alias("n"))
     other = items.select("order_id", F.col("product_id").alias("companion_id"))

@@ -138,6 +138,13 @@ class _Publisher:
         return self.spark.read.parquet(final).select(df.columns)
 
 
+def unwritten_table(t: ShopTables, name: str) -> DataFrame:
+    """The clean, fact, session or report table ``name``, computed from the tables of ``t``."""
+    attribute = (CLEAN_TABLES | FACT_TABLES).get(name)
+    reports = REPORTS | {"sessionize_activity": sessions.sessionize_activity}
+    return getattr(t, attribute) if attribute else reports[name](t)
+
+
 def publish_table(spark: SparkSession, source_dir: str, name: str, folder: str) -> DataFrame:
     """Write one clean, fact, session or report table to ``folder``, with its
     quarantine if it has one, and return the written table.
@@ -146,9 +153,7 @@ def publish_table(spark: SparkSession, source_dir: str, name: str, folder: str)
     that a stopped job can be repeated, and replaced once they have changed."""
     store, source = StepTables(spark, folder), FileSystem(spark, source_dir).digest(source_dir)
     t = ShopTables.from_raw(spark, source_dir)
-    attribute = (CLEAN_TABLES | FACT_TABLES).get(name)
-    reports = REPORTS | {"sessionize_activity": sessions.sessionize_activity}
-    table = getattr(t, attribute) if attribute else reports[name](t)
+    table = unwritten_table(t, name)
     if store.notes.get(name) != source:
         quarantine = name.replace("load_", "quarantine_")
         build = {name: table} | ({quarantine: QUARANTINES[quarantine](t)} if quarantine in QUARANTINES else {})

@@ -123,6 +123,12 @@ def _activity_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def known_events(raw: DataFrame) -> DataFrame:
+    """Non-anonymous events with clean columns, repeats included, for metrics that
+    repeats don't change."""
+    return _activity_columns(raw.where(F.col("user_id").isNotNull()))
+
+
 def clean_activity(raw: DataFrame) -> DataFrame:
     """One row per non-anonymous event. Late, early or pre-sign-up events stay."""
     # Repeats of an event are identical, so deduplicating by event_id is exact.

@@ -9,7 +9,8 @@ import io
 import pytest
 
 from growthlens import jobs
-from growthlens.operators import sessions
+from growthlens.operators import advertising, recommendations, sessions
+from growthlens.plans.publish import CLEAN_TABLES, FACT_TABLES, REPORTS, unwritten_table
 from growthlens.plans.tables import ShopTables
 from growthlens.reference_sql import query_names
 
@@ -18,6 +19,19 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
 BATCH = [n for n in query_names() if not n.startswith("stream_")]
 
 
+# Jobs that write their table first: their plans are looked at before that.
+PUBLISHED = {*CLEAN_TABLES, *FACT_TABLES, *REPORTS, "sessionize_activity"}
+STORED = {"alert_ad_anomalies": advertising.alert_ad_anomalies,
+          "recommend_products": recommendations.recommend_products}
+
+
+def unwritten(spark, folder, name):
+    t = ShopTables.from_raw(spark, folder)
+    if name in PUBLISHED:
+        return unwritten_table(t, name)
+    return STORED[name](t) if name in STORED else getattr(jobs, name)(spark, folder)
+
+
 def plan_of(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -32,7 +46,7 @@ def folder(data_dir):
 
 @pytest.mark.parametrize("name", BATCH)
 def test_no_python_and_no_cartesian_product(spark, folder, name):
-    plan = plan_of(getattr(jobs, name)(spark, folder))
+    plan = plan_of(unwritten(spark, folder, name))
     assert not any(node in plan for node in PYTHON_NODES), name
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
