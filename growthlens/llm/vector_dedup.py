@@ -20,15 +20,21 @@ from pyspark.sql import functions as F
 from growthlens.llm.components import connected_components
 from growthlens.llm.storage import saved
 
-#: Vectors to fit centroids on and rows of a block.
-FIT_SAMPLE, BLOCK_ROWS = 20_000, 2_048
-#: More centroids than this can't be fitted on such a sample; cells then grow.
-MOST_CELLS = 1_024
+#: Centroids are fitted on about so many vectors, or on so many per cell if that is
+#: more; the sample grows with the square root of the table.
+FIT_SAMPLE, FIT_PER_CELL = 20_000, 20
+#: Rows of a block, and of a product with all centroids.
+BLOCK_ROWS, ASSIGN_ROWS = 2_048, 512
 
 
 def cell_count(vectors: int) -> int:
     """Cells for so many vectors: more of them as cells get fuller."""
-    return min(MOST_CELLS, math.ceil(math.sqrt(vectors) / 8) + 1) if vectors else 0
+    return math.ceil(math.sqrt(vectors) / 8) + 1 if vectors else 0
+
+
+def _nearest(unit: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = [(unit[at:at + ASSIGN_ROWS] @ centroids.T).argmax(axis=1) for at in range(0, len(unit), ASSIGN_ROWS)]
+    return np.concatenate(parts)
 
 
 def fit_centroids(unit: np.ndarray, cells: int, passes: int = 10) -> np.ndarray:
@@ -36,7 +42,7 @@ def fit_centroids(unit: np.ndarray, cells: int, passes: int = 10) -> np.ndarray:
     rng = np.random.default_rng(11)
     centroids = unit[rng.choice(len(unit), min(cells, len(unit)), replace=False)]
     for _ in range(passes):
-        nearest = (unit @ centroids.T).argmax(axis=1)
+        nearest = _nearest(unit, centroids)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, unit)
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -52,8 +58,9 @@ def cells_to_visit(unit: np.ndarray, centroids: np.ndarray, reach: float) -> tup
     """
     cosines = unit @ centroids.T
     home = cosines.argmax(axis=1)
-    apart = np.linalg.norm(centroids[home][:, None] - centroids[None], axis=2)
-    visits = cosines[np.arange(len(unit)), home][:, None] - cosines <= reach * apart + 1e-12
+    # Of unit centroids; rounding can shorten a tiny distance by about 1e-8.
+    apart = np.sqrt(np.maximum(2 - 2 * (centroids[home] @ centroids.T), 0))
+    visits = cosines[np.arange(len(unit)), home][:, None] - cosines <= reach * apart + 1e-7
     visits[np.arange(len(unit)), home] = False
     return home, visits
 
@@ -113,11 +120,12 @@ def _compare(distinct: DataFrame, least_cosine: float) -> DataFrame:
     lengths = distinct.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"))
     main = lengths.orderBy(F.desc("n"), "dims").first()
     dims, n = (main["dims"], main["n"]) if main else (0, 0)
-    centroids = None
+    centroids, cells = None, cell_count(n)
     if n:
+        share = max(FIT_SAMPLE, FIT_PER_CELL * cells) / n
         drawn = distinct.where((F.size("embedding") == dims)
-                               & (F.pmod(F.xxhash64("first"), F.lit(1_000_000)) / 1_000_000 < FIT_SAMPLE / n))
-        centroids = fit_centroids(_unit(drawn.select("embedding").toPandas()["embedding"]), cell_count(n))
+                               & (F.pmod(F.xxhash64("first"), F.lit(1_000_000)) / 1_000_000 < share))
+        centroids = fit_centroids(_unit(drawn.select("embedding").toPandas()["embedding"]), cells)
     reach = math.sqrt(max(0.0, 2 - 2 * least_cosine))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,8 +139,8 @@ def _compare(distinct: DataFrame, least_cosine: float) -> DataFrame:
                 if length != dims:
                     yield rows
                     continue
-                for at in range(0, len(rows), 512):
-                    part = rows.iloc[at:at + 512]
+                for at in range(0, len(rows), ASSIGN_ROWS):
+                    part = rows.iloc[at:at + ASSIGN_ROWS]
                     home, visits = cells_to_visit(_unit(part["embedding"]), centroids, reach)
                     row, cell = np.nonzero(visits)
                     yield part.assign(cell=home)

@@ -34,8 +34,8 @@ def test_groups_equal_exhaustive_comparison(spark, monkeypatch, cells, block):
 
 
 def test_small_tables_have_cells_too():
-    counts = [vector_dedup.cell_count(n) for n in (1, 500, 20_000, 1_000_000)]
-    assert counts == sorted(counts) and 2 <= counts[0] < counts[-1]
+    counts = [vector_dedup.cell_count(n) for n in (1, 500, 20_000, 1_000_000, 10**9, 10**12)]
+    assert counts == sorted(set(counts)) and counts[0] >= 2
 
 
 def test_no_vectors(spark):
