@@ -60,7 +60,7 @@ def learn_known_languages(docs: DataFrame) -> language_id.KnownLanguages:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A toxicity model from the labels of documents that aren't held out."""
-    return toxicity.learn_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    return toxicity.learn_toxicity(*(table.where(~is_held_out(F.col("doc_id"))) for table in (docs, labels)))
 
 
 def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:

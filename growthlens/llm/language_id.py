@@ -19,12 +19,9 @@ from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
 LONGEST_GRAM = 3
-#: About so many texts of each language are read to build its profile.
-SAMPLE_PER_LANGUAGE = 20_000
 UNDETERMINED = "und"
-#: About so many texts of each language are scored to tell how well texts of
-#: a known language do, and so many must be there in all to judge by them.
-SCORED_PER_LANGUAGE, LEAST_SCORED = 2_000, 20
+#: So many scored texts must there be of a length to judge others by them.
+LEAST_SCORED = 20
 #: Texts of a known language reach this share of the median score at their
 #: length; letter noise and most other languages stay below it.
 LEAST_SHARE = 0.45
@@ -90,26 +87,16 @@ class RankProfiles:
         return self.languages[best], 1.0 - float(distances[best])
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame | None:
-    """``lang`` and ``text`` of about ``per_language`` rows of each language, if there are any."""
-    known = labelled.where("lang is not null and text is not null")
-    rows = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not rows:
-        return None
-    share = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return known.where(draw < share[F.col("lang")]).select("lang", "text")
+def _known(labelled: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of all rows that have both."""
+    return labelled.where("lang is not null and text is not null").select("lang", "text")
 
 
-def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> RankProfiles:
-    """Profiles from rows of ``doc_id``, ``text`` and non-null ``lang``.
+def learn_profiles(labelled: DataFrame) -> RankProfiles:
+    """Profiles from all rows of ``text`` and non-null ``lang``.
 
-    Languages with more than ``per_language`` rows are sampled by a hash of
-    doc_id down to about that many. Only the profiles reach the driver.
+    Every n-gram of every text is counted. Only the profiles reach the driver.
     """
-    sample = _sample(labelled, per_language)
-    if sample is None:
-        return RankProfiles({})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
@@ -123,7 +110,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
                     names=["lang", "gram", "n"])
 
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = (sample.mapInArrow(count, "lang string, gram long, n long")
+    top = (_known(labelled).mapInArrow(count, "lang string, gram long, n long")
            .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("place", place).where(F.col("place") <= PROFILE_SIZE).orderBy("lang", "place"))
     profiles: dict[str, list[int]] = {}
@@ -156,14 +143,11 @@ class KnownLanguages:
 
 
 def learn_known_languages(labelled: DataFrame, profiles: RankProfiles) -> KnownLanguages:
-    """Score a sample of the texts that ``profiles`` were learned from.
+    """Score all texts that ``profiles`` were learned from.
 
     Their beginnings are scored too, so that short texts are measured by short
-    ones even if all labelled texts are long. Only counts reach the driver.
+    ones even if all labelled texts are long. Only medians reach the driver.
     """
-    sample = _sample(labelled, SCORED_PER_LANGUAGE)
-    if sample is None:
-        return KnownLanguages(profiles, {})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,12 +161,10 @@ def learn_known_languages(labelled: DataFrame, profiles: RankProfiles) -> KnownL
                 [pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.int64()),
                  pa.array(list(found.values()), pa.int64())], names=["size", "percent", "n"])
 
-    counted = (sample.mapInArrow(score, "size long, percent long, n long")
-               .groupBy("size", "percent").agg(F.sum("n").alias("n")).orderBy("size", "percent").collect())
-    scores: dict[int, list[float]] = {}
-    for row in counted:
-        scores.setdefault(row["size"], []).extend([row["percent"] / 100] * row["n"])
-    return KnownLanguages(profiles, {size: float(np.median(s)) for size, s in scores.items() if len(s) >= LEAST_SCORED})
+    medians = (_known(labelled).mapInArrow(score, "size long, percent long, n long").groupBy("size")
+               .agg(F.percentile("percent", 0.5, F.col("n")).alias("median"), F.sum("n").alias("n"))
+               .where(F.col("n") >= LEAST_SCORED).collect())
+    return KnownLanguages(profiles, {row["size"]: row["median"] / 100 for row in medians})
 
 
 def identify_languages(docs: DataFrame, profiles: RankProfiles) -> DataFrame:

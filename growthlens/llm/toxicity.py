@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.storage import saved
 
-#: About so many labelled documents of each class are read to learn.
-SAMPLE_PER_CLASS = 10_000
-
 #: Closed-class words of English, German, French and Spanish.
 TARGETS = """you your yours yourself he him she her they them du dein ihr
 tu toi lui elles ils usted ustedes vosotros tú ellos ellas""".split()
@@ -226,35 +223,27 @@ class ToxicityModel:
         return 1.0 - harmless
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn a model from the texts of ``docs`` (``doc_id``, ``text``) and
     ``labels`` (``doc_id``, ``toxic`` 0 or 1; other values are ignored).
 
-    A hash of doc_id samples each class to about ``per_class`` documents, so
-    the joined labels stay small enough to broadcast at any size of corpus. A
-    word insults if it is found next to many different words, in several
-    documents, and almost only in toxic ones: copies of one toxic document
-    prove nothing about its words. A stem insults if that holds for its words
-    together. Without labels the model knows no insults.
+    All labelled documents count. A word insults if it is found next to many
+    different words, in several documents, and almost only in toxic ones: copies
+    of one toxic document prove nothing about its words. A stem insults if that
+    holds for its words together. Without labels the model knows no insults.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, {})
-    share = {c: min(1.0, per_class / n) for c, n in sizes.items()}
-    rate = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
-    drawn = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < rate)
-             .withColumn("weight", 1 / rate))
-    sample = saved(docs.where("text is not null").select("doc_id", "text")
-                   .join(F.broadcast(drawn), "doc_id"), "labelled-sample")
-    drawn_sizes = {c: share[c] * n for c, n in sizes.items()}
-    tells = _tells(drawn_sizes[1] / sum(drawn_sizes.values()), share[1] / share[0])
-    words, stems = _insults(sample, tells)
+    labelled = saved(docs.where("text is not null").select("doc_id", "text").join(known, "doc_id"), "labelled")
+    tells = _tells(sizes[1] / sum(sizes.values()))
+    words, stems = _insults(labelled, tells)
     model = ToxicityModel(words, stems)
-    return ToxicityModel(words, stems, _chances(sample, model))
+    return ToxicityModel(words, stems, _chances(labelled, model))
 
 
-def _insults(sample: DataFrame, tells: Column) -> tuple[dict[str, float], dict[str, float]]:
+def _insults(labelled: DataFrame, tells: Column) -> tuple[dict[str, float], dict[str, float]]:
     """Weights of insulting words and of insulting stems.
 
     Terms that mark toxic documents are searched first; only their neighbours
@@ -269,7 +258,7 @@ def _insults(sample: DataFrame, tells: Column) -> tuple[dict[str, float], dict[s
                     counts.setdefault(term, [0, 0])[toxic] += 1
             yield _rows(_COUNTS, [(t, *c) for t, c in counts.items()])
 
-    totals = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
+    totals = labelled.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     candidates = {r["term"] for r in totals.where(tells).select("term").collect()}
 
@@ -282,7 +271,7 @@ def _insults(sample: DataFrame, tells: Column) -> tuple[dict[str, float], dict[s
                           for term in _terms(word) if term in candidates}
             yield _rows(_NEIGHBOURS, found)
 
-    contexts = (sample.mapInArrow(neighbours, "term string, word string, before string, doc_id long, toxic int")
+    contexts = (labelled.mapInArrow(neighbours, "term string, word string, before string, doc_id long, toxic int")
                 .groupBy("term", "word", "before")
                 .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"),
                      F.max(1 - F.col("toxic")).alias("clean")))
@@ -296,7 +285,7 @@ def _insults(sample: DataFrame, tells: Column) -> tuple[dict[str, float], dict[s
             {t.removesuffix(STEM): w for t, w in weights.items() if t.endswith(STEM)})
 
 
-_KINDS = pa.schema([("kind", pa.string()), ("toxic", pa.float64()), ("docs", pa.float64())])
+_KINDS = pa.schema([("kind", pa.string()), ("toxic", pa.int64()), ("docs", pa.int64())])
 #: Marks a term that is the beginning of words.
 STEM = "*"
 _COUNTS = pa.schema([("term", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())])
@@ -317,31 +306,30 @@ def _rows(schema: pa.Schema, rows) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _tells(drawn: float, odds: float) -> Column:
+def _tells(usual: float) -> Column:
     """Whether a term's count in toxic and clean texts marks toxic ones.
 
-    Its toxic share in the corpus must exceed 0.8, where toxic texts were drawn
-    ``odds`` times as often as clean ones. Its share in the sample must exceed
-    ``drawn``, that of all texts, by more than chance explains (16 nats).
+    Its toxic share must exceed 0.8 and exceed ``usual``, that of all texts, by
+    more than chance explains (16 nats).
     """
     toxic, clean = F.col("toxic"), F.col("clean")
     p = toxic / (toxic + clean)
-    evidence = (toxic + clean) * (p * F.log(p / drawn)
-                                  + F.when(clean > 0, (1 - p) * F.log((1 - p) / (1 - drawn))).otherwise(0))
-    return (toxic > 0.8 * (toxic + clean * odds)) & (evidence > 16)
+    evidence = (toxic + clean) * (p * F.log(p / usual)
+                                  + F.when(clean > 0, (1 - p) * F.log((1 - p) / (1 - usual))).otherwise(0))
+    return (p > 0.8) & (evidence > 16)
 
 
-def _chances(sample: DataFrame, model: ToxicityModel) -> dict[str, float]:
+def _chances(labelled: DataFrame, model: ToxicityModel) -> dict[str, float]:
     """Toxic share of documents with each kind of match, drawn to the prior
     while there are few."""
 
     def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _rows(_KINDS, [
-                (kind, y * w, w) for t, y, w in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "weight")))
-                for kind in {kind for kind, _ in model.matches(t)} or {NO_MATCH}])
+                (kind, toxic, 1) for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())
+                for kind in {kind for kind, _ in model.matches(text)} or {NO_MATCH}])
 
-    counted = (sample.mapInArrow(kinds, "kind string, toxic double, docs double")
+    counted = (labelled.mapInArrow(kinds, "kind string, toxic long, docs long")
                .groupBy("kind").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")).collect())
     prior = model.chances
     return {r["kind"]: min(0.99, (r["toxic"] + PRIOR_DOCUMENTS * prior[r["kind"]]) / (r["docs"] + PRIOR_DOCUMENTS))

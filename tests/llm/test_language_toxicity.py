@@ -27,6 +27,18 @@ def test_languages_of_odd_texts(spark, documents):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_every_labelled_text_counts(spark):
+    """Made-up texts: 50 of 25,000 have a letter of their own, 20 others are long and unlike all."""
+    columns, letters = "doc_id long, text string, lang string", [chr(0x4E00 + i) for i in range(50)]
+    common = spark.range(50, 25_000).selectExpr("id doc_id", "'a' text", "'zh' lang")
+    rare = spark.createDataFrame([(i, c, "zh") for i, c in enumerate(letters)], columns)
+    profiles = language_id.learn_profiles(common.unionByName(rare))
+    assert all(profiles.identify(c)[1] > 0 for c in letters)
+    long = spark.createDataFrame([(30_000 + i, "b" * 700, "zh") for i in range(20)], columns)
+    known = language_id.learn_known_languages(common.unionByName(long), profiles)
+    assert known.accepts("a") and known.accepts("c" * 700) and not known.accepts("c")
+
+
 def test_grams_keep_to_words():
     codes = language_id.gram_codes("a b")
     assert len(codes) == len("ab") + len(["_a", "a_", "_b", "b_"]) + len(["_a_", "_b_"])
@@ -127,6 +139,17 @@ def test_learning_ignores_copies(spark):
     assert toxicity.learn_toxicity(table, table.limit(0)).words == {}
 
 
+def test_every_label_counts(spark):
+    """Made-up texts: "zorg" insults in each of the few toxic ones."""
+    draw = random.Random(4)
+    toxic = [(i, f"w{draw.random()} zorg w{draw.random()}", 1) for i in range(60)]
+    table = spark.range(60, 20_060).selectExpr("id doc_id", "'plain words' text", "0 toxic").unionByName(
+        spark.createDataFrame(toxic, "doc_id long, text string, toxic int"))
+    learned = toxicity.learn_toxicity(table.drop("toxic"), table.drop("text"))
+    assert set(learned.words) == {"zorg"}
+    assert learned.chances[toxicity.NO_MATCH] == pytest.approx(4 * 0.05 / (20_000 + 4), rel=1e-9)
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scores = jobs.score_documents(spark, folder)
