@@ -155,14 +155,20 @@ def ad_efficiency_rollup(t: ShopTables) -> DataFrame:
         ratio("clicks", "impressions").alias("ctr"))
 
 
-def _median(values: Column) -> Column:
-    """The median of a non-empty array; of an even number, the mean of the middle two."""
-    ordered, size = F.array_sort(values), F.size(values)
+def _middle(ordered: str) -> Column:
+    """The median of a sorted, non-empty array; of an even number, the mean of the middle two."""
+    size = F.size(ordered)
     upper = F.element_at(ordered, F.floor(size / 2).cast("int") + 1)
     lower = F.element_at(ordered, F.floor((size + 1) / 2).cast("int"))
     return (lower + upper) / 2
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generated column. Spark copies the expression of a plain column into all
+    that use it, here into every step of a loop; a generated one is computed once a row."""
+    return F.explode(F.array(value))
+
+
 def alert_ad_anomalies(t: ShopTables, days: int = 28, least: int = 14, spreads: float = 5) -> DataFrame:
     """Campaign days whose spend, CPM, CPC or CTR breaks from the campaign's usual level.
 
@@ -170,16 +176,21 @@ def alert_ad_anomalies(t: ShopTables, days: int = 28, least: int = 14, spreads:
     have the figure; a value is reported when it lies more than ``spreads`` times the
     median absolute deviation from it. Later reports of other days never change an alert.
     """
-    figures = t.ad_stats.select(
-        "campaign_id", "stat_date", F.col("spend").cast("double").alias("spend"),
-        ratio(F.col("spend") * 1000, "impressions").alias("cpm"), ratio("spend", "clicks").alias("cpc"),
-        ratio("clicks", "impressions").alias("ctr"),
-    ).unpivot(["campaign_id", "stat_date"], ["spend", "cpm", "cpc", "ctr"], "metric", "value").where("value IS NOT NULL")
-    before = Window.partitionBy("campaign_id", "metric").orderBy(F.unix_date("stat_date")).rangeBetween(-days, -1)
+    metrics = {"spend": F.col("spend").cast("double"), "cpm": ratio(F.col("spend") * 1000, "impressions"),
+               "cpc": ratio("spend", "clicks"), "ctr": ratio("clicks", "impressions")}
+    before = Window.partitionBy("campaign_id").orderBy(F.unix_date("stat_date")).rangeBetween(-days, -1)
+    figures = t.ad_stats.select("campaign_id", "stat_date", *[value.alias(m) for m, value in metrics.items()])
+    # Lists leave out days without the figure.
+    judged = figures.withColumns({f"{m}_before": F.collect_list(m).over(before) for m in metrics}).select(
+        "campaign_id", "stat_date", F.inline(F.array(*[
+            F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"{m}_before").alias("earlier"))
+            for m in metrics])))
     return (
-        figures.withColumn("earlier", F.collect_list("value").over(before)).where(F.size("earlier") >= least)
-        .withColumn("expected", _median(F.col("earlier")))
-        .withColumn("spread", _median(F.transform("earlier", lambda v: F.abs(v - F.col("expected")))))
+        judged.where(F.col("value").isNotNull() & (F.size("earlier") >= least))
+        .select("*", _once(F.sort_array("earlier")).alias("ordered"))
+        .select("*", _once(_middle("ordered")).alias("expected"))
+        .select("*", _once(F.sort_array(F.transform("earlier", lambda v: F.abs(v - F.col("expected"))))).alias("off"))
+        .select("*", _once(_middle("off")).alias("spread"))
         .where(F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread"))
         .select("campaign_id", "stat_date", "metric", "value", "expected", "spread")
     )

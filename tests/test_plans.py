@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -88,3 +89,9 @@ def test_campaign_pacing_reads_the_last_report_day_once(spark, folder):
                                   "growth_accounting"])
 def test_active_users_need_no_single_events(spark, folder, name):
     assert "event_id" not in plan_of(getattr(jobs, name)(spark, folder))
+
+
+def test_ad_alerts_sort_earlier_figures_outside_the_loop_over_them(spark, folder):
+    plan = plan_of(advertising.alert_ad_anomalies(ShopTables.from_raw(spark, folder)))
+    loops = re.findall(r"lambdafunction\((.{40})", plan)
+    assert loops and not any("sort" in loop or "element_at" in loop for loop in loops)
