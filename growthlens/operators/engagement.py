@@ -372,7 +372,7 @@ FUNNEL_STEPS = ("product_view", "add_to_cart", "checkout_start", "purchase")
 
 def _step_flags(t: ShopTables, steps: Sequence[str]) -> DataFrame:
     """One pass over the events: per user-day, which steps had an event."""
-    return t.activity.groupBy("user_id", "activity_date").agg(
+    return t.known_events.groupBy("user_id", "activity_date").agg(
         *[F.max((F.col("event_type") == s).cast("int")).alias(f"s{i}")
           for i, s in enumerate(steps)])
 

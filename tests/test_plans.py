@@ -95,3 +95,7 @@ def test_ad_alerts_sort_earlier_figures_outside_the_loop_over_them(spark, folder
     plan = plan_of(advertising.alert_ad_anomalies(ShopTables.from_raw(spark, folder)))
     loops = re.findall(r"lambdafunction\((.{40})", plan)
     assert loops and not any("sort" in loop or "element_at" in loop for loop in loops)
+
+
+def test_closed_funnel_needs_no_single_events(spark, folder):
+    assert "event_id" not in plan_of(jobs.funnel_by_event_type(spark, folder))
