@@ -5,16 +5,16 @@ One account may send a large share of all events, and its events may form
 one session lasting the whole time span, so the events are never gathered
 per user. Instead:
 
-1. Events are cut into sessions inside fixed time slices per user (one hour
-   by default); each slice of each user is a separate window partition.
-2. Per user and slice, only the first and last event time survive. A window
-   over those slice summaries (at most one row per hour of the time span per
-   user) decides whether a slice's first session continues the previous
-   slice's last one and numbers the sessions.
-3. Slice-local sessions are merged into global sessions by that number.
-
-The result equals a plain per-user ordered scan, but no task ever holds more
-than one slice of one user's events.
+1. Events are counted per user and time slice as long as the gap. Two events
+   of one slice always belong to one session, so only the slice's first and
+   last event time and its number of events survive.
+2. A window over those slices (at most two rows per hour of the time span per
+   user) starts a session wherever a slice begins more than the gap after the
+   end of the one before.
+3. The slices of each session are merged.
+
+The result equals a plain per-user ordered scan, but no task ever holds a
+user's single events.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from growthlens.plans.facts import UNKNOWN
 from growthlens.plans.tables import ShopTables
 
 SESSION_GAP_SECONDS = 30 * 60
-SLICE_SECONDS = 60 * 60
 
 
 def epoch_micros(ts: str) -> F.Column:
@@ -39,72 +38,34 @@ def epoch_micros(ts: str) -> F.Column:
 
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-               slice_seconds: int = SLICE_SECONDS,
                keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Sessions of ``events`` (columns ``keys``, event_ts, event_id).
+    """Sessions of ``events`` (columns ``keys`` and event_ts, one row per event).
 
     ``keys`` name whose events form one stream (the user, or the user and
     the platform). Returns the keys, session_start, session_end, events and
     duration_seconds.
     """
     keys = list(keys)
-    micros = epoch_micros("event_ts")
-    gap = gap_seconds * 1_000_000
-    ev = events.select(
-        *keys, "event_id", "event_ts",
-        micros.alias("us"),
-        F.floor(micros / F.lit(slice_seconds * 1_000_000)).alias("slice"),
-    )
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("us", "event_id")
-    local = (
-        ev.withColumn("prev_us", F.lag("us").over(in_slice))
-        .withColumn("starts", (F.col("prev_us").isNull()
-                               | (F.col("us") - F.col("prev_us") > gap)).cast("int"))
-        .withColumn("local_no", F.sum("starts").over(
-            in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*keys, "slice", "local_no")
-        .agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"),
-             F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"),
-             F.count(F.lit(1)).alias("events"))
-    )
-    # One row per user and slice: how many sessions start in it, and whether
-    # its first session continues the last session of the previous slice.
-    slices = local.groupBy(*keys, "slice").agg(
-        F.count(F.lit(1)).alias("n_local"),
-        F.min("start_us").alias("first_us"),
-        F.max("end_us").alias("last_us"),
-    )
-    by_slice = Window.partitionBy(*keys).orderBy("slice")
-    numbered = (
-        slices.withColumn("prev_last_us", F.lag("last_us").over(by_slice))
-        .withColumn("cont", (F.col("prev_last_us").isNotNull()
-                             & (F.col("first_us") - F.col("prev_last_us") <= gap)).cast("int"))
-        .withColumn("new_sessions", F.col("n_local") - F.col("cont"))
-        .withColumn("before", F.coalesce(F.sum("new_sessions").over(
-            by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select(*keys, "slice", "cont", "before")
-    )
+    gap = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
+    slices = events.groupBy(
+        *keys, F.floor(epoch_micros("event_ts") / F.lit(gap_seconds * 1_000_000)).alias("slice"),
+    ).agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("events"))
+    by_time = Window.partitionBy(*keys).orderBy("slice")
+    continues = F.col("first_ts") <= F.lag("last_ts").over(by_time) + gap
     return (
-        local.join(numbered, [*keys, "slice"])
-        .withColumn("session_no", F.col("before") + F.col("local_no") - F.col("cont"))
+        slices.withColumn("starts", F.when(continues, 0).otherwise(1))
+        .withColumn("session_no", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "session_no")
-        .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
-             F.min("start_ts").alias("session_start"), F.max("end_ts").alias("session_end"),
-             F.sum("events").alias("events"))
-        .select(
-            *keys,
-            "session_start",
-            "session_end",
-            F.col("events").cast("bigint").alias("events"),
-            F.floor((F.col("end_us") - F.col("start_us")) / F.lit(1_000_000)).cast("bigint")
-            .alias("duration_seconds"),
-        )
+        .agg(F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
+             F.sum("events").cast("bigint").alias("events"))
+        .select(*keys, "session_start", "session_end", "events",
+                F.expr("timestampdiff(SECOND, session_start, session_end)").alias("duration_seconds"))
     )
 
 
 def sessionize_activity(t: ShopTables) -> DataFrame:
     """Sessions of every user's clean events (30-minute inactivity gap)."""
-    return sessionize(t.activity.select("user_id", "event_id", "event_ts"))
+    return sessionize(t.activity.select("user_id", "event_ts"))
 
 
 def summarize_sessions_daily(sessions: DataFrame) -> DataFrame:

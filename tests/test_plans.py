@@ -97,5 +97,9 @@ def test_ad_alerts_sort_earlier_figures_outside_the_loop_over_them(spark, folder
     assert loops and not any("sort" in loop or "element_at" in loop for loop in loops)
 
 
+def test_sessions_join_nothing(spark, folder):
+    assert "Join" not in plan_of(sessions.sessionize_activity(ShopTables.from_raw(spark, folder)))
+
+
 def test_closed_funnel_needs_no_single_events(spark, folder):
     assert "event_id" not in plan_of(jobs.funnel_by_event_type(spark, folder))
