@@ -11,7 +11,8 @@ per user. Instead:
 2. A window over those slices (at most two rows per hour of the time span per
    user) starts a session wherever a slice begins more than the gap after the
    end of the one before.
-3. The slices of each session are merged.
+3. Only these starts stay. Running totals at a start and at the next one give
+   the session's end and events, in the same order and without grouping again.
 
 The result equals a plain per-user ordered scan, but no task ever holds a
 user's single events.
@@ -51,16 +52,21 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         *keys, F.floor(epoch_micros("event_ts") / F.lit(gap_seconds * 1_000_000)).alias("slice"),
     ).agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("events"))
     by_time = Window.partitionBy(*keys).orderBy("slice")
-    continues = F.col("first_ts") <= F.lag("last_ts").over(by_time) + gap
-    return (
-        slices.withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("session_no", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "session_no")
-        .agg(F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
-             F.sum("events").cast("bigint").alias("events"))
-        .select(*keys, "session_start", "session_end", "events",
-                F.expr("timestampdiff(SECOND, session_start, session_end)").alias("duration_seconds"))
-    )
+    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = slices.select(
+        *keys, "slice", "first_ts",
+        F.lag("last_ts").over(by_time).alias("previous_ts"), F.sum("events").over(before).alias("events_before"),
+        F.max("last_ts").over(whole).alias("final_ts"), F.sum("events").over(whole).alias("all_events"),
+    ).where(F.col("previous_ts").isNull() | (F.col("first_ts") > F.col("previous_ts") + gap))
+    # A session ends where the next one's start left off, the last one with the stream.
+    up_to_end = F.coalesce(F.lead("events_before").over(by_time), "all_events")
+    return starts.select(
+        *keys,
+        F.col("first_ts").alias("session_start"),
+        F.coalesce(F.lead("previous_ts").over(by_time), "final_ts").alias("session_end"),
+        (up_to_end - F.coalesce("events_before", F.lit(0))).alias("events"),
+    ).withColumn("duration_seconds", F.expr("timestampdiff(SECOND, session_start, session_end)"))
 
 
 def sessionize_activity(t: ShopTables) -> DataFrame:

@@ -101,5 +101,12 @@ def test_sessions_join_nothing(spark, folder):
     assert "Join" not in plan_of(sessions.sessionize_activity(ShopTables.from_raw(spark, folder)))
 
 
+def test_sessions_are_sorted_once_and_not_grouped_again(spark, folder):
+    events = ShopTables.from_raw(spark, folder).known_events
+    plan = plan_of(sessions.sessionize(events))
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) HashAggregate", plan, re.M)) == 2
+
+
 def test_closed_funnel_needs_no_single_events(spark, folder):
     assert "event_id" not in plan_of(jobs.funnel_by_event_type(spark, folder))
