@@ -444,7 +444,7 @@ def ordered_funnel_by_event_type(t: ShopTables,
     """
     steps = list(steps)
     number = F.array_position(F.array(*map(F.lit, steps)), F.col("event_type")).cast("int")
-    minutes = t.activity.withColumn("step", number).groupBy(
+    minutes = t.known_events.withColumn("step", number).groupBy(
         "user_id", "activity_date", (F.hour("event_ts") * 60 + F.minute("event_ts")).alias("minute")
     ).agg(
         # Sorted by time, then step: one instant can pass several steps in order.

@@ -110,3 +110,8 @@ def test_sessions_are_sorted_once_and_not_grouped_again(spark, folder):
 
 def test_closed_funnel_needs_no_single_events(spark, folder):
     assert "event_id" not in plan_of(jobs.funnel_by_event_type(spark, folder))
+
+
+def test_repeated_events_are_sorted_once(spark, folder):
+    plan = plan_of(ShopTables.from_raw(spark, folder).activity)
+    assert "Aggregate" not in plan and len(re.findall(r"^\(\d+\) Sort", plan, re.M)) == 1
