@@ -15,8 +15,10 @@ labelled documents.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -236,13 +238,49 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, {})
-    labelled = saved(docs.where("text is not null").select("doc_id", "text").join(known, "doc_id"), "labelled")
+    labelled = saved(_packed_texts(docs, known, sum(sizes.values())).join(known, "doc_id"), "labelled")
     tells = _tells(sizes[1] / sum(sizes.values()))
     words, stems = _insults(labelled, tells)
     model = ToxicityModel(words, stems)
     return ToxicityModel(words, stems, _chances(labelled, model))
 
 
+#: Bits of the filter for labelled documents: so many for each label, and at most. Beyond
+#: that, more unlabelled texts pass it, which the join then drops.
+BITS_PER_LABEL, MOST_BITS = 16, 1 << 26
+
+
+def _packed_texts(docs: DataFrame, known: DataFrame, labels: int) -> DataFrame:
+    """``doc_id`` and the compressed text of all documents in ``known`` and of few others.
+
+    Joining labels moves texts between executors. A filter of a few bits per
+    label, at most 8 MB, keeps most texts without a label from being moved.
+    """
+    size = min(MOST_BITS, max(1 << 15, labels * BITS_PER_LABEL))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(size))
+    # Bitmaps hold 4,096 bytes each and count their bits from 1.
+    bitmaps = known.select(place.alias("place")).groupBy(F.floor(F.col("place") / 32_768).alias("number")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") % 32_768 + 1)).alias("bits")).collect()
+    known_bits = np.zeros((size // 32_768 + 1, 4_096), np.uint8)
+    for row in bitmaps:
+        known_bits[row["number"]] = np.frombuffer(row["bits"], np.uint8)
+    known_bits = known_bits.ravel()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            kept = batch.filter(pa.array((known_bits[at >> 3] >> (at & 7) & 1).astype(bool)))
+            texts = pa.array([zlib.compress(t.encode()) for t in kept["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([kept["doc_id"], texts], names=["doc_id", "packed"])
+
+    return docs.where("text is not null and doc_id is not null").select(
+        F.col("doc_id").cast("long"), "text", place.alias("place")).mapInArrow(pack, "doc_id long, packed binary")
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[str]:
+    return (zlib.decompress(packed).decode() for packed in batch["packed"].to_pylist())
+
+
 def _insults(labelled: DataFrame, tells: Column) -> tuple[dict[str, float], dict[str, float]]:
     """Weights of insulting words and of insulting stems.
 
@@ -253,7 +291,7 @@ def _insults(labelled: DataFrame, tells: Column) -> tuple[dict[str, float], dict
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
             counts: dict[str, list[int]] = {}
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            for text, toxic in zip(_texts(batch), batch["toxic"].to_pylist()):
                 for term in {t for w in set(_words(text)) for t in _terms(w)}:
                     counts.setdefault(term, [0, 0])[toxic] += 1
             yield _rows(_COUNTS, [(t, *c) for t, c in counts.items()])
@@ -265,7 +303,7 @@ def _insults(labelled: DataFrame, tells: Column) -> tuple[dict[str, float], dict
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
             found = []
-            for row in zip(*(batch[c].to_pylist() for c in ("text", "doc_id", "toxic"))):
+            for row in zip(_texts(batch), batch["doc_id"].to_pylist(), batch["toxic"].to_pylist()):
                 words = _words(row[0])
                 found += {(term, word, before, *row[1:]) for before, word in zip(["", *words], words)
                           for term in _terms(word) if term in candidates}
@@ -326,7 +364,7 @@ def _chances(labelled: DataFrame, model: ToxicityModel) -> dict[str, float]:
     def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _rows(_KINDS, [
-                (kind, toxic, 1) for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())
+                (kind, toxic, 1) for text, toxic in zip(_texts(batch), batch["toxic"].to_pylist())
                 for kind in {kind for kind, _ in model.matches(text)} or {NO_MATCH}])
 
     counted = (labelled.mapInArrow(kinds, "kind string, toxic long, docs long")

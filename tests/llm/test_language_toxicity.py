@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,13 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     toxic = [r for r in rows if r.toxic]
     assert sum(r.predicted for r in toxic) / len(toxic) > 0.8
     assert sum(r.predicted for r in rows if not r.toxic) / (len(rows) - len(toxic)) < 0.02
+
+
+def test_texts_without_a_label_stay_in_place(spark):
+    """Only labelled documents' texts, and few others, are handed to the join with labels."""
+    docs = spark.range(20_000).selectExpr("id * 7919 - 5 doc_id", "concat('Größe 😀 ', id) text")
+    known = docs.where("text like '%7'").selectExpr("cast(doc_id as int) doc_id", "0 toxic")
+    packed = toxicity._packed_texts(docs, known, 2_000)
+    assert packed.join(known, "doc_id").count() == 2_000 <= packed.count() < 4_000
+    row = packed.join(known, "doc_id").orderBy("doc_id").first()
+    assert list(toxicity._texts(pa.RecordBatch.from_pylist([row.asDict()]))) == ["Größe 😀 7"]
