@@ -38,23 +38,30 @@ def epoch_micros(ts: str) -> F.Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})")
 
 
+def _shared(rows: DataFrame, tasks: int | None, *columns: str) -> DataFrame:
+    return rows.repartition(tasks, *columns) if tasks else rows
+
+
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-               keys: Sequence[str] = ("user_id",)) -> DataFrame:
+               keys: Sequence[str] = ("user_id",), tasks: int | None = None) -> DataFrame:
     """Sessions of ``events`` (columns ``keys`` and event_ts, one row per event).
 
     ``keys`` name whose events form one stream (the user, or the user and
-    the platform). Returns the keys, session_start, session_end, events and
+    the platform). ``tasks`` share the work, by default as many as the session
+    has shuffle partitions; with a number that follows the size of ``events``,
+    the memory of a task doesn't grow with them. Returns the keys, session_start, session_end, events and
     duration_seconds.
     """
     keys = list(keys)
     gap = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
-    slices = events.groupBy(
-        *keys, F.floor(epoch_micros("event_ts") / F.lit(gap_seconds * 1_000_000)).alias("slice"),
-    ).agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("events"))
+    sliced = events.select(
+        *keys, "event_ts", F.floor(epoch_micros("event_ts") / F.lit(gap_seconds * 1_000_000)).alias("slice"))
+    slices = _shared(sliced, tasks, *keys, "slice").groupBy(*keys, "slice").agg(
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("events"))
     by_time = Window.partitionBy(*keys).orderBy("slice")
     before = by_time.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = slices.select(
+    starts = _shared(slices, tasks, *keys).select(
         *keys, "slice", "first_ts",
         F.lag("last_ts").over(by_time).alias("previous_ts"), F.sum("events").over(before).alias("events_before"),
         F.max("last_ts").over(whole).alias("final_ts"), F.sum("events").over(whole).alias("all_events"),
@@ -71,7 +78,7 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
 
 def sessionize_activity(t: ShopTables) -> DataFrame:
     """Sessions of every user's clean events (30-minute inactivity gap)."""
-    return sessionize(t.activity.select("user_id", "event_ts"))
+    return sessionize(t.activity.select("user_id", "event_ts"), tasks=t.activity_tasks)
 
 
 def summarize_sessions_daily(sessions: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def platform_engagement(t: ShopTables) -> DataFrame:
         F.count(F.lit(1)).alias("active_users"), F.sum("active_days").alias("user_days"),
         F.sum("events").alias("events"), F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"))
-    visits = sessionize(events, keys=("user_id", "platform")).groupBy("platform").agg(
+    visits = sessionize(events, keys=("user_id", "platform"), tasks=t.activity_tasks).groupBy("platform").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("duration_seconds").alias("avg_session_seconds"),
         F.avg("events").alias("avg_events_per_session"))

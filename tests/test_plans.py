@@ -115,3 +115,15 @@ def test_closed_funnel_needs_no_single_events(spark, folder):
 def test_repeated_events_are_sorted_once(spark, folder):
     plan = plan_of(ShopTables.from_raw(spark, folder).activity)
     assert "Aggregate" not in plan and len(re.findall(r"^\(\d+\) Sort", plan, re.M)) == 1
+
+
+@pytest.mark.parametrize("operator", [sessions.sessionize_activity, sessions.platform_engagement])
+def test_more_tasks_share_the_events_of_a_larger_table(spark, operator):
+    for splits in (5, 30):
+        raw = spark.range(0, 60, 1, splits).selectExpr(
+            "id event_id", "id % 7 user_id", "timestamp_ntz'2024-03-01' + make_dt_interval(0, id) event_ts",
+            "timestamp_ntz'2024-03-02' received_at", "'view' event_type", "'web' platform", "'/' page")
+        plan = plan_of(operator(ShopTables(spark).use("raw:activity", raw)))
+        shared = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan)
+        assert {"event_id", "user_id"} == {column for column, _ in shared}
+        assert {4 * splits} == {int(tasks) for _, tasks in shared}
