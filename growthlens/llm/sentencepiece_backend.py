@@ -8,19 +8,24 @@ around it. Encoding agrees with the sentencepiece library, which
 
 from __future__ import annotations
 
+import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from tokenizers import Regex, Tokenizer, models, normalizers
+from tokenizers import Regex, models, normalizers
 
-from growthlens.llm.word_cache import WordCachedEncoder
+from growthlens.llm.word_cache import WordCache
 
 MARKER = "▁"
+#: Words with all markers before them, markers that end a line, and line feeds.
+WORDS = re.compile(f"{MARKER}*[^{MARKER}\n]+|{MARKER}+|\n")
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
@@ -90,36 +95,32 @@ class PieceModel:
             steps.append(normalizers.Prepend(MARKER))
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
-    def tokenizer(self) -> Tokenizer:
-        """A tokenizer for texts that are already normalised."""
+    def segmenter(self) -> models.Model:
+        """Cuts texts that are already normalised into pieces."""
         if self.model_type == UNIGRAM:
-            model = models.Unigram([(p, s) for p, s, _ in self.pieces], self.unknown, self.byte_fallback)
-        elif self.model_type == BPE:
-            model = models.BPE({p: i for i, (p, _, _) in enumerate(self.pieces)}, self.merges(), fuse_unk=True,
-                               unk_token=self.pieces[self.unknown][0], byte_fallback=self.byte_fallback)
-        else:
-            raise ValueError("only Unigram and BPE models are supported")
-        return Tokenizer(model)
+            return models.Unigram([(p, s) for p, s, _ in self.pieces], self.unknown, self.byte_fallback)
+        if self.model_type == BPE:
+            return models.BPE({p: i for i, (p, _, _) in enumerate(self.pieces)}, self.merges(), fuse_unk=True,
+                              unk_token=self.pieces[self.unknown][0], byte_fallback=self.byte_fallback)
+        raise ValueError("only Unigram and BPE models are supported")
 
 
 class PieceEncoder:
-    """Encodes and decodes texts in batches, on all threads the library has."""
+    """Encodes and decodes texts; each distinct word is cut into pieces once."""
 
     def __init__(self, raw: bytes) -> None:
         model = PieceModel(raw)
-        self._tokenizer, self._normalizer = model.tokenizer(), model.normalizer()
+        self._segmenter, self._normalizer = model.segmenter(), model.normalizer()
         self._plain = not model.charsmap and not model.squeeze_spaces
         self._prefix = MARKER if model.add_prefix else ""
-        self._piece_bytes = [bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARKER, " ").encode()
-                             for piece, _, kind in model.pieces]
-        apart = model.words_part()
-        self._words = WordCachedEncoder(
-            self._encode_words, lambda t: next(self._encode_words([t])), MARKER,
-            lambda t: not apart or MARKER * 2 in t)
+        self._piece_bytes = np.array(
+            [bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARKER, " ").encode()
+             for piece, _, kind in model.pieces], dtype=object)
+        self._words_part = model.words_part()
+        self._word_ids = WordCache(self._encode_word)
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
+    def _encode_word(self, word: str) -> bytes:
+        return array("i", map(attrgetter("id"), self._segmenter.tokenize(word))).tobytes()
 
     def _normalise(self, text: str) -> str:
         if not text:
@@ -128,12 +129,19 @@ class PieceEncoder:
             return self._prefix + text.replace(" ", MARKER)
         return self._normalizer.normalize_str(text)
 
+    def encode_text(self, text: str) -> np.ndarray:
+        """The ids of a text as 32-bit integers."""
+        text = self._normalise(text)
+        words = WORDS.findall(text) if self._words_part else [text]
+        return np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), np.int32)
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [array("I", ids).tolist() for ids in self._words.encode([self._normalise(t) for t in texts])]
+        return [self.encode_text(t).tolist() for t in texts]
 
-    def decode(self, texts: list[list[int]]) -> list[str]:
+    def decode(self, texts: Sequence[Sequence[int] | np.ndarray]) -> list[str]:
         """Join the pieces' bytes; invalid UTF-8 becomes replacement characters."""
-        joined = (b"".join(map(self._piece_bytes.__getitem__, ids)).decode(errors="replace") for ids in texts)
+        joined = (b"".join(self._piece_bytes[np.asarray(ids, np.int32)].tolist()).decode(errors="replace")
+                  for ids in texts)
         return [text.removeprefix(" ") if self._prefix else text for text in joined]
 
 
@@ -157,9 +165,10 @@ def encode_texts(docs: DataFrame, model_file: str, verify: bool = True) -> DataF
         encoder, library = _loaded(raw)
         for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
             texts = [t or "" for t in batch["text"].to_pylist()]
-            ids = encoder.encode(texts)
+            ids = [encoder.encode_text(t) for t in texts]
             restored = [a == b for a, b in zip(encoder.decode(ids), texts)]
-            parity = [a == library.encode(t) for a, t in zip(ids, texts)] if verify else [None] * len(ids)
+            parity = [np.array_equal(a, array("i", library.encode(t))) for a, t in zip(ids, texts)
+                      ] if verify else [None] * len(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())),
                  pa.array(restored, pa.bool_()), pa.array(parity, pa.bool_())],

@@ -1,51 +1,25 @@
-"""Encoding texts word by word, each distinct word once per worker."""
+"""The token ids of words, found once per worker for each distinct word."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-#: Words kept before the cache starts anew, to bound a worker's memory.
-CACHED_WORDS = 1_000_000
+#: Words kept before the cache starts anew, and characters of the longest word
+#: kept. Both bound a worker's memory.
+CACHED_WORDS, LONGEST_CACHED = 1_000_000, 32
 
 
-class WordCachedEncoder:
-    """Encodes texts whose words encode independently of each other.
+class WordCache(dict[str, bytes]):
+    """Looks up the bytes of a word's ids; ``encode`` finds those of new words."""
 
-    ``encode_words`` maps word forms to the bytes of their ids, ``encode_text``
-    does the same for one whole text. ``separator`` starts a word form and
-    belongs to it; a line feed is a form of its own. Texts for which
-    ``irregular`` holds, where neighbouring words could influence each other,
-    are encoded whole.
-    """
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._encode = encode
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]],
-                 encode_text: Callable[[str], bytes], separator: str,
-                 irregular: Callable[[str], object]) -> None:
-        self._encode_words, self._encode_text = encode_words, encode_text
-        self._separator, self._irregular = separator, irregular
-        self._line_feed = encode_text("\n") if separator == " " else next(iter(encode_words(["\n"])))
-        self._inside: dict[str, bytes] = {}
-        self._leading: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if self._irregular(t) else [line.split(self._separator) for line in t.split("\n")]
-                 for t in texts]
-        if len(self._inside) + len(self._leading) > CACHED_WORDS:
-            self._inside, self._leading = {}, {"": b""}
-        inside, leading = set(), set()
-        for lines in split:
-            for words in lines or ():
-                leading.add(words[0])
-                inside.update(words[1:])
-        self._learn(self._inside, inside, self._separator)
-        self._learn(self._leading, leading, "")
-        return [self._encode_text(t) if lines is None else self._line_feed.join(map(self._line, lines))
-                for t, lines in zip(texts, split)]
-
-    def _line(self, words: list[str]) -> bytes:
-        return self._leading[words[0]] + b"".join(map(self._inside.__getitem__, words[1:]))
-
-    def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
-        new = [w for w in words if w not in known]
-        if new:
-            known.update(zip(new, self._encode_words([prefix + w for w in new])))
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids

@@ -39,6 +39,24 @@ def test_decoding_equals_the_library():
     assert encoder.decode(ids) == library.decode(ids)
 
 
+def test_words_are_cut_into_pieces_once():
+    """Also after several spaces; only long words are cut anew each time."""
+    cut = []
+
+    class Recorder(sentencepiece_backend.PieceEncoder):
+        def _encode_word(self, word):
+            cut.append(word)
+            return super()._encode_word(word)
+
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as opened:
+        encoder = Recorder(opened.read())
+    long = "x" * 1000
+    first = encoder.encode([f"two  words\ntwo {long}  \n"])
+    assert cut == ["▁two", "▁▁words", "\n", "two", "▁" + long, "▁▁"]
+    assert encoder.encode([f"two  words\ntwo {long}  \n"]) == first
+    assert cut[6:] == ["▁" + long]
+
+
 def unigram_model():
     """A small made-up Unigram model file, written field by field."""
     def field(number, kind, value):
